@@ -46,23 +46,31 @@ def text_field(v: Column, path: str) -> Column:
     return F.try_variant_get(v, f"$.{path}", "string")
 
 
-def variant_kind(x: Column) -> Column:
-    """Coarse JSON type of a VARIANT: number, string, null, boolean, object, array."""
-    t = F.schema_of_variant(x)
-    return (F.when(x.isNull(), F.lit(None))
-            .when(t.isin(*_NUMERIC_TYPES) | F.startswith(t, F.lit("DECIMAL")), F.lit("number"))
-            .when(t == "STRING", F.lit("string"))
-            .when(t == "VOID", F.lit("null"))
-            .when(t == "BOOLEAN", F.lit("boolean"))
-            .when(F.startswith(t, F.lit("OBJECT")), F.lit("object"))
-            .when(F.startswith(t, F.lit("ARRAY")), F.lit("array"))
-            .otherwise(F.lower(t)))
-
-
-def measure_columns(v: Column, name: str) -> dict[str, Column]:
-    """Raw parts of measure ``name``: its JSON kind and its text, as columns to
+def variant_kind_sql(x: str) -> str:
+    """SQL for the coarse JSON type of VARIANT expression ``x``.
+
+    One of 'number', 'string', 'null', 'boolean', 'object', 'array', or NULL
+    when ``x`` is SQL NULL (a missing field).  Built as SQL text so the
+    whole classification is one expression handed to the JVM.
+    """
+    t = f"schema_of_variant({x})"
+    return (f"CASE WHEN {x} IS NULL THEN NULL "
+            f"WHEN {t} IN ({', '.join(repr(n) for n in _NUMERIC_TYPES)}) OR startswith({t}, 'DECIMAL') THEN 'number' "
+            f"WHEN {t} = 'STRING' THEN 'string' WHEN {t} = 'VOID' THEN 'null' "
+            f"WHEN {t} = 'BOOLEAN' THEN 'boolean' WHEN startswith({t}, 'OBJECT') THEN 'object' "
+            f"WHEN startswith({t}, 'ARRAY') THEN 'array' ELSE lower({t}) END")
+
+
+def field_kind(variant_col: str, path: str) -> Column:
+    """Coarse JSON type of field ``path`` of VARIANT column ``variant_col``."""
+    return F.expr(variant_kind_sql(f"try_variant_get(`{variant_col}`, '$.{path}', 'variant')"))
+
+
+def measure_columns(variant_col: str, name: str) -> dict[str, Column]:
+    """Raw parts of measure ``name``: its JSON kind, text and double, as columns to
     project once before :func:`measure_value` reads them."""
-    return {f"_{name}_k": variant_kind(field(v, name)),
+    v = F.col(variant_col)
+    return {f"_{name}_k": field_kind(variant_col, name),
             f"_{name}_s": F.try_variant_get(v, f"$.{name}", "string"),
             f"_{name}_d": F.try_variant_get(v, f"$.{name}", "double")}
 

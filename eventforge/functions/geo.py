@@ -54,35 +54,39 @@ def circle_cells(circles: DataFrame, lat: str, lon: str, miles: str) -> DataFram
     """Circles with one row per grid cell their bounding box touches.
 
     The level is the finest whose cell count for the box stays small; near a
-    pole or for huge radii the box spans every longitude.
+    pole or for huge radii the box spans every longitude.  Box edges are
+    projected as columns first so each later expression reads them by name.
     """
     dlat = F.degrees(F.col(miles) / F.lit(EARTH_RADIUS_MILES))
-    lat_lo = F.greatest(F.lit(-90.0), F.col(lat) - dlat)
-    lat_hi = F.least(F.lit(90.0), F.col(lat) + dlat)
-    polar_cos = F.cos(F.radians(F.greatest(F.abs(lat_lo), F.abs(lat_hi))))
-    dlon = F.when(polar_cos > 1e-9, dlat / polar_cos)
-    full_ring = dlon.isNull() | (dlon >= 180.0)
-    out = circles
-    choice = None
-    for i, size in reversed(list(enumerate(GRID_LEVELS))):
-        nlat = F.floor((lat_hi + 90.0) / size) - F.floor((lat_lo + 90.0) / size) + 1
-        nlon = F.when(full_ring, F.lit(_cols_per_ring(size))).otherwise(
-            F.least(F.lit(_cols_per_ring(size)), F.floor((F.col(lon) + dlon + 180.0) / size)
-                    - F.floor((F.col(lon) - dlon + 180.0) / size) + 1))
-        fits = nlat * nlon <= _MAX_CELLS
-        choice = F.when(fits, F.lit(i)) if choice is None else F.when(fits, F.lit(i)).otherwise(choice)
+    out = (circles.withColumn("_dlat", dlat)
+           .withColumn("_lat_lo", F.greatest(F.lit(-90.0), F.col(lat) - F.col("_dlat")))
+           .withColumn("_lat_hi", F.least(F.lit(90.0), F.col(lat) + F.col("_dlat"))))
+    polar_cos = F.cos(F.radians(F.greatest(F.abs("_lat_lo"), F.abs("_lat_hi"))))
+    out = out.withColumn("_dlon", F.when(polar_cos > 1e-9, F.col("_dlat") / polar_cos))
+    out = out.withColumn("_ring", F.col("_dlon").isNull() | (F.col("_dlon") >= 180.0))
+    counts = []
+    for size in GRID_LEVELS:
+        nlat = F.floor((F.col("_lat_hi") + 90.0) / size) - F.floor((F.col("_lat_lo") + 90.0) / size) + 1
+        nlon = F.when(F.col("_ring"), F.lit(_cols_per_ring(size))).otherwise(
+            F.least(F.lit(_cols_per_ring(size)), F.floor((F.col(lon) + F.col("_dlon") + 180.0) / size)
+                    - F.floor((F.col(lon) - F.col("_dlon") + 180.0) / size) + 1))
+        counts.append(nlat * nlon)
+    out = out.withColumn("_counts", F.array(*counts))
+    choice = F.array_position(F.transform("_counts", lambda c: c <= _MAX_CELLS), True) - 1
+    out = out.withColumn("level", choice.cast("int"))
     sizes = F.array(*[F.lit(s) for s in GRID_LEVELS])
-    out = out.withColumn("level", choice)
-    size = F.element_at(sizes, F.col("level") + 1)
+    out = out.withColumn("_size", F.element_at(sizes, F.col("level") + 1))
+    size = F.col("_size")
     ncols = F.round(F.lit(360.0) / size).cast("int")
-    lat_cells = F.sequence(F.floor((lat_lo + 90.0) / size).cast("int"),
-                           F.floor((lat_hi + 90.0) / size).cast("int"))
-    lon_first = F.floor((F.col(lon) - dlon + 180.0) / size).cast("int")
-    lon_last = F.floor((F.col(lon) + dlon + 180.0) / size).cast("int")
-    lon_cells = F.when(full_ring | (lon_last - lon_first + 1 >= ncols), F.sequence(F.lit(0), ncols - 1)) \
+    lat_cells = F.sequence(F.floor((F.col("_lat_lo") + 90.0) / size).cast("int"),
+                           F.floor((F.col("_lat_hi") + 90.0) / size).cast("int"))
+    lon_first = F.floor((F.col(lon) - F.col("_dlon") + 180.0) / size).cast("int")
+    lon_last = F.floor((F.col(lon) + F.col("_dlon") + 180.0) / size).cast("int")
+    lon_cells = F.when(F.col("_ring") | (lon_last - lon_first + 1 >= ncols), F.sequence(F.lit(0), ncols - 1)) \
         .otherwise(F.transform(F.sequence(lon_first, lon_last), lambda c: F.pmod(c, ncols)))
     return (out.withColumn("cell_lat", F.explode(lat_cells))
-               .withColumn("cell_lon", F.explode(lon_cells)))
+               .withColumn("cell_lon", F.explode(lon_cells))
+               .drop("_dlat", "_lat_lo", "_lat_hi", "_dlon", "_ring", "_counts", "_size"))
 
 
 def points_within(points: DataFrame, circles: DataFrame, *, point_lat: str = "latitude",

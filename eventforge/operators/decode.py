@@ -34,7 +34,7 @@ def _staged(df: DataFrame, value_col: str, keep: tuple[str, ...]) -> DataFrame:
     parsed = df.select(*keep, F.col(value_col).alias("_value"), parse_payload(F.col(value_col)).alias("_v"))
     parts = {}
     for m in MEASURES:
-        parts.update(measure_columns(F.col("_v"), m))
+        parts.update(measure_columns("_v", m))
     return parsed.select("*", text_field(F.col("_v"), "user_id").alias("_user"), *[c.alias(n) for n, c in parts.items()])
 
 

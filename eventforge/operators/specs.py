@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.events import field_kind, variant_kind_sql
 from ..functions.geo import points_within
 
 # Sampler classes and the parameters each accepts besides name and class.
@@ -32,44 +33,65 @@ _NUMBER_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
 _NEAR = r"^\s*([+-]?[0-9]+(?:\.[0-9]*)?)\s*,\s*([+-]?[0-9]+(?:\.[0-9]*)?)\s*$"
 
 
-def _kind(x: Column) -> Column:
-    t = F.schema_of_variant(x)
-    return (F.when(x.isNull(), F.lit("missing"))
-            .when(t.isin(*_NUMBER_TYPES) | F.startswith(t, F.lit("DECIMAL")), F.lit("number"))
-            .when(t == "STRING", F.lit("string"))
-            .when(t == "VOID", F.lit("null"))
-            .when(F.startswith(t, F.lit("OBJECT")), F.lit("object"))
-            .when(F.startswith(t, F.lit("ARRAY")), F.lit("array"))
-            .otherwise(F.lit("other")))
+def _kind(path: str, col: str = "f") -> Column:
+    """Kind of field ``path`` of a field object: 'missing' when absent."""
+    return F.coalesce(field_kind(col, path), F.lit("missing"))
 
 
 def _get(obj: Column, key: str) -> Column:
     return F.try_variant_get(obj, f"$.{key}", "variant")
 
 
-def _num(obj: Column, key: str) -> Column:
+# Parameters whose kind and numeric value are projected once per field object.
+_FACT_PARAMS = ("size", "skew", "dist", "s", "sd", "mean", "precision", "alpha", "beta", "dof",
+                "near", "milesFrom", "fields")
+_PRECISION_PARAMS = ("alpha", "beta", "dof")
+
+
+def _facts(f: Column) -> list[Column]:
+    """Kind (``k_``) and double (``n_``) of each parameter, plus the nested precision's."""
+    cols = []
+    for p in _FACT_PARAMS:
+        cols.append(_kind(p).alias(f"k_{p}"))
+        cols.append(F.try_variant_get(f, f"$.{p}", "double").alias(f"n_{p}"))
+    for p in _PRECISION_PARAMS:
+        cols.append(_kind(f"precision.{p}").alias(f"k_p_{p}"))
+        cols.append(F.try_variant_get(f, f"$.precision.{p}", "double").alias(f"n_p_{p}"))
+    cols.append(F.try_variant_get(f, "$.precision.class", "string").alias("p_class"))
+    cols.append(F.map_keys(F.try_variant_get(f, "$.precision", "map<string,variant>")).alias("p_keys"))
+    dist = F.try_variant_get(f, "$.dist", "map<string,variant>")
+    cols.append(F.size(dist).alias("dist_size"))
+    x_kind = variant_kind_sql("try_variant_get(x, '$', 'variant')")
+    cols.append(F.expr(f"forall(map_values(try_variant_get(f, '$.dist', 'map<string,variant>')), "
+                       f"x -> {x_kind} = 'number' AND try_variant_get(x, '$', 'double') > 0)").alias("dist_ok"))
+    cols.append(F.when(_kind("near") == "string", F.try_variant_get(f, "$.near", "string")).alias("near"))
+    cols.append(F.when(_kind("fields") == "string", F.try_variant_get(f, "$.fields", "string"))
+                .alias("fields_text"))
+    return cols
+
+
+def _num(key: str) -> Column:
     """Double of a numeric parameter, NULL when missing or not a number."""
-    x = _get(obj, key)
-    return F.when(_kind(x) == "number", F.try_variant_get(obj, f"$.{key}", "double"))
+    return F.when(F.col(f"k_{key}") == "number", F.col(f"n_{key}"))
 
 
-def _absent(obj: Column, key: str) -> Column:
-    return _get(obj, key).isNull()
+def _absent(key: str) -> Column:
+    return F.col(f"k_{key}") == "missing"
 
 
-def _gamma_ok(obj: Column) -> Column:
+def _gamma_ok(prefix: str = "") -> Column:
     """A gamma parameter set: alpha and beta both > 0, or dof > 0, not both forms."""
-    a, b, d = _num(obj, "alpha"), _num(obj, "beta"), _num(obj, "dof")
-    pair = (a > 0) & (b > 0) & _absent(obj, "dof")
-    dof = (d > 0) & _absent(obj, "alpha") & _absent(obj, "beta")
+    a, b, d = _num(prefix + "alpha"), _num(prefix + "beta"), _num(prefix + "dof")
+    pair = (a > 0) & (b > 0) & _absent(prefix + "dof")
+    dof = (d > 0) & _absent(prefix + "alpha") & _absent(prefix + "beta")
     return F.coalesce(pair, F.lit(False)) | F.coalesce(dof, F.lit(False))
 
 
-def _opt_number(obj: Column, key: str, minimum: float | None = None) -> Column:
-    ok = _num(obj, key).isNotNull()
+def _opt_number(key: str, minimum: float | None = None) -> Column:
+    ok = _num(key).isNotNull()
     if minimum is not None:
-        ok = ok & (_num(obj, key) >= minimum)
-    return _absent(obj, key) | F.coalesce(ok, F.lit(False))
+        ok = ok & (_num(key) >= minimum)
+    return _absent(key) | F.coalesce(ok, F.lit(False))
 
 
 def near_parts(near: Column) -> tuple[Column, Column]:
@@ -83,37 +105,28 @@ def location_fields(fields: Column) -> Column:
     return F.transform(F.split(fields, ","), lambda s: F.trim(s))
 
 
-def _params_ok(cls: Column, f: Column) -> Column:
+def _params_ok(cls: Column) -> Column:
     """True when the parameters of a known class are present, typed and in range."""
-    size = _num(f, "size")
-    fk = (F.coalesce((size > 0) & (size == F.floor(size)), F.lit(False))
-          & _opt_number(f, "skew", 0.0))
-    dist = F.try_variant_get(f, "$.dist", "map<string,variant>")
-    string = (F.coalesce(F.size(dist) > 0, F.lit(False))
-              & F.coalesce(F.forall(F.map_values(dist), lambda x: (_kind(x) == "number")
-                                    & (F.try_variant_get(x, "$", "double") > 0)), F.lit(False)))
-    prec = _get(f, "precision")
-    prec_keys = F.map_keys(F.try_variant_get(f, "$.precision", "map<string,variant>"))
-    prec_ok = prec.isNull() | F.coalesce(
-        (_kind(prec) == "object")
-        & (F.try_variant_get(f, "$.precision.class", "string") == "gamma")
-        & F.forall(prec_keys, lambda k: k.isin("class", "alpha", "beta", "dof"))
-        & _gamma_ok(prec), F.lit(False))
-    walk = (_opt_number(f, "s", 0.0) & _opt_number(f, "sd", 0.0) & _opt_number(f, "mean") & prec_ok)
-    near = F.when(_kind(_get(f, "near")) == "string", F.try_variant_get(f, "$.near", "string"))
-    lat, lon = near_parts(near)
+    size = _num("size")
+    fk = F.coalesce((size > 0) & (size == F.floor(size)), F.lit(False)) & _opt_number("skew", 0.0)
+    string = F.coalesce(F.col("dist_size") > 0, F.lit(False)) & F.coalesce(F.col("dist_ok"), F.lit(False))
+    prec_ok = _absent("precision") | F.coalesce(
+        (F.col("k_precision") == "object") & (F.col("p_class") == "gamma")
+        & F.forall("p_keys", lambda k: k.isin("class", *_PRECISION_PARAMS))
+        & _gamma_ok("p_"), F.lit(False))
+    walk = _opt_number("s", 0.0) & _opt_number("sd", 0.0) & _opt_number("mean") & prec_ok
+    lat, lon = near_parts(F.col("near"))
     near_ok = F.coalesce(lat.between(-90, 90) & lon.between(-180, 180), F.lit(False))
-    fields = F.when(_kind(_get(f, "fields")) == "string", F.try_variant_get(f, "$.fields", "string"))
-    names = location_fields(fields)
+    names = location_fields(F.col("fields_text"))
     fields_ok = F.coalesce(
         F.forall(names, lambda s: s.isin(*LOCATION_FIELDS))
         & (F.size(F.array_distinct(names)) == F.size(names)), F.lit(False))
-    zip_ok = near_ok & F.coalesce(_num(f, "milesFrom") > 0, F.lit(False)) & fields_ok
+    zip_ok = near_ok & F.coalesce(_num("milesFrom") > 0, F.lit(False)) & fields_ok
     return (F.when(cls == "foreign-key", fk)
             .when(cls == "string", string)
             .when(cls.isin("current-time", "sin"), F.lit(True))
             .when(cls == "random-walk", walk)
-            .when(cls == "gamma", _gamma_ok(f))
+            .when(cls == "gamma", _gamma_ok())
             .when(cls == "zip", zip_ok)
             .otherwise(F.lit(True)))
 
@@ -135,17 +148,17 @@ def spec_fields_raw(specs: DataFrame) -> DataFrame:
     """One row per field object of every spec that is an array of objects.
 
     Columns: spec_id, position (1-based), f (the field VARIANT), name,
-    name_ok, class, keys.
+    name_ok, class, keys, and the parameter facts used by validation.
     """
     p = parse_specs(specs).where(F.col("top_error").isNull())
     ex = p.select("spec_id", F.posexplode(F.try_variant_get("v", "$", "array<variant>")).alias("pos", "f"))
-    name_var = _get(F.col("f"), "name")
     return ex.select(
         "spec_id", (F.col("pos") + 1).cast("int").alias("position"), "f",
         F.try_variant_get("f", "$.name", "string").alias("name"),
-        (_kind(name_var) == "string").alias("name_ok"),
+        (_kind("name") == "string").alias("name_ok"),
         F.try_variant_get("f", "$.class", "string").alias("class"),
-        F.map_keys(F.try_variant_get("f", "$", "map<string,variant>")).alias("keys"))
+        F.map_keys(F.try_variant_get("f", "$", "map<string,variant>")).alias("keys"),
+        *_facts(F.col("f")))
 
 
 def spec_fields(specs: DataFrame) -> DataFrame:
@@ -158,11 +171,10 @@ def spec_fields(specs: DataFrame) -> DataFrame:
 
 def zip_circles(fields: DataFrame) -> DataFrame:
     """Zip-class fields with a readable near point and numeric radius."""
-    near = F.try_variant_get("f", "$.near", "string")
-    lat, lon = near_parts(near)
+    lat, lon = near_parts(F.col("near"))
     return (fields.where(F.col("class") == "zip")
-            .select("spec_id", "position", near.alias("near"), lat.alias("near_lat"), lon.alias("near_lon"),
-                    _num(F.col("f"), "milesFrom").alias("miles"))
+            .select("spec_id", "position", "near", lat.alias("near_lat"), lon.alias("near_lon"),
+                    _num("milesFrom").alias("miles"))
             .where(F.col("near_lat").isNotNull() & F.col("near_lon").isNotNull() & F.col("miles").isNotNull()))
 
 
@@ -179,7 +191,7 @@ def validate_specs(specs: DataFrame, places: DataFrame) -> DataFrame:
     unknown_class, unknown_parameter, bad_parameter, no_place_in_range.
     """
     parsed = parse_specs(specs)
-    fields = spec_fields_raw(specs)
+    fields = spec_fields_raw(specs).withColumn("params_ok", _params_ok(F.col("class")))
     known = F.col("class").isin(*CLASS_PARAMETERS)
     allowed = F.coalesce(F.create_map(*[x for c, ps in CLASS_PARAMETERS.items()
                                         for x in (F.lit(c), F.array(*[F.lit(p) for p in ps]).cast("array<string>"))])
@@ -189,11 +201,11 @@ def validate_specs(specs: DataFrame, places: DataFrame) -> DataFrame:
         F.when(~F.col("name_ok"), F.lit("missing_name")),
         F.when(~known, F.lit("unknown_class")),
         F.when(unknown_param, F.lit("unknown_parameter")),
-        F.when(known & ~_params_ok(F.col("class"), F.col("f")), F.lit("bad_parameter"))))
+        F.when(known & ~F.col("params_ok"), F.lit("bad_parameter"))))
     per_field = fields.select("spec_id", "position", "name", "name_ok", codes.alias("codes"))
     dup = (per_field.where(F.col("name_ok")).groupBy("spec_id", "name").count()
            .where(F.col("count") > 1).select("spec_id", F.lit("duplicate_name").alias("code")).distinct())
-    circles = zip_circles(fields.where(known & _params_ok(F.col("class"), F.col("f"))))
+    circles = zip_circles(fields.where(known & F.col("params_ok")))
     hits = zip_candidates(circles, places).groupBy("spec_id", "position").count()
     empty = (circles.join(hits, ["spec_id", "position"], "left_anti")
              .select("spec_id", F.lit("no_place_in_range").alias("code")).distinct())

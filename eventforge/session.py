@@ -86,3 +86,86 @@ def local_path(path: str) -> str:
         while path.startswith("//"):
             path = path[1:]
     return os.path.abspath(path)
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs(spark, path)
+    return bool(fs.exists(p))
+
+
+def read_text(spark: SparkSession, path: str) -> str | None:
+    """Small text file (a run id, a marker) through the Hadoop file system."""
+    fs, p = _fs(spark, path)
+    if not fs.exists(p):
+        return None
+    stream = fs.open(p)
+    try:
+        jvm = spark.sparkContext._jvm
+        return jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    fs, p = _fs(spark, path)
+    out = fs.create(p, True)
+    try:
+        out.write(bytearray(text.encode("utf-8")))
+    finally:
+        out.close()
+
+
+def list_files(spark: SparkSession, root: str) -> list[str]:
+    """Every file under ``root`` (recursive), as qualified path strings."""
+    fs, p = _fs(spark, root)
+    it = fs.listFiles(p, True)
+    out = []
+    while it.hasNext():
+        out.append(it.next().getPath().toString())
+    return out
+
+
+def list_dirs(spark: SparkSession, root: str) -> list[str]:
+    fs, p = _fs(spark, root)
+    if not fs.exists(p):
+        return []
+    return [s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory()]
+
+
+def rename(spark: SparkSession, src: str, dst: str) -> None:
+    """Move one file, replacing ``dst`` if it exists (a replayed commit)."""
+    fs, s = _fs(spark, src)
+    _, d = _fs(spark, dst)
+    if fs.exists(d):
+        fs.delete(d, False)
+    fs.mkdirs(d.getParent())
+    if not fs.rename(s, d):
+        raise IOError(f"could not publish {src} as {dst}")
+
+
+def remove_tree(spark: SparkSession, path: str) -> None:
+    """Remove a folder this run created (its staging area)."""
+    fs, p = _fs(spark, path)
+    if fs.exists(p):
+        fs.delete(p, True)
+
+
+def run_id_for(spark: SparkSession, checkpoint: str) -> str:
+    """The run id stored with a streaming checkpoint, created on first start.
+
+    A restart from the same checkpoint continues the same run; a new
+    checkpoint starts a new run, so its batch ids never overwrite history.
+    """
+    marker = f"{checkpoint.rstrip('/')}/_run_id"
+    found = read_text(spark, marker)
+    if found:
+        return found.strip()
+    rid = uuid.uuid4().hex[:12]
+    write_text(spark, marker, rid)
+    return rid

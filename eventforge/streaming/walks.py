@@ -1,0 +1,47 @@
+"""Random walks over an endless tick stream.
+
+Steps are column expressions of ``seq``; positions need the previous
+position of the same walk, which outlives a micro-batch.  The walk state
+(last position and last seq per walk) is kept by ``applyInPandasWithState``
+keyed by ``walk_id``: each group's new steps are sorted by ``seq`` and
+cumulatively summed from the stored position.  ``num_walks`` bounds both
+the state and the parallelism, and the checkpoint carries the state
+across restarts.
+"""
+
+from __future__ import annotations
+
+from typing import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+STATE_SCHEMA = "last_seq BIGINT, position DOUBLE"
+
+
+def _advance(key, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    position, last_seq = 0.0, -1
+    if state.exists:
+        last_seq, position = state.get
+    parts = [f for f in frames if len(f)]
+    if not parts:
+        return
+    steps = pd.concat(parts, ignore_index=True).sort_values("seq", kind="mergesort")
+    steps = steps[steps["seq"] > last_seq]
+    if steps.empty:
+        return
+    values = position + steps["step"].cumsum()
+    state.update((int(steps["seq"].iloc[-1]), float(values.iloc[-1])))
+    yield pd.DataFrame({"seq": steps["seq"].astype("int64"), "walk_id": steps["walk_id"].astype("int64"),
+                        "value": values.astype("float64")})
+
+
+def walk_stream(steps: DataFrame) -> DataFrame:
+    """``seq, walk_id, value`` positions from a stream of ``seq, walk_id, step``.
+
+    Within a micro-batch a walk's steps must arrive after its earlier
+    batches' steps (a tick source emits ``seq`` in order).
+    """
+    return steps.groupBy("walk_id").applyInPandasWithState(
+        _advance, "seq BIGINT, walk_id BIGINT, value DOUBLE", STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
