@@ -40,19 +40,56 @@ def parse_fields(spec_json: str) -> list[Field]:
     return out
 
 
+@dataclass
+class SpecCatalog:
+    """Validated field specs, read once per job.
+
+    The spec table is configuration (tens of rows); validating it once and
+    keeping the verdicts on the driver lets a job start many launches
+    without re-running the checks.
+    """
+    verdicts: dict = dc_field(default_factory=dict)
+    texts: dict = dc_field(default_factory=dict)
+    current: dict = dc_field(default_factory=dict)
+
+    def fields(self, spec_id: int) -> list[Field]:
+        """Fields of a valid spec; ValueError with the codes for an invalid one."""
+        if spec_id not in self.verdicts:
+            raise ValueError(f"no field spec with spec_id {spec_id}")
+        valid, errors = self.verdicts[spec_id]
+        if not valid:
+            raise ValueError(f"field spec {spec_id} is invalid: {', '.join(errors)}")
+        return parse_fields(self.texts[spec_id])
+
+    def current_id(self, name: str) -> int:
+        if name not in self.current:
+            raise ValueError(f"no field spec named {name!r}")
+        return self.current[name]
+
+
+def spec_catalog(specs: DataFrame, places: DataFrame) -> SpecCatalog:
+    rows = (validate_specs(specs, places).join(specs.select("spec_id", "spec_json", "updated_ts"), "spec_id")
+            .collect())
+    cat = SpecCatalog()
+    latest: dict = {}
+    for r in rows:
+        sid = int(r["spec_id"])
+        cat.verdicts[sid] = (bool(r["valid"]), list(r["errors"]))
+        cat.texts[sid] = r["spec_json"]
+        key = (r["updated_ts"], sid)
+        if r["spec_name"] not in latest or key > latest[r["spec_name"]]:
+            latest[r["spec_name"]] = key
+    cat.current = {name: key[1] for name, key in latest.items()}
+    return cat
+
+
 def load_spec(specs: DataFrame, places: DataFrame, spec_id: int) -> list[Field]:
     """Validate spec ``spec_id`` with the full checks and return its fields.
 
     Raises ValueError with the error codes when the spec is invalid, before
     any record is made.
     """
-    row = (validate_specs(specs.where(F.col("spec_id") == spec_id), places)
-           .join(specs.select("spec_id", "spec_json"), "spec_id").first())
-    if row is None:
-        raise ValueError(f"no field spec with spec_id {spec_id}")
-    if not row["valid"]:
-        raise ValueError(f"field spec {spec_id} is invalid: {', '.join(row['errors'])}")
-    return parse_fields(row["spec_json"])
+    return spec_catalog(specs.where(F.col("spec_id") == spec_id), places).fields(spec_id)
 
 
 def ticks(spark: SparkSession, n: int, start: str, qps: int, num_partitions: int | None = None) -> DataFrame:

@@ -121,19 +121,19 @@ def _launch(spark: SparkSession, data_dir: str, job: str, launch_id: int | None
     check = validate_launches(launches.where(F.col("launch_id") == row["launch_id"]), specs, places).first()
     if not check["valid"]:
         raise ValueError(f"launch {row['launch_id']} is invalid: {', '.join(check['errors'])}")
-    return row, specs, places
+    return row, sy.spec_catalog(specs, places), places
 
 
-def _records(spark: SparkSession, launch, specs, places, n: int) -> tuple[DataFrame, list]:
-    fields = sy.load_spec(specs, places, current_spec_id(specs, places, launch["spec_name"]))
+def _records(spark: SparkSession, launch, catalog: sy.SpecCatalog, places, n: int) -> tuple[DataFrame, list]:
+    fields = catalog.fields(catalog.current_id(launch["spec_name"]))
     ticks = sy.ticks(spark, n, str(launch["submitted_ts"]), int(launch["qps"]))
     return sy.synthesize_records(ticks, fields, places, SEED), fields
 
 
-def synthesize_files_for(spark: SparkSession, data_dir: str, launch, specs, places, n: int, root: str) -> list[str]:
+def synthesize_files_for(spark: SparkSession, data_dir: str, launch, catalog, places, n: int, root: str) -> list[str]:
     """Run one file launch for ``n`` records into ``root``; returns the published paths."""
     from ..functions.timeparse import add_seconds, window_start
-    rec, fields = _records(spark, launch, specs, places, n)
+    rec, fields = _records(spark, launch, catalog, places, n)
     secs = parse_window_length(launch["window_duration"])
     rows = rec.select(F.to_json(F.struct(*[f.name for f in fields])).alias("value"),
                       window_start(F.col("tick_ts"), secs).alias("window_start"))
@@ -145,20 +145,20 @@ def synthesize_files_for(spark: SparkSession, data_dir: str, launch, specs, plac
 
 def synthesize_to_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first file launch, run for the topic's volume of records, as windowed sharded files."""
-    launch, specs, places = _launch(spark, data_dir, "synthesize_to_files")
+    launch, catalog, places = _launch(spark, data_dir, "synthesize_to_files")
     root = job_folder(spark, "synthesize_to_files") + "/files"
-    synthesize_files_for(spark, data_dir, launch, specs, places, topic_volume(spark, data_dir), root)
+    synthesize_files_for(spark, data_dir, launch, catalog, places, topic_volume(spark, data_dir), root)
     return read_published(spark, root)
 
 
-def publish_records(spark: SparkSession, data_dir: str, launch, specs, places, n: int, topic: str,
+def publish_records(spark: SparkSession, data_dir: str, launch, catalog, places, n: int, topic: str,
                     chunks: int = PRODUCER_CHUNKS) -> None:
     """Publish ``n`` records of a topic launch as messages, in ``chunks`` successive commits.
 
     Each message is ``message_id`` (the record's seq), ``publish_ts`` (its
     tick time) and ``value`` (the JSON record), with no attributes.
     """
-    rec, fields = _records(spark, launch, specs, places, n)
+    rec, fields = _records(spark, launch, catalog, places, n)
     msgs = rec.select(F.col("seq").alias("message_id"), F.col("tick_ts").alias("publish_ts"),
                       F.to_json(F.struct(*[f.name for f in fields])).alias("value"),
                       F.floor(F.col("seq") * chunks / F.lit(max(n, 1))).cast("int").alias("_chunk"))
@@ -173,18 +173,18 @@ def publish_records(spark: SparkSession, data_dir: str, launch, specs, places, n
 
 def synthesize_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first topic launch, run for the topic's volume of records, published as messages."""
-    launch, specs, places = _launch(spark, data_dir, "synthesize_to_topic")
+    launch, catalog, places = _launch(spark, data_dir, "synthesize_to_topic")
     topic = job_folder(spark, "synthesize_to_topic") + "/topic"
-    publish_records(spark, data_dir, launch, specs, places, topic_volume(spark, data_dir), topic)
+    publish_records(spark, data_dir, launch, catalog, places, topic_volume(spark, data_dir), topic)
     return spark.read.parquet(topic).select("value")
 
 
 def synthesize_then_total(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish a synthesizer's records, then consume them into running totals in a separate streaming query."""
-    launch, specs, places = _launch(spark, data_dir, "synthesize_to_topic")
+    launch, catalog, places = _launch(spark, data_dir, "synthesize_to_topic")
     folder = job_folder(spark, "synthesize_then_total")
     topic = folder + "/topic"
-    publish_records(spark, data_dir, launch, specs, places, topic_volume(spark, data_dir), topic)
+    publish_records(spark, data_dir, launch, catalog, places, topic_volume(spark, data_dir), topic)
     stream = spark.readStream.schema(MESSAGES_SCHEMA).option("maxFilesPerTrigger", 1).parquet(topic)
     _, run_id = cs.start_running_totals(stream, folder + "/totals", folder + "/chk")
     return cs.current_totals(spark, folder + "/totals", run_id).select("user_id", "v1_total")
@@ -199,7 +199,8 @@ def random_walk_stream(spark: SparkSession, data_dir: str, num_walks: int = 4, b
     positions continue across micro-batches through the walk state.
     """
     specs, places = tables(spark, data_dir, "field_specs", "places")
-    fields = sy.load_spec(specs, places, current_spec_id(specs, places, "web_actors"))
+    catalog = sy.spec_catalog(specs, places)
+    fields = catalog.fields(catalog.current_id("web_actors"))
     f = next(x for x in fields if x.cls == "random-walk" and "mean" in x.params)
     n = topic_volume(spark, data_dir)
     per_batch = max(1, -(-n // batches))
@@ -229,6 +230,7 @@ def run_launch_config(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate every launch and run each valid one for the topic's volume; one report row per launch."""
     launches, specs, places = tables(spark, data_dir, "launch_options", "field_specs", "places")
     checks = {r["launch_id"]: r for r in validate_launches(launches, specs, places).collect()}
+    catalog = sy.spec_catalog(specs, places)
     n = topic_volume(spark, data_dir)
     folder = job_folder(spark, "launches")
     report = []
@@ -239,10 +241,10 @@ def run_launch_config(spark: SparkSession, data_dir: str) -> DataFrame:
         if check["valid"]:
             out = f"{folder}/{lid}"
             if launch["job"] == "synthesize_to_files":
-                paths = synthesize_files_for(spark, data_dir, launch, specs, places, n, out + "/files")
+                paths = synthesize_files_for(spark, data_dir, launch, catalog, places, n, out + "/files")
                 records, output = read_published(spark, out + "/files").count(), f"{len(paths)} files"
             elif launch["job"] == "synthesize_to_topic":
-                publish_records(spark, data_dir, launch, specs, places, n, out + "/topic")
+                publish_records(spark, data_dir, launch, catalog, places, n, out + "/topic")
                 records, output = spark.read.parquet(out + "/topic").count(), launch["output_topic"]
             else:
                 _, run_id = cs.start_running_totals(_messages_stream(spark, data_dir), out + "/totals", out + "/chk")

@@ -39,8 +39,8 @@ def current_spec_id(specs: DataFrame, places: DataFrame, name: str) -> int:
 
 def _spec(spark: SparkSession, data_dir: str, name: str = BACKFILL_SPEC):
     specs, places = tables(spark, data_dir, "field_specs", "places")
-    fields = sy.load_spec(specs, places, current_spec_id(specs, places, name))
-    return fields, places
+    catalog = sy.spec_catalog(specs, places)
+    return catalog.fields(catalog.current_id(name)), places
 
 
 def _field(fields: list[sy.Field], cls: str, name: str | None = None) -> sy.Field:
@@ -164,9 +164,10 @@ def synthesize_all_specs(spark: SparkSession, data_dir: str) -> DataFrame:
                .join(validate_specs(specs, places).select("spec_id", "errors"), "spec_id"))
     write_table(skipped, folder + "/skipped")
     n = topic_volume(spark, data_dir)
+    catalog = sy.spec_catalog(specs, places)
     out = None
     for row in cur.where("valid").orderBy("spec_id").collect():
-        fields = sy.load_spec(specs, places, int(row["spec_id"]))
+        fields = catalog.fields(int(row["spec_id"]))
         rec = sy.synthesize_records(sy.ticks(spark, n, DEFAULT_START, 1000), fields, places, SEED)
         part = sy.to_values(rec, fields).select(F.lit(int(row["spec_id"])).alias("spec_id"), "seq", "value")
         out = part if out is None else out.unionByName(part)

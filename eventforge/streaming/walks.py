@@ -11,12 +11,17 @@ across restarts.
 
 from __future__ import annotations
 
+import sys
 from typing import Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+# The per-walk function is shipped by value, so executors need not import this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 STATE_SCHEMA = "last_seq BIGINT, position DOUBLE"
 
 
