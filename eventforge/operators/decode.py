@@ -25,17 +25,17 @@ def distinct_messages(messages: DataFrame) -> DataFrame:
     return messages.dropDuplicates(["message_id"])
 
 
-def _staged(df: DataFrame, value_col: str, keep: tuple[str, ...]) -> DataFrame:
-    """Parse once, then project each field's parts once.
+def _parsed(df: DataFrame, value_col: str, keep: tuple[str, ...]) -> DataFrame:
+    return df.select(*keep, F.col(value_col).alias("_value"), parse_payload(F.col(value_col)).alias("_v"))
 
-    Each projection reads columns of the previous one, so the VARIANT of a
-    payload is built once per row and every generated method stays small.
-    """
-    parsed = df.select(*keep, F.col(value_col).alias("_value"), parse_payload(F.col(value_col)).alias("_v"))
+
+def _staged(parsed: DataFrame, keep: tuple[str, ...]) -> DataFrame:
+    """Project each field's parts once from the parsed VARIANT ``_v``."""
     parts = {}
     for m in MEASURES:
         parts.update(measure_columns("_v", m))
-    return parsed.select("*", text_field(F.col("_v"), "user_id").alias("_user"), *[c.alias(n) for n, c in parts.items()])
+    return parsed.select(*keep, "_value", "_v", text_field(F.col("_v"), "user_id").alias("_user"),
+                         *[c.alias(n) for n, c in parts.items()])
 
 
 def _any_bad() -> Column:
@@ -46,14 +46,15 @@ def _any_bad() -> Column:
 
 
 def decode_payload(df: DataFrame, value_col: str = "value", keep: tuple[str, ...] = (),
-                   measure_kinds: bool = False) -> DataFrame:
+                   measure_kinds: bool = False, parsed: bool = False) -> DataFrame:
     """Decode ``value_col`` of each row into event columns plus ``error``.
 
     ``keep`` lists input columns to carry along.  With ``measure_kinds`` the
     per-measure kind ('missing', 'null', 'number', 'quoted', 'other') is
-    added as ``<measure>_kind``.
+    added as ``<measure>_kind``.  With ``parsed`` the input already carries
+    ``_value`` and the parsed ``_v``.
     """
-    staged = _staged(df, value_col, keep)
+    staged = _staged(df if parsed else _parsed(df, value_col, keep), keep)
     v = F.col("_v")
     user = F.col("_user")
     error = (F.when(v.isNull(), F.lit(MALFORMED))
@@ -75,10 +76,17 @@ def decode_payload(df: DataFrame, value_col: str = "value", keep: tuple[str, ...
     return staged.select(*cols)
 
 
-def decode_events(messages: DataFrame, measure_kinds: bool = False) -> DataFrame:
-    """One decoded row per distinct message_id (see module docstring)."""
-    return decode_payload(distinct_messages(messages), keep=("message_id", "publish_ts"),
-                          measure_kinds=measure_kinds)
+def decode_events(messages: DataFrame, measure_kinds: bool = False, keep: tuple[str, ...] = ()) -> DataFrame:
+    """One decoded row per distinct message_id (see module docstring).
+
+    Payloads are decoded in the scan's tasks, before the shuffle; the
+    dedupe aggregate then keeps one decoded row per message_id.  Filters on
+    decoded columns stay above the aggregate, so no payload is parsed twice.
+    """
+    keep = ("message_id", "publish_ts", *keep)
+    d = decode_payload(messages, keep=keep, measure_kinds=measure_kinds)
+    others = [c for c in d.columns if c != "message_id"]
+    return d.groupBy("message_id").agg(*[F.first(c).alias(c) for c in others])
 
 
 def good_events(decoded: DataFrame) -> DataFrame:
@@ -91,12 +99,8 @@ def key_value(decoded: DataFrame) -> DataFrame:
 
 
 def quarantine(messages: DataFrame) -> DataFrame:
-    """Messages that do not decode, with the stored value and the reason.
-
-    The payload is decoded here without its other columns so the stored text
-    travels with the reason.
-    """
-    d = decode_payload(distinct_messages(messages), keep=("message_id", "publish_ts", "value"))
+    """Messages that do not decode, with the stored value and the reason."""
+    d = decode_events(messages, keep=("value",))
     return (d.where(F.col("error").isNotNull())
              .select("message_id", "publish_ts", "value", F.col("error").alias("reason")))
 
@@ -109,7 +113,8 @@ def typed_events(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
     NULL; a measure that is not a number rejects the message.  A missing or
     null location is a NULL struct.
     """
-    base = _staged(distinct_messages(messages), "value", ("message_id", "value"))
+    keep = ("message_id", "value")
+    base = _staged(_parsed(messages, "value", keep), keep)
     v = F.col("_v")
     u = field(v, "user_id")
     utype = F.schema_of_variant(u)
@@ -133,6 +138,8 @@ def typed_events(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
         text_field(v, "ts").alias("ts"), user.alias("user_id"),
         text_field(v, "actor").alias("actor"), location.alias("location"),
         *[measure_value(m)[0].alias(m) for m in MEASURES])
+    others = [c for c in typed.columns if c != "message_id"]
+    typed = typed.groupBy("message_id").agg(*[F.first(c).alias(c) for c in others])
     accepted = typed.where(F.col("reason").isNull()).drop("value", "reason")
     rejected = typed.where(F.col("reason").isNotNull()).select("message_id", "value", "reason")
     return accepted, rejected
