@@ -138,15 +138,23 @@ def list_dirs(spark: SparkSession, root: str) -> list[str]:
     return [s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory()]
 
 
+def make_dirs(spark: SparkSession, paths: list[str]) -> None:
+    for path in sorted(set(paths)):
+        fs, p = _fs(spark, path)
+        fs.mkdirs(p)
+
+
 def rename(spark: SparkSession, src: str, dst: str) -> None:
-    """Move one file, replacing ``dst`` if it exists (a replayed commit)."""
+    """Move one file into an existing folder, replacing ``dst`` left by a replayed commit."""
     fs, s = _fs(spark, src)
     _, d = _fs(spark, dst)
+    if fs.rename(s, d):
+        return
     if fs.exists(d):
         fs.delete(d, False)
-    fs.mkdirs(d.getParent())
-    if not fs.rename(s, d):
-        raise IOError(f"could not publish {src} as {dst}")
+        if fs.rename(s, d):
+            return
+    raise IOError(f"could not publish {src} as {dst}")
 
 
 def remove_tree(spark: SparkSession, path: str) -> None:
