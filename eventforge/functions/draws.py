@@ -3,6 +3,9 @@
 A draw is a pure function of (seed, tag, seq): the 64-bit xxHash of the
 three, so the same seed gives the same rows for any partitioning, for batch
 and for stream, and after a restart.  ``tag`` names the field and draw.
+
+Draws are written as SQL text (``*_sql``) so a sampler built from dozens of
+draws reaches the JVM as one expression.
 """
 
 from __future__ import annotations
@@ -15,14 +18,33 @@ from pyspark.sql import functions as F
 _TWO_53 = float(2 ** 53)
 
 
-def uniform(seed: int, tag: str, seq: Column) -> Column:
-    """Uniform on the open interval (0, 1) with 53 random bits."""
-    h = F.xxhash64(F.lit(int(seed)).cast("bigint"), F.lit(tag), seq.cast("bigint"))
-    return (F.shiftrightunsigned(h, 11).cast("double") + F.lit(0.5)) / F.lit(_TWO_53)
+def _quote(tag: str) -> str:
+    return "'" + tag.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def uniform_sql(seed: int, tag: str, seq: str) -> str:
+    """SQL for a uniform draw on the open interval (0, 1) with 53 random bits."""
+    return (f"((CAST(shiftrightunsigned(xxhash64(CAST({int(seed)} AS BIGINT), {_quote(tag)}, CAST({seq} AS BIGINT)), 11)"
+            f" AS DOUBLE) + 0.5D) / {_TWO_53!r}D)")
+
+
+def normal_sql(seed: int, tag: str, seq: str) -> str:
+    """SQL for a standard normal draw (Box-Muller transform of two uniforms)."""
+    return (f"(sqrt(-2.0D * ln({uniform_sql(seed, tag + '.r', seq)})) * "
+            f"cos({2 * math.pi!r}D * {uniform_sql(seed, tag + '.t', seq)}))")
+
+
+def uniform(seed: int, tag: str, seq: Column | str) -> Column:
+    return F.expr(uniform_sql(seed, tag, _name(seq)))
+
+
+def normal(seed: int, tag: str, seq: Column | str) -> Column:
+    return F.expr(normal_sql(seed, tag, _name(seq)))
 
 
-def normal(seed: int, tag: str, seq: Column) -> Column:
-    """Standard normal by the Box-Muller transform of two uniforms."""
-    u1 = uniform(seed, tag + ".r", seq)
-    u2 = uniform(seed, tag + ".t", seq)
-    return F.sqrt(F.lit(-2.0) * F.ln(u1)) * F.cos(F.lit(2 * math.pi) * u2)
+def _name(seq: Column | str) -> str:
+    """SQL reference of a sequence column given by name or as ``F.col(name)``."""
+    if isinstance(seq, str):
+        return f"`{seq}`"
+    text = seq._jc.toString()
+    return text if text.startswith("`") else f"`{text}`"

@@ -9,7 +9,7 @@ Each sampler maps the record counter ``seq`` (and a seed) to a value:
 * ``student_t_step`` / ``normal_step``: the steps of random walks.
 
 Skewed keys and nearby places need a lookup table and live in
-``operators.draw_tables``.
+``operators.draw_tables``.  ``seq`` is a column given by name or ``F.col``.
 """
 
 from __future__ import annotations
@@ -19,14 +19,18 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from .draws import normal, uniform
+from .draws import _name, normal_sql, uniform_sql
 
 EMIT_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss.SSS"
 GAMMA_CANDIDATES = 12
 _TINY = 4.9e-324
 
 
-def weighted_choice(labels: list[tuple[str, float]], seed: int, tag: str, seq: Column) -> Column:
+def _lit(x: float) -> str:
+    return f"{float(x)!r}D"
+
+
+def weighted_choice(labels: list[tuple[str, float]], seed: int, tag: str, seq: Column | str) -> Column:
     """Label drawn from ``[(label, weight), ...]``; weights must be positive."""
     if not labels:
         raise ValueError("weighted_choice needs at least one label")
@@ -35,7 +39,7 @@ def weighted_choice(labels: list[tuple[str, float]], seed: int, tag: str, seq: C
     total = float(sum(w for _, w in labels))
     if len(labels) == 1:
         return F.lit(labels[0][0])
-    u = uniform(seed, tag, seq)
+    u = F.expr(uniform_sql(seed, tag, _name(seq)))
     expr = None
     acc = 0.0
     for label, w in labels[:-1]:
@@ -49,14 +53,14 @@ def emit_time(tick_ts: Column) -> Column:
     return F.date_format(tick_ts, EMIT_TIME_FORMAT)
 
 
-def sine_wave(seq: Column, amplitude: float = 1.0, period: float = 360.0) -> Column:
-    return F.lit(float(amplitude)) * F.sin(F.lit(2 * math.pi) * seq.cast("double") / F.lit(float(period)))
+def sine_wave(seq: Column | str, amplitude: float = 1.0, period: float = 360.0) -> Column:
+    return F.expr(f"{_lit(amplitude)} * sin({2 * math.pi!r}D * CAST({_name(seq)} AS DOUBLE) / {_lit(period)})")
 
 
-def gamma(alpha: float, beta: float, seed: int, tag: str, seq: Column) -> Column:
-    """Gamma(shape ``alpha``, rate ``beta``) draw, always finite and positive.
+def gamma_sql(alpha: float, beta: float, seed: int, tag: str, seq: str) -> str:
+    """SQL for a Gamma(shape ``alpha``, rate ``beta``) draw, always finite and positive.
 
-    Marsaglia-Tsang with up to twelve candidates, the first accepted one
+    Marsaglia-Tsang with up to twelve candidates; the first accepted one
     wins (``coalesce`` stops evaluating there).  A shape below one draws
     with ``alpha + 1`` and scales by ``u ** (1 / alpha)``.
     """
@@ -67,23 +71,37 @@ def gamma(alpha: float, beta: float, seed: int, tag: str, seq: Column) -> Column
     c = 1.0 / math.sqrt(9.0 * d)
     cands = []
     for i in range(GAMMA_CANDIDATES):
-        z = normal(seed, f"{tag}.z{i}", seq)
-        u = uniform(seed, f"{tag}.u{i}", seq)
-        v = F.pow(F.lit(1.0) + F.lit(c) * z, 3)
-        ok = (z > F.lit(-1.0 / c)) & (F.ln(u) < F.lit(0.5) * z * z + F.lit(d) - F.lit(d) * v + F.lit(d) * F.ln(v))
-        cands.append(F.when(ok, F.lit(d) * v))
-    g = F.coalesce(*cands, F.lit(d))
+        z = normal_sql(seed, f"{tag}.z{i}", seq)
+        u = uniform_sql(seed, f"{tag}.u{i}", seq)
+        v = f"pow(1.0D + {_lit(c)} * {z}, 3)"
+        ok = (f"{z} > {_lit(-1.0 / c)} AND ln({u}) < 0.5D * {z} * {z} + {_lit(d)} - {_lit(d)} * {v}"
+              f" + {_lit(d)} * ln({v})")
+        cands.append(f"CASE WHEN {ok} THEN {_lit(d)} * {v} END")
+    g = f"coalesce({', '.join(cands)}, {_lit(d)})"
     if alpha < 1:
-        g = F.exp(F.ln(g) + F.ln(uniform(seed, f"{tag}.boost", seq)) / F.lit(float(alpha)))
-    return F.greatest(g / F.lit(float(beta)), F.lit(_TINY))
+        g = f"exp(ln({g}) + ln({uniform_sql(seed, tag + '.boost', seq)}) / {_lit(alpha)})"
+    return f"greatest({g} / {_lit(beta)}, {_TINY!r}D)"
+
 
+def gamma(alpha: float, beta: float, seed: int, tag: str, seq: Column | str) -> Column:
+    return F.expr(gamma_sql(alpha, beta, seed, tag, _name(seq)))
 
-def normal_step(mean: float, sd: float, seed: int, tag: str, seq: Column) -> Column:
-    return F.lit(float(mean)) + F.lit(float(sd)) * normal(seed, tag, seq)
 
+def normal_step(mean: float, sd: float, seed: int, tag: str, seq: Column | str) -> Column:
+    return F.expr(f"{_lit(mean)} + {_lit(sd)} * {normal_sql(seed, tag, _name(seq))}")
 
-def student_t_step(dof: float, seed: int, tag: str, seq: Column, mean: float = 0.0,
+
+def student_t_step(dof: float, seed: int, tag: str, seq: Column | str, mean: float = 0.0,
                    scale: float = 1.0) -> Column:
     """``z / sqrt(p)`` with ``p`` ~ Gamma(dof/2, rate dof/2): Student's t with ``dof``."""
-    p = gamma(dof / 2.0, dof / 2.0, seed, f"{tag}.precision", seq)
-    return F.lit(float(mean)) + F.lit(float(scale)) * normal(seed, tag, seq) / F.sqrt(p)
+    s = _name(seq)
+    p = gamma_sql(dof / 2.0, dof / 2.0, seed, f"{tag}.precision", s)
+    return F.expr(f"{_lit(mean)} + {_lit(scale)} * {normal_sql(seed, tag, s)} / sqrt({p})")
+
+
+def scaled_step(mean: float, scale: float, alpha: float, beta: float, seed: int, tag: str,
+                seq: Column | str) -> Column:
+    """``mean + scale * z / sqrt(p)`` with precision ``p`` ~ Gamma(alpha, rate beta)."""
+    s = _name(seq)
+    p = gamma_sql(alpha, beta, seed, f"{tag}.precision", s)
+    return F.expr(f"{_lit(mean)} + {_lit(scale)} * {normal_sql(seed, tag, s)} / sqrt({p})")

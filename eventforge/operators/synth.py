@@ -61,6 +61,11 @@ class SpecCatalog:
             raise ValueError(f"field spec {spec_id} is invalid: {', '.join(errors)}")
         return parse_fields(self.texts[spec_id])
 
+    def current_validity(self, spark: SparkSession) -> DataFrame:
+        """``spec_name, valid`` of each name's current version, as a small DataFrame."""
+        rows = [(name, self.verdicts[sid][0]) for name, sid in sorted(self.current.items())]
+        return spark.createDataFrame(rows, "spec_name string, valid boolean")
+
     def current_id(self, name: str) -> int:
         if name not in self.current:
             raise ValueError(f"no field spec named {name!r}")
@@ -114,9 +119,7 @@ def _walk_step(f: Field, seed: int, tag: str, seq: Column) -> Column:
     if isinstance(prec, dict):
         dof = prec.get("dof")
         if dof is None:
-            alpha, beta = float(prec["alpha"]), float(prec["beta"])
-            g = smp.gamma(alpha, beta, seed, f"{tag}.precision", seq)
-            return F.lit(mean) + F.lit(sd) * smp.normal_step(0.0, 1.0, seed, tag, seq) / F.sqrt(g)
+            return smp.scaled_step(mean, sd, float(prec["alpha"]), float(prec["beta"]), seed, tag, seq)
         return smp.student_t_step(float(dof), seed, tag, seq, mean=mean, scale=sd)
     return smp.normal_step(mean, sd, seed, tag, seq)
 

@@ -118,10 +118,12 @@ def _launch(spark: SparkSession, data_dir: str, job: str, launch_id: int | None
     row = l.orderBy("launch_id").first()
     if row is None:
         raise ValueError(f"no {job} launch")
-    check = validate_launches(launches.where(F.col("launch_id") == row["launch_id"]), specs, places).first()
+    catalog = sy.spec_catalog(specs, places)
+    check = validate_launches(launches.where(F.col("launch_id") == row["launch_id"]), specs, places,
+                              catalog.current_validity(spark)).first()
     if not check["valid"]:
         raise ValueError(f"launch {row['launch_id']} is invalid: {', '.join(check['errors'])}")
-    return row, sy.spec_catalog(specs, places), places
+    return row, catalog, places
 
 
 def _records(spark: SparkSession, launch, catalog: sy.SpecCatalog, places, n: int) -> tuple[DataFrame, list]:
@@ -229,8 +231,9 @@ def random_walk_stream(spark: SparkSession, data_dir: str, num_walks: int = 4, b
 def run_launch_config(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate every launch and run each valid one for the topic's volume; one report row per launch."""
     launches, specs, places = tables(spark, data_dir, "launch_options", "field_specs", "places")
-    checks = {r["launch_id"]: r for r in validate_launches(launches, specs, places).collect()}
     catalog = sy.spec_catalog(specs, places)
+    checks = {r["launch_id"]: r for r in
+              validate_launches(launches, specs, places, catalog.current_validity(spark)).collect()}
     n = topic_volume(spark, data_dir)
     folder = job_folder(spark, "launches")
     report = []
