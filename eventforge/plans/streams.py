@@ -111,18 +111,24 @@ def write_windowed_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _launch(spark: SparkSession, data_dir: str, job: str, launch_id: int | None = None):
+    """The launch to run: ``launch_id`` if given, else the first valid launch of ``job``.
+
+    Raises ValueError with the error codes when the chosen launch (or every
+    launch of the job) fails validation, before any record is made.
+    """
     launches, specs, places = tables(spark, data_dir, "launch_options", "field_specs", "places")
     l = launches.where(F.col("job") == job)
     if launch_id is not None:
         l = l.where(F.col("launch_id") == launch_id)
-    row = l.orderBy("launch_id").first()
-    if row is None:
-        raise ValueError(f"no {job} launch")
     catalog = sy.spec_catalog(specs, places)
-    check = validate_launches(launches.where(F.col("launch_id") == row["launch_id"]), specs, places,
-                              catalog.current_validity(spark)).first()
-    if not check["valid"]:
-        raise ValueError(f"launch {row['launch_id']} is invalid: {', '.join(check['errors'])}")
+    checks = validate_launches(l, specs, places, catalog.current_validity(spark)).orderBy("launch_id").collect()
+    if not checks:
+        raise ValueError(f"no {job} launch")
+    chosen = next((c for c in checks if c["valid"]), None)
+    if chosen is None:
+        first = checks[0]
+        raise ValueError(f"launch {first['launch_id']} is invalid: {', '.join(first['errors'])}")
+    row = l.where(F.col("launch_id") == chosen["launch_id"]).first()
     return row, catalog, places
 
 
