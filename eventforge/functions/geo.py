@@ -91,15 +91,21 @@ def circle_cells(circles: DataFrame, lat: str, lon: str, miles: str) -> DataFram
 
 def points_within(points: DataFrame, circles: DataFrame, *, point_lat: str = "latitude",
                   point_lon: str = "longitude", circle_lat: str = "near_lat",
-                  circle_lon: str = "near_lon", miles: str = "miles") -> DataFrame:
+                  circle_lon: str = "near_lon", miles: str = "miles",
+                  broadcast_circles: bool = False) -> DataFrame:
     """Pairs (circle row, point row) with the point within ``miles`` of the center.
 
     Adds ``distance_miles``.  Points with a NULL coordinate never match.
+    ``broadcast_circles`` ships the circle cells to every task, for circle
+    sets bounded by configuration (the zip fields of the spec table), so
+    the growing point side is never shuffled.
     """
     pts = point_cells(points.where(F.col(point_lat).isNotNull() & F.col(point_lon).isNotNull()),
                       point_lat, point_lon)
     cir = circle_cells(circles.where(F.col(circle_lat).isNotNull() & F.col(circle_lon).isNotNull()
                                      & F.col(miles).isNotNull()), circle_lat, circle_lon, miles)
+    if broadcast_circles:
+        cir = F.broadcast(cir)
     joined = cir.join(pts, ["level", "cell_lat", "cell_lon"]).drop("level", "cell_lat", "cell_lon")
     d = haversine_miles(F.col(circle_lat), F.col(circle_lon), F.col(point_lat), F.col(point_lon))
     return joined.withColumn("distance_miles", d).where(F.col("distance_miles") <= F.col(miles))

@@ -181,7 +181,7 @@ def zip_circles(fields: DataFrame) -> DataFrame:
 def zip_candidates(circles: DataFrame, places: DataFrame) -> DataFrame:
     """Places within each circle: the circle columns plus place_id, zip, distance_miles."""
     pts = places.select("place_id", "zip", "latitude", "longitude")
-    return points_within(pts, circles)
+    return points_within(pts, circles, broadcast_circles=True)
 
 
 def validate_specs(specs: DataFrame, places: DataFrame) -> DataFrame:
