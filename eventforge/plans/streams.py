@@ -42,8 +42,10 @@ def topic_to_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     Bad messages go to a quarantine table by a second query on the same topic.
     """
     folder = job_folder(spark, "topic_to_totals")
-    cs.start_quarantine(_messages_stream(spark, data_dir), folder + "/quarantine", folder + "/chk_quarantine")
+    side = cs.start_quarantine(_messages_stream(spark, data_dir), folder + "/quarantine", folder + "/chk_quarantine",
+                               wait=False)
     _, run_id = cs.start_running_totals(_messages_stream(spark, data_dir), folder + "/totals", folder + "/chk_totals")
+    cs.finish(side)
     return cs.current_totals(spark, folder + "/totals", run_id).select("user_id", "v1_total")
 
 
