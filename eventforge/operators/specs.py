@@ -189,32 +189,26 @@ def validate_specs(specs: DataFrame, places: DataFrame) -> DataFrame:
 
     Codes: null_spec, not_json, not_array, missing_name, duplicate_name,
     unknown_class, unknown_parameter, bad_parameter, no_place_in_range.
+    Field codes are computed on each spec row with array functions; zip
+    fields with valid parameters are then checked for places in range.
     """
+    from .spec_checks import near_lat_sql, near_lon_sql, near_sql, num, params_ok_sql, spec_codes_sql
+    elements = "try_variant_get(v, '$', 'array<variant>')"
     parsed = parse_specs(specs)
-    fields = spec_fields_raw(specs).withColumn("params_ok", _params_ok(F.col("class")))
-    known = F.col("class").isin(*CLASS_PARAMETERS)
-    allowed = F.coalesce(F.create_map(*[x for c, ps in CLASS_PARAMETERS.items()
-                                        for x in (F.lit(c), F.array(*[F.lit(p) for p in ps]).cast("array<string>"))])
-                         [F.col("class")], F.array().cast("array<string>"))
-    unknown_param = known & F.exists("keys", lambda k: ~k.isin("name", "class") & ~F.array_contains(allowed, k))
-    codes = F.array_compact(F.array(
-        F.when(~F.col("name_ok"), F.lit("missing_name")),
-        F.when(~known, F.lit("unknown_class")),
-        F.when(unknown_param, F.lit("unknown_parameter")),
-        F.when(known & ~F.col("params_ok"), F.lit("bad_parameter"))))
-    per_field = fields.select("spec_id", "position", "name", "name_ok", codes.alias("codes"))
-    dup = (per_field.where(F.col("name_ok")).groupBy("spec_id", "name").count()
-           .where(F.col("count") > 1).select("spec_id", F.lit("duplicate_name").alias("code")).distinct())
-    circles = zip_circles(fields.where(known & F.col("params_ok")))
-    hits = zip_candidates(circles, places).groupBy("spec_id", "position").count()
-    empty = (circles.join(hits, ["spec_id", "position"], "left_anti")
-             .select("spec_id", F.lit("no_place_in_range").alias("code")).distinct())
-    field_codes = per_field.select("spec_id", F.explode("codes").alias("code"))
-    all_codes = field_codes.unionByName(dup).unionByName(empty)
-    grouped = all_codes.groupBy("spec_id").agg(F.collect_set("code").alias("_codes"))
-    out = parsed.join(grouped, "spec_id", "left")
-    errors = F.when(F.col("top_error").isNotNull(), F.array(F.col("top_error"))) \
-        .otherwise(F.array_sort(F.coalesce(F.col("_codes"), F.array().cast("array<string>"))))
+    coded = parsed.withColumn("_codes", F.when(F.col("top_error").isNull(), F.expr(spec_codes_sql(elements))))
+    ex = parsed.where(F.col("top_error").isNull()).select(
+        "spec_id", F.posexplode(F.expr(elements)).alias("position", "f"))
+    zips = ex.where(F.expr("try_variant_get(f, '$.class', 'string') = 'zip'") & F.expr(params_ok_sql()))
+    near = near_sql()
+    circles = zips.select("spec_id", "position", F.expr(near_lat_sql(near)).alias("near_lat"),
+                          F.expr(near_lon_sql(near)).alias("near_lon"), F.expr(num("milesFrom")).alias("miles"))
+    hits = zip_candidates(circles, places).select("spec_id", "position").distinct()
+    empty = (circles.join(hits, ["spec_id", "position"], "left_anti").select("spec_id").distinct()
+             .withColumn("_empty", F.lit(True)))
+    out = coded.join(F.broadcast(empty), "spec_id", "left")
+    no_place = F.when(F.col("_empty"), F.array(F.lit("no_place_in_range"))).otherwise(F.array().cast("array<string>"))
+    codes = F.array_sort(F.array_distinct(F.concat(F.coalesce("_codes", F.array().cast("array<string>")), no_place)))
+    errors = F.when(F.col("top_error").isNotNull(), F.array(F.col("top_error"))).otherwise(codes)
     return out.select("spec_id", "spec_name", (F.size(errors) == 0).alias("valid"), errors.alias("errors"))
 
 
