@@ -29,10 +29,18 @@ def published_lines(lines: DataFrame) -> DataFrame:
 
 
 def decode_lines(lines: DataFrame) -> DataFrame:
-    """Non-blank cleaned lines of published files, decoded, with ``error``."""
+    """Non-blank cleaned lines of published files, decoded, with ``error``; one row per
+    (file_path, line_no).
+
+    Lines are decoded in the scan's tasks and deduplicated afterwards, so
+    filters on decoded columns stay above the dedupe aggregate and each line
+    is parsed once.
+    """
     cleaned = (published_lines(lines).withColumn("line", clean_line(F.col("value")))
                .where(F.col("line") != ""))
-    return decode_payload(cleaned, value_col="line", keep=("file_path", "line_no"))
+    d = decode_payload(cleaned, value_col="line", keep=("file_path", "line_no"))
+    others = [c for c in d.columns if c not in ("file_path", "line_no")]
+    return d.groupBy("file_path", "line_no").agg(*[F.first(c).alias(c) for c in others])
 
 
 def audit_files(lines: DataFrame) -> DataFrame:
@@ -110,7 +118,7 @@ def rewritten_files(lines: DataFrame, after_seconds: int = 3600) -> DataFrame:
 
 def file_lines_to_totals(lines: DataFrame) -> DataFrame:
     """Sum of v1 and good-line count per decoded user over published files."""
-    good = decode_lines(lines.dropDuplicates(["file_path", "line_no"])).where(F.col("error").isNull())
+    good = decode_lines(lines).where(F.col("error").isNull())
     return good.groupBy("user_id").agg(F.sum("v1").alias("v1_total"), F.count(F.lit(1)).alias("lines"))
 
 

@@ -50,7 +50,7 @@ def files_to_topic(spark: SparkSession, data_dir: str, pattern: str = DEFAULT_PA
 def ingest_landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decode every line of published files into events; bad lines go to a quarantine table."""
     (lines,) = tables(spark, data_dir, "landed_lines")
-    d = ld.decode_lines(lines.dropDuplicates(["file_path", "line_no"]))
+    d = ld.decode_lines(lines)
     folder = job_folder(spark, "ingest_files")
     write_table(d.where(F.col("error").isNotNull()).select("file_path", "line_no", F.col("error").alias("reason")),
                 folder + "/quarantine")
