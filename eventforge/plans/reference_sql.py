@@ -22,17 +22,27 @@ def _measure_parts(m: str) -> str:
             f"ELSE 'other' END AS {m}_kind")
 
 
-DECODED_MESSAGES_SQL = f"""
-WITH m AS (
+_DISTINCT_MESSAGES = """
   SELECT message_id, timezone('UTC', publish_ts) AS publish_ts, value FROM messages
-  QUALIFY row_number() OVER (PARTITION BY message_id ORDER BY publish_ts) = 1),
+  QUALIFY row_number() OVER (PARTITION BY message_id ORDER BY publish_ts) = 1"""
+
+# Published lines of landed files, cleaned of a trailing carriage return and a leading byte-order mark.
+_CLEAN_LINES = r"""
+  SELECT file_path, line_no, regexp_replace(regexp_replace(value, '\r$', ''), '^\x{FEFF}', '') AS value
+  FROM landed_lines WHERE NOT regexp_matches(file_path, '(^|/)\.[^/]*/')"""
+
+
+def _decoded_sql(source: str, keys: str) -> str:
+    """Decoded rows of ``source`` (a query with ``keys`` columns and ``value``)."""
+    return f"""
+WITH m AS ({source}),
 p AS (
   SELECT *, coalesce(json_type(CASE WHEN json_valid(value) THEN value END) = 'OBJECT'
                      AND regexp_matches(value, '\\}}\\s*$'), false) AS is_obj FROM m),
 q AS (
   SELECT *, CASE WHEN is_obj THEN value ELSE '{{}}' END AS j FROM p),
 k AS (
-  SELECT message_id, publish_ts, value, is_obj, j->>'$.user_id' AS uid, j->>'$.actor' AS actor_t,
+  SELECT {keys}, value, is_obj, j->>'$.user_id' AS uid, j->>'$.actor' AS actor_t,
          j->>'$.ts' AS ts_t, j->>'$.location.zip' AS zip_t, j->>'$.location.latitude' AS lat_t,
          j->>'$.location.longitude' AS lon_t,
          {", ".join(_measure_parts(m) for m in _MEASURES)}
@@ -41,7 +51,7 @@ e AS (
   SELECT *, CASE WHEN NOT is_obj THEN 'malformed' WHEN uid IS NULL THEN 'no_user'
                  WHEN {" OR ".join(f"{m}_kind = 'other'" for m in _MEASURES)} THEN 'bad_measure' END AS error
   FROM k)
-SELECT message_id, publish_ts, value,
+SELECT {keys}, value,
        CASE WHEN error IS NULL THEN uid END AS user_id,
        CASE WHEN error IS NULL THEN actor_t END AS actor,
        CASE WHEN error IS NULL THEN ts_t END AS ts,
@@ -54,6 +64,10 @@ SELECT message_id, publish_ts, value,
 FROM e
 """
 
+
+DECODED_MESSAGES_SQL = _decoded_sql(_DISTINCT_MESSAGES, "message_id, publish_ts")
+DECODED_LINES_SQL = _decoded_sql(f"SELECT * FROM ({_CLEAN_LINES}) WHERE value <> ''", "file_path, line_no")
+
 _GOOD = f"(SELECT * FROM ({DECODED_MESSAGES_SQL}) WHERE error IS NULL)"
 
 # Event time of payload text in either accepted form, NULL when unreadable.
@@ -238,3 +252,10 @@ SELECT launch_id, window_duration,
             AND TRY_CAST(regexp_extract(window_duration, '^([0-9]+)', 1) AS BIGINT) > 0 THEN NULL
        ELSE 'bad_window' END AS error
 FROM launch_options WHERE job IN ('synthesize_to_files', 'synthesize_to_topic')"""
+
+LINE_USER_TOTALS_SQL = f"""
+SELECT user_id, sum(v1) AS v1_total, count(*) AS lines FROM ({DECODED_LINES_SQL}) WHERE error IS NULL GROUP BY user_id"""
+
+INGESTED_LINES_SQL = f"""
+SELECT file_path, line_no, user_id, actor, ts, v1, v2, v3, v4, v5, v6, zip, latitude, longitude
+FROM ({DECODED_LINES_SQL}) WHERE error IS NULL"""
