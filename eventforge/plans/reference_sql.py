@@ -259,3 +259,32 @@ SELECT user_id, sum(v1) AS v1_total, count(*) AS lines FROM ({DECODED_LINES_SQL}
 INGESTED_LINES_SQL = f"""
 SELECT file_path, line_no, user_id, actor, ts, v1, v2, v3, v4, v5, v6, zip, latitude, longitude
 FROM ({DECODED_LINES_SQL}) WHERE error IS NULL"""
+
+_FILE_SET = r"(\d{8}T\d{6}Z-\d{8}T\d{6}Z(?:-pane-0)?-)\d+((?:-of-|-)\d+[^/]*)$"
+
+MISSING_SHARDS_SQL = f"""
+WITH f AS (SELECT DISTINCT file_path, regexp_extract(file_path, '([^/]*)$', 1) AS name FROM landed_lines
+           WHERE NOT regexp_matches(file_path, '{_HIDDEN}')),
+n AS (SELECT file_path, strptime(regexp_extract(name, '{_NAME}', 1), '%Y%m%dT%H%M%SZ') AS window_start,
+             CAST(regexp_extract(name, '{_NAME}', 4) AS INTEGER) AS shard,
+             CAST(regexp_extract(name, '{_NAME}', 6) AS INTEGER) AS num_shards
+      FROM f WHERE regexp_matches(name, '{_NAME}')),
+g AS (SELECT regexp_replace(file_path, '{_FILE_SET}', '\\1*\\2') AS file_set, window_start, num_shards,
+             list(DISTINCT shard) AS shards FROM n GROUP BY ALL)
+SELECT file_set, window_start, num_shards, CAST(len(shards) AS INTEGER) AS present,
+       list_sort(list_filter(range(num_shards), lambda x: NOT list_contains(shards, x))) AS missing
+FROM g"""
+
+ROUTED_DIRECTORIES_SQL = f"""
+WITH l AS (SELECT launch_id, output_directory, window_seconds AS secs
+           FROM ({WINDOW_LENGTHS_SQL}) w JOIN launch_options o USING (launch_id)
+           WHERE job = 'synthesize_to_files' AND output_directory IS NOT NULL AND window_seconds IS NOT NULL),
+t AS (SELECT DISTINCT {_t('ts')} AS t FROM actor_events),
+w AS (SELECT DISTINCT launch_id, output_directory,
+             time_bucket(to_seconds(secs), t, TIMESTAMP '1970-01-01') + to_seconds(secs) AS window_end
+      FROM l, t WHERE t IS NOT NULL)
+SELECT launch_id, window_end,
+       replace(replace(replace(replace(output_directory, 'YYYY', strftime(window_end, '%Y')),
+               'MM', strftime(window_end, '%m')), 'DD', strftime(window_end, '%d')), 'HH', strftime(window_end, '%H'))
+       AS directory
+FROM w"""

@@ -44,6 +44,8 @@ def _norm(v):
         return tuple(sorted((k, _norm(x)) for k, x in v.asDict().items()))
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
+    if hasattr(v, "tolist") and hasattr(v, "ndim") and v.ndim > 0:
+        return tuple(_norm(x) for x in v.tolist())
     if hasattr(v, "item") and not isinstance(v, (str, bytes)):
         return v.item()
     return v
