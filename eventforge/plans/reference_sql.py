@@ -288,3 +288,14 @@ SELECT launch_id, window_end,
                'MM', strftime(window_end, '%m')), 'DD', strftime(window_end, '%d')), 'HH', strftime(window_end, '%H'))
        AS directory
 FROM w"""
+
+SPEC_FIELDS_SQL = r"""
+WITH s AS (SELECT spec_id, spec_json FROM field_specs
+           WHERE coalesce(json_type(CASE WHEN json_valid(spec_json) THEN spec_json END) = 'ARRAY', false)
+             AND regexp_matches(spec_json, '\]\s*$')),
+e AS (SELECT spec_id, unnest(json_extract(spec_json, '$[*]')) AS f,
+             generate_subscripts(json_extract(spec_json, '$[*]'), 1) AS position FROM s),
+ok AS (SELECT spec_id FROM e GROUP BY spec_id HAVING bool_and(json_type(f) = 'OBJECT'))
+SELECT spec_id, CAST(position AS INTEGER) AS position, f->>'$.name' AS field_name, f->>'$.class' AS class,
+       list_sort(list_filter(json_keys(f), lambda k: k NOT IN ('name', 'class'))) AS parameters
+FROM e WHERE spec_id IN (SELECT spec_id FROM ok)"""
