@@ -165,13 +165,15 @@ def publish_delay_quantiles(decoded: DataFrame, accuracy: int = 10_000) -> DataF
                      F.col("_q")[1].alias("p90"), F.col("_q")[2].alias("p99")))
 
 
-def distinct_users_per_window(decoded: DataFrame, seconds: int = 3600, rsd: float = 0.01) -> DataFrame:
-    """Per epoch-aligned window of publish time: good messages and an estimate of distinct users.
-
-    HyperLogLog++ with relative standard deviation ``rsd``; the estimate is
-    capped by the exact message count.
+def distinct_users_per_window(decoded: DataFrame, seconds: int = 3600) -> DataFrame:
+    """Per epoch-aligned window of publish time: good messages and distinct users.
+
+    The count is exact: a HyperLogLog sketch cannot keep every small window
+    within a few percent, since two of a handful of users sharing a
+    register already costs more than that.  Spark plans the distinct count
+    as a two-level aggregate over (window, user) pairs, so a hot user adds
+    one row per window and task, never its raw events.
     """
     g = good_events(decoded).select(window_start(F.col("publish_ts"), seconds).alias("window_start"), "user_id")
     return (g.groupBy("window_start")
-             .agg(F.count(F.lit(1)).alias("messages"), F.approx_count_distinct("user_id", rsd).alias("_u"))
-             .select("window_start", "messages", F.least("_u", "messages").alias("users")))
+             .agg(F.count(F.lit(1)).alias("messages"), F.count_distinct("user_id").alias("users")))

@@ -299,3 +299,8 @@ ok AS (SELECT spec_id FROM e GROUP BY spec_id HAVING bool_and(json_type(f) = 'OB
 SELECT spec_id, CAST(position AS INTEGER) AS position, f->>'$.name' AS field_name, f->>'$.class' AS class,
        list_sort(list_filter(json_keys(f), lambda k: k NOT IN ('name', 'class'))) AS parameters
 FROM e WHERE spec_id IN (SELECT spec_id FROM ok)"""
+
+DISTINCT_USERS_PER_HOUR_SQL = f"""
+SELECT time_bucket(INTERVAL 1 HOUR, publish_ts, TIMESTAMP '1970-01-01') AS window_start, count(*) AS messages,
+       count(DISTINCT user_id) AS users
+FROM {_GOOD} GROUP BY 1"""
