@@ -45,25 +45,25 @@ class SpecCatalog:
     """Validated field specs, read once per job.
 
     The spec table is configuration (tens of rows); validating it once and
-    keeping the verdicts on the driver lets a job start many launches
+    keeping the results on the driver lets a job start many launches
     without re-running the checks.
     """
-    verdicts: dict = dc_field(default_factory=dict)
+    results: dict = dc_field(default_factory=dict)
     texts: dict = dc_field(default_factory=dict)
     current: dict = dc_field(default_factory=dict)
 
     def fields(self, spec_id: int) -> list[Field]:
         """Fields of a valid spec; ValueError with the codes for an invalid one."""
-        if spec_id not in self.verdicts:
+        if spec_id not in self.results:
             raise ValueError(f"no field spec with spec_id {spec_id}")
-        valid, errors = self.verdicts[spec_id]
+        valid, errors = self.results[spec_id]
         if not valid:
             raise ValueError(f"field spec {spec_id} is invalid: {', '.join(errors)}")
         return parse_fields(self.texts[spec_id])
 
     def current_validity(self, spark: SparkSession) -> DataFrame:
         """``spec_name, valid`` of each name's current version, as a small DataFrame."""
-        rows = [(name, self.verdicts[sid][0]) for name, sid in sorted(self.current.items())]
+        rows = [(name, self.results[sid][0]) for name, sid in sorted(self.current.items())]
         return spark.createDataFrame(rows, "spec_name string, valid boolean")
 
     def current_id(self, name: str) -> int:
@@ -79,7 +79,7 @@ def spec_catalog(specs: DataFrame, places: DataFrame) -> SpecCatalog:
     latest: dict = {}
     for r in rows:
         sid = int(r["spec_id"])
-        cat.verdicts[sid] = (bool(r["valid"]), list(r["errors"]))
+        cat.results[sid] = (bool(r["valid"]), list(r["errors"]))
         cat.texts[sid] = r["spec_json"]
         key = (r["updated_ts"], sid)
         if r["spec_name"] not in latest or key > latest[r["spec_name"]]:

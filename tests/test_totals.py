@@ -13,7 +13,7 @@ from eventforge.sources.tables import MESSAGES_SCHEMA
 from eventforge.streaming import consumer as cs
 from eventforge.streaming.sinks import TOTALS_SCHEMA, append_batch, ensure_table, read_append_table
 
-# Scripted batches: (user, v1) pairs and the payload date of each batch.
+# Scripted batches, made up for the test: (user, v1) pairs and the payload date of each batch.
 BATCHES = [([(1, 1.5), (2, 2.0), (1, 0.5)], "2024-01-10"),
            ([(1, -3.0), (3, 4.0)], "2024-01-20"),
            ([(3, 0.0)], "2024-01-20"),
