@@ -217,7 +217,7 @@ FROM l JOIN a ON l.user_id = a.user_id"""
 
 
 CURRENT_TOTALS_SQL = _current("", True)
-TOTALS_AS_OF_SQL = _current("WHERE ts <= TIMESTAMPTZ '2024-03-15 00:00:00+00'", False)
+TOTALS_AS_OF_SQL = _current("WHERE ts <= TIMESTAMP '2024-03-15 00:00:00'", False)
 HISTORY_DUPLICATES_SQL = f"""
 SELECT user_id, v1_total, ts, count(*) AS copies FROM ({_HIST}) GROUP BY ALL HAVING count(*) > 1"""
 APPENDED_HISTORY_SQL = _HIST
