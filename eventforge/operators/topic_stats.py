@@ -56,17 +56,15 @@ def ambiguous_user_keys(decoded: DataFrame) -> DataFrame:
 
 def actor_share(decoded: DataFrame) -> DataFrame:
     """Good messages per exact actor text (NULL its own group) and their share."""
-    good = good_events(decoded)
-    total = good.agg(F.count(F.lit(1)))
-    per = good.groupBy("actor").agg(F.count(F.lit(1)).alias("messages"))
+    per = good_events(decoded).groupBy("actor").agg(F.count(F.lit(1)).alias("messages"))
+    total = per.agg(F.sum("messages"))
     return per.select("actor", "messages", (F.col("messages") / total.scalar()).alias("share"))
 
 
 def top_users(decoded: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` users with most good messages, ties by user_id code points."""
-    good = good_events(decoded)
-    total = good.agg(F.count(F.lit(1)))
-    per = good.groupBy("user_id").agg(F.count(F.lit(1)).alias("messages"))
+    per = good_events(decoded).groupBy("user_id").agg(F.count(F.lit(1)).alias("messages"))
+    total = per.agg(F.sum("messages"))
     top = per.orderBy(F.desc("messages"), F.asc("user_id")).limit(k)
     w = Window.orderBy(F.desc("messages"), F.asc("user_id"))
     return top.select(F.row_number().over(w).cast("int").alias("rank"), "user_id", "messages",
@@ -78,10 +76,11 @@ def heavy_hitters(decoded: DataFrame, fraction: float = 0.01) -> DataFrame:
 
     Counts are exact, which meets any allowed error of an estimate; the
     grouped count combines map-side, so the hot key costs one row per task.
+    The total comes from the per-user counts, so the subquery reuses their
+    shuffle instead of decoding the topic again.
     """
-    good = good_events(decoded)
-    total = good.agg(F.count(F.lit(1)))
-    per = good.groupBy("user_id").agg(F.count(F.lit(1)).alias("messages_estimate"))
+    per = good_events(decoded).groupBy("user_id").agg(F.count(F.lit(1)).alias("messages_estimate"))
+    total = per.agg(F.sum("messages_estimate"))
     return per.where(F.col("messages_estimate") >= F.lit(fraction) * total.scalar())
 
 
