@@ -304,3 +304,27 @@ DISTINCT_USERS_PER_HOUR_SQL = f"""
 SELECT time_bucket(INTERVAL 1 HOUR, publish_ts, TIMESTAMP '1970-01-01') AS window_start, count(*) AS messages,
        count(DISTINCT user_id) AS users
 FROM {_GOOD} GROUP BY 1"""
+
+_NEAR = r"^\s*([+-]?[0-9]+(?:\.[0-9]*)?)\s*,\s*([+-]?[0-9]+(?:\.[0-9]*)?)\s*$"
+
+ZIP_FIELD_COVERAGE_SQL = rf"""
+WITH s AS (SELECT spec_id, spec_json FROM field_specs
+           WHERE coalesce(json_type(CASE WHEN json_valid(spec_json) THEN spec_json END) = 'ARRAY', false)
+             AND regexp_matches(spec_json, '\]\s*$')),
+e AS (SELECT spec_id, unnest(json_extract(spec_json, '$[*]')) AS f,
+             generate_subscripts(json_extract(spec_json, '$[*]'), 1) AS position FROM s),
+ok AS (SELECT spec_id FROM e GROUP BY spec_id HAVING bool_and(json_type(f) = 'OBJECT')),
+z AS (SELECT spec_id, CAST(position AS INTEGER) AS position, f->>'$.near' AS near,
+             CAST(f->>'$.milesFrom' AS DOUBLE) AS miles
+      FROM e WHERE spec_id IN (SELECT spec_id FROM ok) AND f->>'$.class' = 'zip'
+        AND json_type(f, '$.near') = 'VARCHAR' AND json_type(f, '$.milesFrom') IN ('BIGINT', 'UBIGINT', 'DOUBLE')),
+c AS (SELECT *, TRY_CAST(regexp_extract(near, '{_NEAR}', 1) AS DOUBLE) AS lat,
+             TRY_CAST(regexp_extract(near, '{_NEAR}', 2) AS DOUBLE) AS lon
+      FROM z WHERE regexp_matches(near, '{_NEAR}'))
+SELECT c.spec_id, c.position, c.near, c.miles AS miles_from, count(p.place_id) AS candidates,
+       count(DISTINCT p.zip) AS distinct_zips
+FROM c LEFT JOIN places p ON p.latitude IS NOT NULL AND p.longitude IS NOT NULL
+  AND 2 * 3958.8 * asin(least(1.0, sqrt(pow(sin((radians(p.latitude) - radians(c.lat)) / 2), 2)
+      + cos(radians(c.lat)) * cos(radians(p.latitude)) * pow(sin((radians(p.longitude) - radians(c.lon)) / 2), 2))))
+      <= c.miles
+GROUP BY c.spec_id, c.position, c.near, c.miles"""
