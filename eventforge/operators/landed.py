@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.paths import file_name, glob_regex, has_hidden_folder, hidden_folder, parse_name
+from ..functions.paths import glob_regex, has_hidden_folder, hidden_folder, parse_name
 from ..functions.timeparse import event_time, seconds_between
 from .decode import decode_payload
 

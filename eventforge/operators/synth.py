@@ -16,9 +16,8 @@ from pyspark.sql import functions as F
 
 from ..functions import samplers as smp
 from ..functions.events import encode_json
-from ..functions.timeparse import add_seconds
 from .draw_tables import add_nearby_location, add_skewed_key, place_candidates
-from .specs import near_parts, validate_specs
+from .specs import validate_specs
 from .walks import walk_positions
 
 DEFAULT_SEED = 42

@@ -24,7 +24,7 @@ from ..streaming.sinks import TOTALS_SCHEMA, append_batch, ensure_table, read_ap
 from ..streaming.walks import walk_stream
 from ..session import run_id_for
 from .common import job_folder, tables, write_table
-from .synthesis import SEED, current_spec_id, topic_volume
+from .synthesis import SEED, topic_volume
 
 # Options of the windowed writer job over the event table.
 WINDOWED_TEXT = {"length": "10m", "num_shards": 5, "directory": "out/YYYY/MM/DD/", "prefix": "user-sim-",

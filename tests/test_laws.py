@@ -1,7 +1,5 @@
 """Jobs whose result is bounded rather than exact, checked against their laws on the shared tables."""
 
-import math
-
 import numpy as np
 import pytest
 from pyspark.sql import functions as F

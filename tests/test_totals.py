@@ -3,8 +3,6 @@
 import os
 from datetime import datetime
 
-import pandas as pd
-import pytest
 from pyspark.sql import functions as F
 
 from eventforge.operators.history import current_totals, history_duplicates, totals_as_of
