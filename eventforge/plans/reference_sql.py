@@ -328,3 +328,34 @@ FROM c LEFT JOIN places p ON p.latitude IS NOT NULL AND p.longitude IS NOT NULL
       + cos(radians(c.lat)) * cos(radians(p.latitude)) * pow(sin((radians(p.longitude) - radians(c.lon)) / 2), 2))))
       <= c.miles
 GROUP BY c.spec_id, c.position, c.near, c.miles"""
+
+LOCATIONS_OUTSIDE_RADIUS_SQL = rf"""
+WITH cur AS (SELECT spec_name, spec_id FROM field_specs
+             QUALIFY row_number() OVER (PARTITION BY spec_name ORDER BY updated_ts DESC, spec_id DESC) = 1),
+m AS (SELECT * FROM (VALUES ('web', 'web_actors'), ('kiosk', 'web_actors'), ('mobile', 'uniform_actors'),
+                            ('batch', 'hot_actors')) t(actor, spec_name)),
+s AS (SELECT spec_id, spec_json FROM field_specs
+      WHERE coalesce(json_type(CASE WHEN json_valid(spec_json) THEN spec_json END) = 'ARRAY', false)
+        AND regexp_matches(spec_json, '\]\s*$')),
+e AS (SELECT spec_id, unnest(json_extract(spec_json, '$[*]')) AS f,
+             generate_subscripts(json_extract(spec_json, '$[*]'), 1) AS position FROM s),
+ok AS (SELECT spec_id FROM e GROUP BY spec_id HAVING bool_and(json_type(f) = 'OBJECT')),
+z AS (SELECT spec_id, TRY_CAST(regexp_extract(f->>'$.near', '{_NEAR}', 1) AS DOUBLE) AS near_lat,
+             TRY_CAST(regexp_extract(f->>'$.near', '{_NEAR}', 2) AS DOUBLE) AS near_lon,
+             CAST(f->>'$.milesFrom' AS DOUBLE) AS miles
+      FROM e WHERE spec_id IN (SELECT spec_id FROM ok) AND f->>'$.class' = 'zip'
+        AND json_type(f, '$.near') = 'VARCHAR' AND regexp_matches(f->>'$.near', '{_NEAR}')
+        AND json_type(f, '$.milesFrom') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+      QUALIFY row_number() OVER (PARTITION BY spec_id ORDER BY position) = 1),
+c AS (SELECT m.actor, z.* FROM m JOIN cur USING (spec_name) JOIN z USING (spec_id)),
+ev AS (SELECT actor, CAST(location.latitude AS DOUBLE) AS lat, CAST(location.longitude AS DOUBLE) AS lon
+       FROM actor_events WHERE regexp_full_match(location.latitude, '{_DECIMAL}')
+         AND regexp_full_match(location.longitude, '{_DECIMAL}')),
+d AS (SELECT c.actor, c.spec_id, c.miles,
+             2 * 3958.8 * asin(least(1.0, sqrt(pow(sin((radians(ev.lat) - radians(c.near_lat)) / 2), 2)
+               + cos(radians(c.near_lat)) * cos(radians(ev.lat))
+               * pow(sin((radians(ev.lon) - radians(c.near_lon)) / 2), 2)))) AS dist
+      FROM ev JOIN c ON ev.actor = c.actor)
+SELECT actor, spec_id, count(*) AS checked, count(*) FILTER (WHERE dist > miles) AS outside,
+       max(dist) AS max_distance_miles
+FROM d GROUP BY actor, spec_id"""
