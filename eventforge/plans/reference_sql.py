@@ -359,3 +359,39 @@ d AS (SELECT c.actor, c.spec_id, c.miles,
 SELECT actor, spec_id, count(*) AS checked, count(*) FILTER (WHERE dist > miles) AS outside,
        max(dist) AS max_distance_miles
 FROM d GROUP BY actor, spec_id"""
+
+_ALL_CLEAN_LINES = r"""
+  SELECT file_path, line_no, regexp_replace(regexp_replace(value, '\r$', ''), '^\x{FEFF}', '') AS value
+  FROM landed_lines"""
+
+AUDITED_FILES_SQL = rf"""
+WITH l AS (SELECT file_path, line_no, NOT regexp_matches(file_path, '{_HIDDEN}') AS published, value AS line
+           FROM ({_ALL_CLEAN_LINES})),
+d AS ({_decoded_sql(f"SELECT * FROM ({_ALL_CLEAN_LINES}) WHERE value <> ''", "file_path, line_no")}),
+per AS (SELECT l.file_path, l.published, l.line = '' AS blank, d.error,
+               CASE WHEN l.line <> '' AND d.error IS NULL THEN {_t('d.ts')} END AS t
+        FROM l LEFT JOIN d ON l.file_path = d.file_path AND l.line_no = d.line_no),
+n AS (SELECT *, regexp_extract(file_path, '([^/]*)$', 1) AS name FROM per),
+p AS (SELECT *, CASE WHEN regexp_matches(name, '{_NAME}') THEN
+                  try_strptime(regexp_extract(name, '{_NAME}', 1), '%Y%m%dT%H%M%SZ') END AS ws,
+                CASE WHEN regexp_matches(name, '{_NAME}') THEN
+                  try_strptime(regexp_extract(name, '{_NAME}', 2), '%Y%m%dT%H%M%SZ') END AS we,
+                CASE WHEN regexp_matches(name, '{_NAME}') THEN
+                  TRY_CAST(regexp_extract(name, '{_NAME}', 4) AS INTEGER) END AS shard,
+                CASE WHEN regexp_matches(name, '{_NAME}') THEN
+                  TRY_CAST(regexp_extract(name, '{_NAME}', 6) AS INTEGER) END AS num_shards,
+                regexp_extract(file_path, '^(.*)/[^/]*$', 1) AS folder
+      FROM n)
+SELECT file_path, published,
+       CASE WHEN published THEN any_value(ws) END AS window_start,
+       CASE WHEN published THEN any_value(we) END AS window_end,
+       CASE WHEN published THEN any_value(shard) END AS shard,
+       CASE WHEN published THEN any_value(num_shards) END AS num_shards,
+       count(*) AS lines, count(*) FILTER (WHERE blank) AS blank,
+       count(*) FILTER (WHERE NOT blank AND error IS NOT NULL) AS bad,
+       CASE WHEN published THEN count(*) FILTER (WHERE t IS NOT NULL AND NOT coalesce(t >= ws AND t < we, false)) END
+         AS outside,
+       CASE WHEN published AND any_value(we) IS NOT NULL THEN
+         ends_with(any_value(folder), '/' || strftime(any_value(we), '%Y/%m/%d'))
+         OR ends_with(any_value(folder), '/' || strftime(any_value(we), '%Y/%m/%d/%H')) END AS folder_ok
+FROM p GROUP BY file_path, published"""
