@@ -395,3 +395,7 @@ SELECT file_path, published,
          ends_with(any_value(folder), '/' || strftime(any_value(we), '%Y/%m/%d'))
          OR ends_with(any_value(folder), '/' || strftime(any_value(we), '%Y/%m/%d/%H')) END AS folder_ok
 FROM p GROUP BY file_path, published"""
+
+FILE_LINE_MESSAGES_SQL = rf"""
+SELECT file_path, line_no, value AS message FROM ({_CLEAN_LINES})
+WHERE value <> '' AND regexp_full_match(file_path, 'landing/sim/[^/]*/[^/]*/[^/]*/[^/]*/user-sim-[^/]*')"""
