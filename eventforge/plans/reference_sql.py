@@ -399,3 +399,22 @@ FROM p GROUP BY file_path, published"""
 FILE_LINE_MESSAGES_SQL = rf"""
 SELECT file_path, line_no, value AS message FROM ({_CLEAN_LINES})
 WHERE value <> '' AND regexp_full_match(file_path, 'landing/sim/[^/]*/[^/]*/[^/]*/[^/]*/user-sim-[^/]*')"""
+
+TYPED_EVENTS_SQL = f"""
+WITH k AS (SELECT *, json_type(j, '$.user_id') AS ut, json_type(j, '$.location') AS lt FROM (
+  SELECT m.*, CASE WHEN is_obj THEN value ELSE '{{}}' END AS j FROM (
+    SELECT *, coalesce(json_type(CASE WHEN json_valid(value) THEN value END) = 'OBJECT'
+                       AND regexp_matches(value, '\\}}\\s*$'), false) AS is_obj
+    FROM ({_DISTINCT_MESSAGES})) m)),
+t AS (SELECT *, CASE WHEN ut IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(j->>'$.user_id' AS BIGINT)
+                     WHEN ut = 'VARCHAR' AND regexp_full_match(j->>'$.user_id', '[0-9]+')
+                       THEN TRY_CAST(j->>'$.user_id' AS BIGINT) END AS uid,
+             {", ".join(_measure_parts(m) for m in _MEASURES)}
+      FROM k)
+SELECT message_id, j->>'$.ts' AS ts, uid AS user_id, j->>'$.actor' AS actor,
+       CASE WHEN lt IS NULL OR lt = 'NULL' THEN NULL ELSE struct_pack(longitude := j->>'$.location.longitude',
+            latitude := j->>'$.location.latitude', zip := j->>'$.location.zip') END AS location,
+       {", ".join(f"CASE WHEN {m}_kind IN ('number', 'quoted') THEN TRY_CAST({m}_s AS DOUBLE) END AS {m}" for m in _MEASURES)}
+FROM t
+WHERE is_obj AND ut IS NOT NULL AND ut <> 'NULL' AND uid IS NOT NULL
+  AND NOT ({" OR ".join(f"{m}_kind = 'other'" for m in _MEASURES)})"""
