@@ -2,9 +2,9 @@
 
 A notice that repeats a known license text adds almost nothing to it.  Each
 passage that speaks of a license is compressed on its own and again with each
-template as a raw zstandard dictionary.  The template that saves the most is
-the candidate, and it is confirmed by the exact differences in wording: its
-identifying words must all be there, in order, with few others missing.
+template as a raw zstandard dictionary.  Templates are tried by how much they
+save, and the first one confirmed by the exact differences in wording wins: no
+word that tells licenses or versions apart may be missing or added, and few others.
 """
 
 from __future__ import annotations
@@ -41,10 +41,8 @@ TEMPLATES = [
 COMMON = frozenset("a and any by for form free in is of or released license licensed code source subject terms the this to under v version work".split())
 CUE = re.compile(r"licen[cs]e|hereby granted|released under", re.I)
 WORD = re.compile(r"[A-Za-z]+|\d+(?:\.\d+)*")
-#: Share of a template's other words that may be missing.
-MISSING = 0.15
-#: Candidates tried in the order of their savings.
-TRIED = 4
+#: Share of a template's common words that may be missing or added.
+CHANGED = 0.15
 
 
 def words_of(text: str) -> list[tuple[str, int, int]]:
@@ -60,6 +58,7 @@ class Templates:
         self.alone = z.ZstdCompressor(level=3)
         self.known = [(name, [w for w, _, _ in words_of(text)], z.ZstdCompressor(level=3, dict_data=z.ZstdCompressionDict(text.lower().encode(), dict_type=z.DICT_TYPE_RAWCONTENT)))
                       for name, text in TEMPLATES]
+        self.telling = {w for _, words, _ in self.known for w in words} - COMMON
 
     def ranked(self, block: str) -> list[tuple[float, str, list[str]]]:
         """The templates with the share of the block's compressed size that each saves, largest first."""
@@ -75,17 +74,19 @@ class Templates:
                 continue
             start = max(text.rfind(c, max(0, cue.start() - 200), cue.start()) for c in "\n.;") + 1 or max(0, cue.start() - 200)
             block = words_of(text[start:start + 400])
-            for saved, name, words in self.ranked(" ".join(w for w, _, _ in block[:30]))[:TRIED]:
-                near = block[:len(words) + max(3, len(words) // 4)]
+            for saved, name, words in self.ranked(" ".join(w for w, _, _ in block[:30])):
+                near = block[:2 * len(words) + 8]
                 same = [m for m in SequenceMatcher(None, words, [w for w, _, _ in near], autojunk=False).get_matching_blocks() if m.size]
+                if not same:
+                    continue
                 held = {i for m in same for i in range(m.a, m.a + m.size)}
+                inside = {i for m in same for i in range(m.b, m.b + m.size)}
                 missing = [w for i, w in enumerate(words) if i not in held]
-                if same and not set(missing) - COMMON and len(missing) <= MISSING * len(words):
-                    first, last = same[0].b, same[-1].b + same[-1].size
-                    inside = {i for m in same for i in range(m.b, m.b + m.size)}
-                    done = start + near[last - 1][2]
-                    found.append({"license": name, "start": start + near[first][1], "end": done, "saved": saved, "missing": missing,
-                                  "added": [near[i][0] for i in range(first, last) if i not in inside]})
+                added = [near[i][0] for i in range(min(inside), max(inside)) if i not in inside]
+                telling = self.telling & {*missing, *added}  # another license, or another version
+                if not telling and len(missing) <= CHANGED * len(words) and len(added) <= 1 + CHANGED * len(words):
+                    done = start + near[max(inside)][2]
+                    found.append({"license": name, "start": start + near[min(inside)][1], "end": done, "saved": saved, "missing": missing, "added": added})
                     break
         return found
 
