@@ -10,17 +10,14 @@ from __future__ import annotations
 
 import base64
 from array import array
-from collections.abc import Iterator
+from collections.abc import Callable
+from functools import lru_cache
 
-import numpy as np
 import pandas as pd
 from pyspark.sql import Column
-from pyspark.sql import functions as F
 
-from .words import WordCodes
-
-#: How the public 50k vocabulary divides text before merging.
-SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+from .storage import text_udf
+from .words import SPLIT, word_encoder
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -47,31 +44,50 @@ def merged(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
     return [ranks[p] for p in parts]
 
 
+@lru_cache(1)
+def text_encoder(ranks_file: str, split: str) -> Callable[[str], bytes]:
+    """A function from a text to its ids; it and the words it remembers serve all tasks of a worker process."""
+    ranks = read_ranks(ranks_file)
+    return word_encoder(lambda piece: array("I", merged(piece.encode("utf-8", "replace"), ranks)).tobytes(), split)
+
+
+@lru_cache(1)
+def id_decoder(ranks_file: str) -> Callable[[bytes], bytes]:
+    """A function from ids to the bytes they stand for."""
+    ranks = read_ranks(ranks_file)
+    piece = sorted(ranks, key=ranks.__getitem__).__getitem__
+    return lambda ids: b"".join(map(piece, array("I", ids)))
+
+
 def encode(text: Column, ranks_file: str, split: str = SPLIT) -> Column:
     """The ids of ``text`` as little-endian unsigned 32-bit integers; null counts as empty.
 
     Strings of special tokens are ordinary text.
     """
-    @F.pandas_udf("binary")
-    def ids(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        import regex
-
-        ranks, pieces = read_ranks(ranks_file), regex.compile(split)
-        code = lambda word: array("I", [i for p in pieces.findall(word) for i in merged(p.encode("utf-8", "replace"), ranks)]).tobytes()
-        words = WordCodes(lambda new: [code(w) for w in new])
-        for texts in batches:
-            yield pd.Series(list(words.of([t or "" for t in texts])), dtype=object)
+    @text_udf("binary")
+    def ids(texts: pd.Series) -> pd.Series:
+        code = text_encoder(ranks_file, split)
+        return pd.Series([code(t or "") for t in texts], dtype=object)
 
     return ids(text)
 
 
 def decode(ids: Column, ranks_file: str) -> Column:
     """The bytes that ``ids``, as ``encode`` returns them, stand for; null stays null."""
-    @F.pandas_udf("binary")
-    def text(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        ranks = read_ranks(ranks_file)
-        pieces = sorted(ranks, key=ranks.__getitem__)
-        for codes in batches:
-            yield pd.Series([None if c is None else b"".join(map(pieces.__getitem__, np.frombuffer(c, "<u4").tolist())) for c in codes], dtype=object)
+    @text_udf("binary")
+    def text(codes: pd.Series) -> pd.Series:
+        back = id_decoder(ranks_file)
+        return pd.Series([None if c is None else back(c) for c in codes], dtype=object)
 
     return text(ids)
+
+
+def round_trip(text: Column, ranks_file: str, split: str = SPLIT) -> Column:
+    """Column ``struct<ids, decoded>``: what ``encode`` returns, and the bytes decoded from it, in one pass."""
+    @text_udf("ids binary, decoded binary")
+    def both(texts: pd.Series) -> pd.DataFrame:
+        code, back = text_encoder(ranks_file, split), id_decoder(ranks_file)
+        ids = [code(t or "") for t in texts]
+        return pd.DataFrame({"ids": ids, "decoded": [back(i) for i in ids]}, dtype=object)
+
+    return both(text)

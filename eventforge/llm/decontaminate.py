@@ -25,6 +25,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from .storage import text_udf
 from .words import slices
 
 Q = 8
@@ -171,7 +172,7 @@ def leaks(text: Column, items: list[tuple[str, str]]) -> Column:
 
     The span covers all passages found; ``edits`` is the least of any passage.
     """
-    @F.pandas_udf("array<struct<item: string, start: int, end: int, edits: int>>")
+    @text_udf("array<struct<item: string, start: int, end: int, edits: int>>")
     def search(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         index = PassageIndex(items)
         for texts in batches:

@@ -20,6 +20,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from .storage import text_udf
+
 WINDOW = 256
 TRAIN_WINDOW = 128
 PER_WIDTH = 16
@@ -148,7 +150,7 @@ def identify(text: Column, model: LanguageModel | None) -> Column:
     The language is ``und`` with score 0 when the text is null, has no letter
     or no model could be trained.
     """
-    @F.pandas_udf("lang string, score double")
+    @text_udf("lang string, score double")
     def predict(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         net = Predictor(model) if model else None
         for texts in batches:

@@ -17,6 +17,8 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from .storage import text_udf
+
 #: The usual notices of common licenses, by SPDX identifier.
 TEMPLATES = [
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0"),
@@ -93,7 +95,7 @@ class Templates:
 
 def license_notices(text: Column) -> Column:
     """Column with an array of the license notices in ``text``; null and empty texts have none."""
-    @F.pandas_udf("array<struct<license: string, start: int, end: int, saved: double, missing: array<string>, added: array<string>>>")
+    @text_udf("array<struct<license: string, start: int, end: int, saved: double, missing: array<string>, added: array<string>>>")
     def scan(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         templates = Templates()
         for texts in batches:

@@ -21,7 +21,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .storage import stored
+from .storage import stored, text_udf
 
 #: Groups of bytes whose share of a text is a feature: lower case and non-ASCII letters, capitals, digits, white space, other.
 GROUPS = np.array([3 if b in (9, 10, 11, 12, 13, 32) else 2 if 48 <= b <= 57 else 1 if 65 <= b <= 90 else 0 if 97 <= b <= 122 or b >= 128 else 4 for b in range(256)])
@@ -64,7 +64,7 @@ def fit(x: np.ndarray, y: np.ndarray, ridge: float = 1.0) -> QualityModel:
 
 
 def text_features(text: Column) -> Column:
-    @F.pandas_udf("array<double>")
+    @text_udf("array<double>")
     def measure(texts: pd.Series) -> pd.Series:
         return pd.Series([features(t or "") for t in texts], dtype=object)
 
@@ -86,7 +86,7 @@ def document_score(measured: Column, model: QualityModel | None) -> Column:
     if model is None:
         return F.lit(0.5)
 
-    @F.pandas_udf("double")
+    @text_udf("double")
     def score(x: pd.Series) -> pd.Series:
         return pd.Series(model.probability(np.stack(x.to_list())) if len(x) else [], dtype="float64")
 

@@ -90,9 +90,9 @@ def bpe_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
 def encoded(docs: DataFrame) -> DataFrame:
     """``doc_id, n_tokens, ids_sha256, decoded_sha256`` of documents."""
     ranks = tokenizer_file("byte_bpe_50k.tiktoken")
-    ids = docs.select("doc_id", bpe.encode(F.col("text"), ranks).alias("ids"))
-    return ids.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
-                      F.sha2(bpe.decode(F.col("ids"), ranks), 256).alias("decoded_sha256"))
+    both = docs.select("doc_id", bpe.round_trip(F.col("text"), ranks).alias("code"))
+    return both.select("doc_id", (F.octet_length("code.ids") / 4).cast("long").alias("n_tokens"),
+                       F.sha2("code.ids", 256).alias("ids_sha256"), F.sha2("code.decoded", 256).alias("decoded_sha256"))
 
 
 def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -23,6 +23,8 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from .storage import text_udf
+
 #: The order in which spans that start together are listed.
 KINDS = ("assign", "access", "hex", "der", "openssh", "signed")
 
@@ -116,7 +118,7 @@ def secret_spans(text: Column) -> Column:
 
     Offsets count code points; the end is exclusive.  A null text has none.
     """
-    @F.pandas_udf("array<struct<kind: string, start: int, end: int>>")
+    @text_udf("array<struct<kind: string, start: int, end: int>>")
     def scan(texts: pd.Series) -> pd.Series:
         return pd.Series([[{"kind": k, "start": s, "end": e} for s, e, k in find_secrets(t or "")] for t in texts], dtype=object)
 

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import Window as W
 
 from .components import components
-from .storage import stored
+from .storage import stored, text_udf
 
 SEED = 42
 CHUNK = 65_536
@@ -51,7 +51,7 @@ def fingerprint_of(text: str, words: int) -> int:
 
 def fingerprint(text: Column, words: int = 3) -> Column:
     """SimHash of ``text`` over shingles of ``words`` words; null counts as empty."""
-    @F.pandas_udf("long")
+    @text_udf("long")
     def simhash(texts: pd.Series) -> pd.Series:
         return pd.Series([fingerprint_of(t or "", words) for t in texts], dtype="int64")
 

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..session import run_folder
 
@@ -17,3 +20,20 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = run_folder(spark, name)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+#: Rows of text sent to a Python worker at once.
+TEXT_BATCH = 1000
+
+
+def small_batches() -> None:
+    """Limit the rows per Arrow batch in the active session, as texts can be long and a batch is held in memory."""
+    spark, name = SparkSession.active(), "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(name)) <= TEXT_BATCH:
+        spark.conf.set(name, TEXT_BATCH)
+
+
+def text_udf(returns: str) -> Callable:
+    """``pandas_udf`` for functions of whole texts, with small batches."""
+    small_batches()
+    return F.pandas_udf(returns)

@@ -17,7 +17,8 @@ from __future__ import annotations
 
 import os
 from array import array
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -27,21 +28,34 @@ from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from ..session import local_path
-from .words import WordCodes
+from .storage import small_batches
+from .words import word_encoder
 
 DOCS_PER_READ = 2_000
 #: Stands for a missing doc_id in the files.
 NO_ID = -2**63
 
 
-def word_codes(tokenizer_file: str) -> tuple[WordCodes, str]:
-    """A word encoder that uses a tokenizer file, and the type code of the ids it packs."""
+def byte_letters() -> dict[int, str]:
+    """The letter that stands for each byte in byte-level vocabularies: itself if printable, else one from 256 on."""
+    shown = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    hidden = [b for b in range(256) if b not in shown]
+    return {b: chr(b) for b in shown} | {b: chr(256 + k) for k, b in enumerate(hidden)}
+
+
+@lru_cache(1)
+def text_encoder(tokenizer_file: str) -> tuple[Callable[[str], bytes], str]:
+    """A function from a text to its ids, packed as integers of the returned type code.
+
+    Strings of special tokens are ordinary text.  The function and the words
+    it remembers serve all tasks of a worker process.
+    """
     from tokenizers import Tokenizer
 
-    tokenizer = Tokenizer.from_file(tokenizer_file)
-    kind = "H" if tokenizer.get_vocab_size() <= 65536 else "I"
-    pack = lambda words: [array(kind, e.ids).tobytes() for e in tokenizer.encode_batch_fast(words, add_special_tokens=False)]
-    return WordCodes(pack), kind
+    tokenizer, letters = Tokenizer.from_file(tokenizer_file), byte_letters()
+    kind, model = "H" if tokenizer.get_vocab_size() <= 65536 else "I", tokenizer.model
+    spelled = lambda piece: piece.encode("utf-8", "replace").decode("latin-1").translate(letters)
+    return word_encoder(lambda piece: array(kind, [t.id for t in model.tokenize(spelled(piece))]).tobytes()), kind
 
 
 def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id: int = 0) -> None:
@@ -52,6 +66,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id:
     writes the same part, so lost executors leave no damage.
     """
     path = local_path(folder)
+    small_batches()
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task, encoder = TaskContext.get(), None
@@ -60,10 +75,10 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id:
         for batch in batches:
             if encoder is None:
                 os.makedirs(path, exist_ok=True)
-                encoder, kind = word_codes(tokenizer_file)
+                encoder, kind = text_encoder(tokenizer_file)
                 end, out = array(kind, [end_id]).tobytes(), open(f"{name}.bin{own}", "wb")
             ids += [NO_ID if i is None else i for i in batch.column("doc_id").to_pylist()]
-            for code in encoder.of([t or "" for t in batch.column("text").to_pylist()]):
+            for code in (encoder(t.as_py() or "") for t in batch.column("text")):
                 tokens += len(code) // len(end) + 1
                 ends.append(tokens)
                 out.write(code + end)

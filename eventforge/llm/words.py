@@ -1,46 +1,37 @@
-"""Encoding texts word by word, each distinct word once."""
+"""Encoding texts with byte-level BPE, each distinct word once while it is remembered."""
 
 from __future__ import annotations
 
 import re
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 
-#: A space between two other non-space characters always starts a new token group, so texts can be cut there.
+#: How byte-level BPE vocabularies of 50k pieces divide text before merging.
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: A space between two other non-space characters always starts a new piece, so texts can be cut there.
 WORD_GAP = re.compile(r" (?<=\S )(?=\S)")
-CACHED_WORDS = 500_000
-SLICE_CHARS = 2_000_000
+REMEMBERED = 400_000
 
 
-class WordCodes:
-    """Joins the codes of a text's words.
+def word_encoder(encode: Callable[[str], bytes], split: str = SPLIT) -> Callable[[str], bytes]:
+    """A function from a text to its joined codes, where ``encode`` gives the code of one piece.
 
-    ``encode`` turns a list of distinct words into their codes.  It must
-    treat text on both sides of a ``WORD_GAP`` separately, as byte-level BPE
-    does.  Codes are kept for the next texts until there are too many.
+    Most words come again soon, so the codes of recent words and pieces are kept.
     """
+    import regex
 
-    def __init__(self, encode: Callable[[list[str]], list[bytes]]):
-        self.encode = encode
-        self.first: dict[str, bytes] = {}
-        self.later: dict[str, bytes] = {}
+    pieces = regex.compile(split).findall
+    piece = lru_cache(REMEMBERED)(encode)
+    word = lru_cache(REMEMBERED)(lambda w: b"".join(map(piece, pieces(" " + w))))
 
-    def learn(self, cache: dict[str, bytes], words: set[str], before: str) -> None:
-        if len(cache) + len(words) > CACHED_WORDS:
-            cache.clear()
-        new = list(words - cache.keys())
-        cache.update(zip(new, self.encode([before + w for w in new]), strict=True))
+    def code(text: str) -> bytes:
+        first, *others = WORD_GAP.split(text)
+        return b"".join(map(piece, pieces(first))) + b"".join(map(word, others))
 
-    def of(self, texts: list[str]) -> Iterator[bytes]:
-        """The code of each text."""
-        for part in slices(texts):
-            split = [WORD_GAP.split(t) for t in texts[part]]
-            self.learn(self.first, {s[0] for s in split}, "")
-            self.learn(self.later, set().union(*(s[1:] for s in split)), " ")
-            for s in split:
-                yield self.first[s[0]] + b"".join(map(self.later.__getitem__, s[1:]))
+    return code
 
 
-def slices(texts: list[str], chars: int = SLICE_CHARS) -> Iterator[slice]:
+def slices(texts: list[str], chars: int = 2_000_000) -> Iterator[slice]:
     """Cut a list of texts into runs of about ``chars`` characters."""
     start = size = 0
     for i, t in enumerate(texts):

@@ -11,6 +11,7 @@ def test_round_trip_equals_whole_text_encoding(spark, odd_docs, data, tmp_path):
     from tokenizers import Tokenizer
 
     docs = odd_docs.select("doc_id", "text").union(spark.read.parquet(data("odd/documents.parquet")).selectExpr("doc_id + 100", "text"))
+    docs = docs.union(spark.createDataFrame([(50, "a\u00a0b \u2003c\x1c d  \r\n e\n"), (51, "\n x"), (52, " 1 ' s's \x00\x85 y")], "doc_id long, text string"))
     token_files.write_token_files(docs, str(tmp_path / "t"), FILE)
     got = token_files.read_token_files(spark, str(tmp_path / "t")).collect()
     encoder, want, start = Tokenizer.from_file(FILE), {}, 0
