@@ -30,10 +30,12 @@ def parse_payload(value: Column) -> Column:
     Empty text, invalid or truncated JSON, arrays, scalars, ``null`` and text
     trailing the closing brace all give NULL.
     """
-    v = F.try_parse_json(value)
+    # The parser stops after the first document, so the payload is read as the first of two array elements.
+    both = F.try_parse_json(F.concat(F.lit("["), value, F.lit(",0]")))
+    v = F.try_variant_get(both, "$[0]", "variant")
     is_object = F.startswith(F.schema_of_variant(v), F.lit("OBJECT"))
-    closed = value.rlike(r"\}\s*$")
-    return F.when(is_object & closed, v)
+    alone = F.schema_of_variant(F.try_variant_get(both, "$[1]", "variant")) == "BIGINT"
+    return F.when(is_object & alone & F.try_variant_get(both, "$[2]", "variant").isNull(), v)
 
 
 def field(v: Column, name: str) -> Column:
@@ -46,6 +48,18 @@ def text_field(v: Column, path: str) -> Column:
     return F.try_variant_get(v, f"$.{path}", "string")
 
 
+def key_text(v: Column, value: Column, name: str) -> Column:
+    """Like :func:`text_field`, with numbers exactly as the payload ``value`` writes them.
+
+    A VARIANT keeps the value of ``42.0`` or ``1e3`` but not its spelling, so
+    that is looked up in the payload: a number after the field's name that has this value.
+    """
+    respelled = F.schema_of_variant(field(v, name)).rlike("^(DECIMAL|DOUBLE|FLOAT)")
+    written = F.regexp_extract_all(value, F.lit(rf'"{name}"\s*:\s*(-?[0-9][0-9.eE+-]*)'), F.lit(1))
+    same = F.filter(written, lambda t: t.try_cast("double") == F.try_variant_get(v, f"$.{name}", "double"))
+    return F.coalesce(F.when(respelled, F.get(same, F.lit(0))), text_field(v, name))
+
+
 def variant_kind_sql(x: str) -> str:
     """SQL for the coarse JSON type of VARIANT expression ``x``.
 

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.events import (BAD_MEASURE, LOCATION_PARTS, MALFORMED, MEASURES, NO_USER,
-                                parse_payload, measure_columns, measure_value, text_field, field)
+                                parse_payload, measure_columns, measure_value, text_field, key_text, field)
 
 DECODED_COLUMNS = ("message_id", "publish_ts", "user_id", "actor", "ts", *MEASURES,
                    *LOCATION_PARTS, "error")
@@ -34,7 +34,7 @@ def _staged(parsed: DataFrame, keep: tuple[str, ...]) -> DataFrame:
     parts = {}
     for m in MEASURES:
         parts.update(measure_columns("_v", m))
-    return parsed.select(*keep, "_value", "_v", text_field(F.col("_v"), "user_id").alias("_user"),
+    return parsed.select(*keep, "_value", "_v", key_text(F.col("_v"), F.col("_value"), "user_id").alias("_user"),
                          *[c.alias(n) for n, c in parts.items()])
 
 

@@ -96,6 +96,12 @@ def load_spec(specs: DataFrame, places: DataFrame, spec_id: int) -> list[Field]:
     return spec_catalog(specs.where(F.col("spec_id") == spec_id), places).fields(spec_id)
 
 
+def elapsed_micros(seq: Column, qps: int) -> Column:
+    """``seq / qps`` seconds in whole microseconds, in integers so that it is exact at any count."""
+    whole, rest = F.call_function("div", seq, F.lit(qps)), F.pmod(seq, F.lit(qps))
+    return whole * 1_000_000 + F.call_function("div", rest * 1_000_000, F.lit(qps))
+
+
 def ticks(spark: SparkSession, n: int, start: str, qps: int, num_partitions: int | None = None) -> DataFrame:
     """``seq`` 0..n-1 with ``tick_ts = start + seq / qps`` seconds, truncated to the microsecond."""
     if qps is None or qps <= 0:
@@ -106,7 +112,7 @@ def ticks(spark: SparkSession, n: int, start: str, qps: int, num_partitions: int
     r = spark.range(0, n, 1, num_partitions) if num_partitions else spark.range(n)
     seq = F.col("id")
     return r.select(seq.alias("seq"),
-                    F.timestamp_micros(start_us + F.floor(seq * F.lit(1_000_000) / F.lit(int(qps))).cast("bigint"))
+                    F.timestamp_micros(start_us + elapsed_micros(seq, int(qps)))
                     .alias("tick_ts"))
 
 

@@ -33,7 +33,7 @@ PRODUCER_CHUNKS = 4
 
 
 def _messages_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_stream_table(spark, data_dir, "messages", MESSAGES_SCHEMA, max_files_per_trigger=1)
+    return read_stream_table(spark, data_dir, "messages", MESSAGES_SCHEMA)
 
 
 def topic_to_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,7 +78,7 @@ def append_table(spark: SparkSession, data_dir: str) -> DataFrame:
     table, chk = folder + "/user_totals", folder + "/chk"
     ensure_table(spark, table, TOTALS_SCHEMA)
     run_id = run_id_for(spark, chk)
-    stream = read_stream_table(spark, data_dir, "totals_history", TOTALS_HISTORY_SCHEMA, max_files_per_trigger=1)
+    stream = read_stream_table(spark, data_dir, "totals_history", TOTALS_HISTORY_SCHEMA)
     w = (stream.writeStream.option("checkpointLocation", chk)
          .foreachBatch(lambda b, bid: append_batch(b, table, TOTALS_SCHEMA, run_id, bid)))
     cs._run(w, None)
@@ -88,7 +88,7 @@ def append_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def write_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish every event row as one JSON message to a topic folder (exactly once)."""
     folder = job_folder(spark, "write_topic")
-    stream = read_stream_table(spark, data_dir, "actor_events", ACTOR_EVENTS_SCHEMA, max_files_per_trigger=1)
+    stream = read_stream_table(spark, data_dir, "actor_events", ACTOR_EVENTS_SCHEMA)
     w = (et.encode_events(stream).writeStream.format("text")
          .option("checkpointLocation", folder + "/chk").option("path", folder + "/topic"))
     cs._run(w, None)
@@ -112,6 +112,11 @@ def write_windowed_text(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_published(spark, root)
 
 
+def _with_utc_text(launches: DataFrame) -> DataFrame:
+    """Launches with their submission time as UTC text; a collected timestamp would be in the driver's zone."""
+    return launches.withColumn("submitted_ts", F.col("submitted_ts").cast("string"))
+
+
 def _launch(spark: SparkSession, data_dir: str, job: str, launch_id: int | None = None):
     """The launch to run: ``launch_id`` if given, else the first valid launch of ``job``.
 
@@ -130,13 +135,13 @@ def _launch(spark: SparkSession, data_dir: str, job: str, launch_id: int | None
     if chosen is None:
         first = checks[0]
         raise ValueError(f"launch {first['launch_id']} is invalid: {', '.join(first['errors'])}")
-    row = l.where(F.col("launch_id") == chosen["launch_id"]).first()
+    row = _with_utc_text(l.where(F.col("launch_id") == chosen["launch_id"])).first()
     return row, catalog, places
 
 
 def _records(spark: SparkSession, launch, catalog: sy.SpecCatalog, places, n: int) -> tuple[DataFrame, list]:
     fields = catalog.fields(catalog.current_id(launch["spec_name"]))
-    ticks = sy.ticks(spark, n, str(launch["submitted_ts"]), int(launch["qps"]))
+    ticks = sy.ticks(spark, n, launch["submitted_ts"], int(launch["qps"]))
     return sy.synthesize_records(ticks, fields, places, SEED), fields
 
 
@@ -195,7 +200,7 @@ def synthesize_then_total(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = job_folder(spark, "synthesize_then_total")
     topic = folder + "/topic"
     publish_records(spark, data_dir, launch, catalog, places, topic_volume(spark, data_dir), topic)
-    stream = spark.readStream.schema(MESSAGES_SCHEMA).option("maxFilesPerTrigger", 1).parquet(topic)
+    stream = spark.readStream.schema(MESSAGES_SCHEMA).parquet(topic)
     _, run_id = cs.start_running_totals(stream, folder + "/totals", folder + "/chk")
     return cs.current_totals(spark, folder + "/totals", run_id).select("user_id", "v1_total")
 
@@ -245,7 +250,7 @@ def run_launch_config(spark: SparkSession, data_dir: str) -> DataFrame:
     n = topic_volume(spark, data_dir)
     folder = job_folder(spark, "launches")
     report = []
-    for launch in launches.orderBy("launch_id").collect():
+    for launch in _with_utc_text(launches).orderBy("launch_id").collect():
         lid = launch["launch_id"]
         check = checks[lid]
         records, output = None, None

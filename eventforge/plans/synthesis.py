@@ -53,6 +53,7 @@ def _field(fields: list[sy.Field], cls: str, name: str | None = None) -> sy.Fiel
 def _launch(spark: SparkSession, data_dir: str, job: str = "synthesize_to_files"):
     (launches,) = tables(spark, data_dir, "launch_options")
     row = (launches.where((F.col("job") == job) & (F.col("qps") > 0))
+           .withColumn("submitted_ts", F.col("submitted_ts").cast("string"))  # UTC, whatever the driver's zone
            .orderBy("launch_id").first())
     if row is None:
         raise ValueError(f"no {job} launch with a positive qps")
@@ -63,7 +64,7 @@ def ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The counter of the first file launch at its qps, from its submission time, for the topic's volume."""
     launch = _launch(spark, data_dir)
     n = topic_volume(spark, data_dir)
-    return sy.ticks(spark, n, str(launch["submitted_ts"]), int(launch["qps"]))
+    return sy.ticks(spark, n, launch["submitted_ts"], int(launch["qps"]))
 
 
 def emit_time(spark: SparkSession, data_dir: str) -> DataFrame:

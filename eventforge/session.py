@@ -99,6 +99,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs(spark, path)
+    return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isDirectory())
+
+
 def read_text(spark: SparkSession, path: str) -> str | None:
     """Small text file (a run id, a marker) through the Hadoop file system."""
     fs, p = _fs(spark, path)

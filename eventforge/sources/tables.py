@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..session import use_utc
+from ..session import is_folder, use_utc
 
 MESSAGES_SCHEMA = "message_id BIGINT, publish_ts TIMESTAMP, value STRING"
 ACTOR_EVENTS_SCHEMA = (
@@ -33,11 +33,15 @@ def read_stream_table(spark: SparkSession, data_dir: str, name: str, schema: str
                       max_files_per_trigger: int | None = None) -> DataFrame:
     """Read table ``name`` of ``data_dir`` as a file stream with an explicit schema.
 
-    A folder of parquet files is a topic: every new file is picked up once,
-    and the checkpoint of the consuming query records which files were read.
+    The table is a single parquet file or a folder of part files.  Every new
+    file is picked up once, and the checkpoint of the consuming query records
+    which files were read.
     """
     use_utc(spark)
-    r = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
+    r = spark.readStream.schema(schema)
     if max_files_per_trigger:
         r = r.option("maxFilesPerTrigger", max_files_per_trigger)
-    return r.parquet(data_dir)
+    path = table_path(data_dir, name)
+    if is_folder(spark, path):
+        return r.parquet(path)
+    return r.option("pathGlobFilter", f"{name}.parquet").parquet(data_dir)

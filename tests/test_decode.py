@@ -27,6 +27,13 @@ CASES = [
     (19, '{"user_id":null,"v1":"n/a"}', None, None, "no_user"),
     (20, '{"user_id":7,"v1":1} trailing', None, None, "malformed"),
     (21, '{"user_id":7,"v2":"x","v1":"abc"}', None, None, "bad_measure"),
+    (22, '{"user_id":1,"v1":1}{"user_id":2}', None, None, "malformed"),
+    (23, '{"user_id":1} junk}', None, None, "malformed"),
+    (24, '{"user_id":1},{"user_id":2}', None, None, "malformed"),
+    (25, ' {"user_id":42.0,"v1":1} ', "42.0", 1.0, None),
+    (26, '{"user_id":1e3,"v1":1}', "1e3", 1.0, None),
+    (27, '{"user_id":1.50,"v1":1}', "1.50", 1.0, None),
+    (28, '{"user_id":-7,"v1":1}\n', "-7", 1.0, None),
 ]
 
 
