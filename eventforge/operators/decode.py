@@ -11,6 +11,7 @@ Payloads that do not decode keep the first applicable reason of
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from ..functions.events import (BAD_MEASURE, LOCATION_PARTS, MALFORMED, MEASURES, NO_USER,
@@ -105,15 +106,14 @@ def quarantine(messages: DataFrame) -> DataFrame:
              .select("message_id", "publish_ts", "value", F.col("error").alias("reason")))
 
 
-def typed_events(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Messages typed for the raw event table, and the dead letters.
+def _typed(messages: DataFrame, keep: tuple[str, ...]) -> DataFrame:
+    """Every message typed for the raw event table, with the reason if it is rejected.
 
     The raw table keeps ``user_id`` as BIGINT: a JSON integer or a string of
     ASCII digits (leading zeros allowed).  Missing or null measures stay
     NULL; a measure that is not a number rejects the message.  A missing or
     null location is a NULL struct.
     """
-    keep = ("message_id", "value")
     base = _staged(_parsed(messages, "value", keep), keep)
     v = F.col("_v")
     u = field(v, "user_id")
@@ -133,11 +133,29 @@ def typed_events(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
         text_field(v, "location.longitude").alias("longitude"),
         text_field(v, "location.latitude").alias("latitude"),
         text_field(v, "location.zip").alias("zip")))
-    typed = base.select(
-        "message_id", "value", reason.alias("reason"),
+    return base.select(
+        *keep, reason.alias("reason"),
         text_field(v, "ts").alias("ts"), user.alias("user_id"),
         text_field(v, "actor").alias("actor"), location.alias("location"),
         *[measure_value(m)[0].alias(m) for m in MEASURES])
+
+
+def dead_letter_report(messages: DataFrame) -> DataFrame:
+    """Per publish day and reason: messages the event table rejects, next to all published that day.
+
+    Only ids, times and reasons are shuffled; each message counts once.
+    """
+    day = F.to_date("publish_ts").alias("publish_day")
+    once = (_typed(messages, ("message_id", "publish_ts")).groupBy("message_id")
+            .agg(F.min("publish_ts").alias("publish_ts"), F.min("reason").alias("reason")))
+    counts = once.groupBy(day, "reason").agg(F.count("*").alias("dead_letters"))
+    published = F.sum("dead_letters").over(W.partitionBy("publish_day"))
+    return counts.withColumn("published", published).where("reason IS NOT NULL")
+
+
+def typed_events(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Messages typed for the raw event table, and the dead letters with their reasons."""
+    typed = _typed(messages, ("message_id", "value"))
     others = [c for c in typed.columns if c != "message_id"]
     typed = typed.groupBy("message_id").agg(*[F.first(c).alias(c) for c in others])
     accepted = typed.where(F.col("reason").isNull()).drop("value", "reason")

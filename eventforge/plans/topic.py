@@ -95,6 +95,12 @@ def running_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return running_totals_by_batch(good, "batch_date")
 
 
+def dead_letter_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Messages the typed loader rejects, per reason and publish day, to watch decoding drift."""
+    (messages,) = tables(spark, data_dir, "messages")
+    return dec.dead_letter_report(messages)
+
+
 def topic_to_event_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load messages into the typed raw event table; rejects go to a dead-letter table."""
     (messages,) = tables(spark, data_dir, "messages")

@@ -1,8 +1,10 @@
 """Payload decoding rules on hand-built messages, including malformed ones."""
 
+from collections import Counter
+
 import pytest
 
-from eventforge.operators.decode import decode_events, quarantine, typed_events
+from eventforge.operators.decode import dead_letter_report, decode_events, quarantine, typed_events
 
 # Made-up payloads for the test, one per decoding rule.
 CASES = [
@@ -88,3 +90,11 @@ def test_typed_events_for_the_raw_table(spark):
     assert acc[1]["user_id"] == 42 and acc[1]["v1"] is None and acc[1]["location"] is None
     assert acc[4]["v1"] == 0.5 and acc[4]["location"]["zip"] == "1" and acc[4]["location"]["latitude"] is None
     assert rej == {2: "bad_user", 3: "bad_measure"}
+
+
+def test_dead_letters_add_up(spark, messages):
+    report = dead_letter_report(messages).collect()
+    accepted, rejected = typed_events(messages)
+    want = Counter(r["reason"] for r in rejected.collect())
+    assert {r["reason"]: r["dead_letters"] for r in report} == want
+    assert {r["published"] for r in report} == {accepted.count() + want.total()} == {len(CASES)}
