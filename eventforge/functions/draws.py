@@ -22,16 +22,21 @@ def _quote(tag: str) -> str:
     return "'" + tag.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def uniform_sql(seed: int, tag: str, seq: str) -> str:
-    """SQL for a uniform draw on the open interval (0, 1) with 53 random bits."""
-    return (f"((CAST(shiftrightunsigned(xxhash64(CAST({int(seed)} AS BIGINT), {_quote(tag)}, CAST({seq} AS BIGINT)), 11)"
+def uniform_sql(seed: int, tag: str, seq: str, index: str | None = None) -> str:
+    """SQL for a uniform draw on the open interval (0, 1) with 53 random bits.
+
+    ``index`` is SQL for a number that is added to the tag, so that one
+    expression can make a series of draws.
+    """
+    name = f"concat({_quote(tag)}, {index})" if index else _quote(tag)
+    return (f"((CAST(shiftrightunsigned(xxhash64(CAST({int(seed)} AS BIGINT), {name}, CAST({seq} AS BIGINT)), 11)"
             f" AS DOUBLE) + 0.5D) / {_TWO_53!r}D)")
 
 
-def normal_sql(seed: int, tag: str, seq: str) -> str:
+def normal_sql(seed: int, tag: str, seq: str, index: str | None = None) -> str:
     """SQL for a standard normal draw (Box-Muller transform of two uniforms)."""
-    return (f"(sqrt(-2.0D * ln({uniform_sql(seed, tag + '.r', seq)})) * "
-            f"cos({2 * math.pi!r}D * {uniform_sql(seed, tag + '.t', seq)}))")
+    r, t = (uniform_sql(seed, tag, seq, f"{index} || '.{p}'") if index else uniform_sql(seed, f"{tag}.{p}", seq) for p in "rt")
+    return f"(sqrt(-2.0D * ln({r})) * cos({2 * math.pi!r}D * {t}))"
 
 
 def uniform(seed: int, tag: str, seq: Column | str) -> Column:

@@ -60,24 +60,25 @@ def sine_wave(seq: Column | str, amplitude: float = 1.0, period: float = 360.0)
 def gamma_sql(alpha: float, beta: float, seed: int, tag: str, seq: str) -> str:
     """SQL for a Gamma(shape ``alpha``, rate ``beta``) draw, always finite and positive.
 
-    Marsaglia-Tsang with up to twelve candidates; the first accepted one
-    wins (``coalesce`` stops evaluating there).  A shape below one draws
-    with ``alpha + 1`` and scales by ``u ** (1 / alpha)``.
+    Marsaglia-Tsang; the first accepted one of ``GAMMA_CANDIDATES`` candidates
+    wins.  Each is accepted with a probability above 0.95, so all twelve fail
+    once in more than 10**15 draws, which then take the value ``d`` near the
+    mode.  A fold over the candidates keeps the expression small and binds
+    each normal draw once.  A shape below one draws with ``alpha + 1`` and
+    scales by ``u ** (1 / alpha)``.
     """
     if not (alpha > 0 and beta > 0):
         raise ValueError("gamma needs alpha > 0 and beta > 0")
     shape = alpha if alpha >= 1 else alpha + 1.0
     d = shape - 1.0 / 3.0
     c = 1.0 / math.sqrt(9.0 * d)
-    cands = []
-    for i in range(GAMMA_CANDIDATES):
-        z = normal_sql(seed, f"{tag}.z{i}", seq)
-        u = uniform_sql(seed, f"{tag}.u{i}", seq)
-        v = f"pow(1.0D + {_lit(c)} * {z}, 3)"
-        ok = (f"{z} > {_lit(-1.0 / c)} AND ln({u}) < 0.5D * {z} * {z} + {_lit(d)} - {_lit(d)} * {v}"
-              f" + {_lit(d)} * ln({v})")
-        cands.append(f"CASE WHEN {ok} THEN {_lit(d)} * {v} END")
-    g = f"coalesce({', '.join(cands)}, {_lit(d)})"
+    z = normal_sql(seed, f"{tag}.z", seq, "i")
+    u = uniform_sql(seed, f"{tag}.u", seq, "i")
+    v = f"pow(1.0D + {_lit(c)} * z, 3)"
+    accepted = f"z > {_lit(-1.0 / c)} AND ln({u}) < 0.5D * z * z + {_lit(d)} - {_lit(d)} * {v} + {_lit(d)} * ln({v})"
+    candidate = f"transform(array({z}), z -> CASE WHEN {accepted} THEN {_lit(d)} * {v} END)[0]"
+    g = (f"coalesce(aggregate(sequence(0, {GAMMA_CANDIDATES - 1}), CAST(NULL AS DOUBLE), (g, i) -> coalesce(g, {candidate})),"
+         f" {_lit(d)})")
     if alpha < 1:
         g = f"exp(ln({g}) + ln({uniform_sql(seed, tag + '.boost', seq)}) / {_lit(alpha)})"
     return f"greatest({g} / {_lit(beta)}, {_TINY!r}D)"

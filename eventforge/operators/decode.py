@@ -99,11 +99,20 @@ def key_value(decoded: DataFrame) -> DataFrame:
     return good_events(decoded).select("message_id", "user_id", "v1")
 
 
+def rejected_values(messages: DataFrame) -> DataFrame:
+    """``message_id, publish_ts, value, reason`` of every message, both of the last null if it decodes.
+
+    So the text of good messages, by far the most, is not carried through the shuffle that follows.
+    """
+    d = decode_payload(messages, keep=("message_id", "publish_ts", "value"))
+    return d.select("message_id", "publish_ts", F.when(F.col("error").isNotNull(), F.col("value")).alias("value"),
+                    F.col("error").alias("reason"))
+
+
 def quarantine(messages: DataFrame) -> DataFrame:
     """Messages that do not decode, with the stored value and the reason."""
-    d = decode_events(messages, keep=("value",))
-    return (d.where(F.col("error").isNotNull())
-             .select("message_id", "publish_ts", "value", F.col("error").alias("reason")))
+    once = rejected_values(messages).groupBy("message_id").agg(*[F.first(c).alias(c) for c in ("publish_ts", "value", "reason")])
+    return once.where(F.col("reason").isNotNull())
 
 
 def _typed(messages: DataFrame, keep: tuple[str, ...]) -> DataFrame:
@@ -156,6 +165,7 @@ def dead_letter_report(messages: DataFrame) -> DataFrame:
 def typed_events(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Messages typed for the raw event table, and the dead letters with their reasons."""
     typed = _typed(messages, ("message_id", "value"))
+    typed = typed.withColumn("value", F.when(F.col("reason").isNotNull(), F.col("value")))  # good texts need no shuffle
     others = [c for c in typed.columns if c != "message_id"]
     typed = typed.groupBy("message_id").agg(*[F.first(c).alias(c) for c in others])
     accepted = typed.where(F.col("reason").isNull()).drop("value", "reason")

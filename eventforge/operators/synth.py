@@ -129,6 +129,18 @@ def _walk_step(f: Field, seed: int, tag: str, seq: Column) -> Column:
     return smp.normal_step(mean, sd, seed, tag, seq)
 
 
+def walk_steps(ticks_df: DataFrame, fields: list[Field], seed: int = DEFAULT_SEED, num_walks: int = 1,
+               stream: str = "") -> DataFrame:
+    """The ticks with ``walk_id`` and the step of every random-walk field."""
+    seq = F.col("seq")
+    return ticks_df.select("*", F.pmod(seq, F.lit(num_walks)).alias("walk_id"),
+                           *[_walk_step(f, seed, f"{stream}{f.name}", seq).alias(f.name) for f in walk_fields(fields)])
+
+
+def walk_fields(fields: list[Field]) -> list[Field]:
+    return [f for f in fields if f.cls == "random-walk"]
+
+
 def _gamma_params(p: dict) -> tuple[float, float]:
     if "dof" in p:
         return float(p["dof"]) / 2.0, float(p["dof"]) / 2.0
@@ -136,15 +148,19 @@ def _gamma_params(p: dict) -> tuple[float, float]:
 
 
 def synthesize_records(ticks_df: DataFrame, fields: list[Field], places: DataFrame, seed: int = DEFAULT_SEED,
-                       num_walks: int = 1, stream: str = "") -> DataFrame:
+                       num_walks: int = 1, stream: str = "", walk_start: DataFrame | None = None) -> DataFrame:
     """``seq, tick_ts`` plus one typed column per spec field, in spec order.
 
     ``stream`` prefixes every draw tag so independent record streams can
-    share a seed.  ``num_walks`` walks interleave by ``seq % num_walks``.
+    share a seed.  ``num_walks`` walks interleave by ``seq % num_walks`` and
+    begin at ``walk_start`` (see ``walk_positions``).  They come first, as
+    they read their input twice, and only then the lookups.
     """
     df = ticks_df
     seq = F.col("seq")
-    walk_cols: list[str] = []
+    if walks := [f.name for f in walk_fields(fields)]:
+        steps = walk_steps(df, fields, seed, num_walks, stream)
+        df = walk_positions(steps, walks, num_walks=num_walks, start=walk_start).drop("walk_id")
     for f in fields:
         tag = f"{stream}{f.name}"
         p = f.params
@@ -159,9 +175,6 @@ def synthesize_records(ticks_df: DataFrame, fields: list[Field], places: DataFra
         elif f.cls == "gamma":
             a, b = _gamma_params(p)
             df = df.withColumn(f.name, smp.gamma(a, b, seed, tag, seq))
-        elif f.cls == "random-walk":
-            df = df.withColumn(f.name, _walk_step(f, seed, tag, seq))
-            walk_cols.append(f.name)
         elif f.cls == "zip":
             lat, lon = [float(x) for x in p["near"].split(",")]
             miles = float(p["milesFrom"])
@@ -169,11 +182,8 @@ def synthesize_records(ticks_df: DataFrame, fields: list[Field], places: DataFra
             cand = place_candidates(places, lat, lon, miles)
             n = cand.count()
             df = add_nearby_location(df, f.name, cand, n, names, seed, tag)
-        else:
+        elif f.cls != "random-walk":
             raise ValueError(f"unknown field class {f.cls!r}")
-    if walk_cols:
-        df = df.withColumn("walk_id", F.pmod(seq, F.lit(num_walks)))
-        df = walk_positions(df, walk_cols, num_walks=num_walks).drop("walk_id")
     return df.select("seq", "tick_ts", *[f.name for f in fields])
 
 

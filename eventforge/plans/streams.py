@@ -8,7 +8,7 @@ available data is consumed; the job returns the table the query wrote.
 
 from __future__ import annotations
 
-import time
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,15 +21,17 @@ from ..sources.tables import (ACTOR_EVENTS_SCHEMA, MESSAGES_SCHEMA, TOTALS_HISTO
 from ..streaming import consumer as cs
 from ..streaming.files import read_published, write_windowed_text as write_files
 from ..streaming.sinks import TOTALS_SCHEMA, append_batch, ensure_table, read_append_table, read_keyed
-from ..streaming.walks import walk_stream
-from ..session import run_id_for
+from ..streaming import synth_stream as ss
+from ..session import run_folder, run_id_for
 from .common import job_folder, tables, write_table
-from .synthesis import SEED, topic_volume
+from .synthesis import DEFAULT_START, SEED, topic_volume
 
 # Options of the windowed writer job over the event table.
 WINDOWED_TEXT = {"length": "10m", "num_shards": 5, "directory": "out/YYYY/MM/DD/", "prefix": "user-sim-",
                  "template": "W-P-SS-of-NN", "suffix": ".json"}
-PRODUCER_CHUNKS = 4
+#: Ticks per micro-batch of the synthesizers.
+ROWS_PER_BATCH = 1_000_000
+WALK_SCHEMA = "seq BIGINT, walk_id BIGINT, value DOUBLE"
 
 
 def _messages_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -139,106 +141,94 @@ def _launch(spark: SparkSession, data_dir: str, job: str, launch_id: int | None
     return row, catalog, places
 
 
-def _records(spark: SparkSession, launch, catalog: sy.SpecCatalog, places, n: int) -> tuple[DataFrame, list]:
+def _synthesize(spark: SparkSession, launch, catalog: sy.SpecCatalog, places: DataFrame, n: int, folder: str,
+                writer: Callable[[list], ss.BatchWriter], rows_per_batch: int = ROWS_PER_BATCH) -> None:
+    """Run a launch's endless synthesizer until it has made ``n`` records.
+
+    The checkpoint lies in ``folder``; a run that is started again there goes
+    on where it stopped.
+    """
     fields = catalog.fields(catalog.current_id(launch["spec_name"]))
-    ticks = sy.ticks(spark, n, launch["submitted_ts"], int(launch["qps"]))
-    return sy.synthesize_records(ticks, fields, places, SEED), fields
+    checkpoint = folder + "/chk"
+    start = ss.stream_start(spark, checkpoint, launch["submitted_ts"])
+    ticks = ss.tick_stream(spark, int(launch["qps"]), start, rows_per_batch).where(F.col("seq") < n)
+    ss.run_until(lambda trigger: ss.start_synthesis(ticks, fields, places, writer(fields), checkpoint, trigger, SEED), n)
+
+
+def synthesize_files_for(spark: SparkSession, launch, catalog: sy.SpecCatalog, places: DataFrame, n: int, folder: str,
+                         **how) -> DataFrame:
+    """Run one file launch for ``n`` records; returns ``file_path, value`` of the files under ``<folder>/files``."""
+    root, secs, directory = folder + "/files", parse_window_length(launch["window_duration"]), launch["output_directory"]
+    naming = {"num_shards": launch["num_shards"] or 1, "prefix": launch["filename_prefix"],
+              "template": launch["shard_template"], "suffix": launch["filename_suffix"]}
+    _synthesize(spark, launch, catalog, places, n, folder,
+                lambda fields: ss.to_files(fields, root, window_seconds=secs, directory=directory, **naming), **how)
+    ss.flush_windows(spark, root, secs, directory, **naming)
+    return read_published(spark, root)
 
 
-def synthesize_files_for(spark: SparkSession, data_dir: str, launch, catalog, places, n: int, root: str) -> list[str]:
-    """Run one file launch for ``n`` records into ``root``; returns the published paths."""
-    from ..functions.timeparse import add_seconds, window_start
-    rec, fields = _records(spark, launch, catalog, places, n)
-    secs = parse_window_length(launch["window_duration"])
-    rows = rec.select(F.to_json(F.struct(*[f.name for f in fields])).alias("value"),
-                      window_start(F.col("tick_ts"), secs).alias("window_start"))
-    rows = rows.withColumn("window_end", add_seconds(F.col("window_start"), secs))
-    return write_files(rows, root, launch["output_directory"], num_shards=launch["num_shards"] or 1,
-                       prefix=launch["filename_prefix"], template=launch["shard_template"],
-                       suffix=launch["filename_suffix"])
+def synthesize_topic_for(spark: SparkSession, launch, catalog: sy.SpecCatalog, places: DataFrame, n: int, folder: str,
+                         **how) -> str:
+    """Run one topic launch for ``n`` records; returns the topic, ``<folder>/topic``."""
+    topic = folder + "/topic"
+    run_id = run_id_for(spark, folder + "/chk")
+    _synthesize(spark, launch, catalog, places, n, folder, lambda fields: ss.to_topic(fields, topic, run_id), **how)
+    return topic
+
 
+def synthesize_to_files(spark: SparkSession, data_dir: str, run_id: str | None = None) -> DataFrame:
+    """The first file launch, run for the topic's volume of records, as windowed sharded files.
 
-def synthesize_to_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The first file launch, run for the topic's volume of records, as windowed sharded files."""
+    A run that was stopped goes on when started again with its ``run_id``.
+    """
     launch, catalog, places = _launch(spark, data_dir, "synthesize_to_files")
-    root = job_folder(spark, "synthesize_to_files") + "/files"
-    synthesize_files_for(spark, data_dir, launch, catalog, places, topic_volume(spark, data_dir), root)
-    return read_published(spark, root)
+    folder = run_folder(spark, "synthesize_to_files", run_id)
+    return synthesize_files_for(spark, launch, catalog, places, topic_volume(spark, data_dir), folder)
 
 
-def publish_records(spark: SparkSession, data_dir: str, launch, catalog, places, n: int, topic: str,
-                    chunks: int = PRODUCER_CHUNKS) -> None:
-    """Publish ``n`` records of a topic launch as messages, in ``chunks`` successive commits.
+def synthesize_to_topic(spark: SparkSession, data_dir: str, run_id: str | None = None) -> DataFrame:
+    """The first topic launch, run for the topic's volume of records, published as messages.
 
-    Each message is ``message_id`` (the record's seq), ``publish_ts`` (its
-    tick time) and ``value`` (the JSON record), with no attributes.
+    A run that was stopped goes on when started again with its ``run_id``.
     """
-    rec, fields = _records(spark, launch, catalog, places, n)
-    msgs = rec.select(F.col("seq").alias("message_id"), F.col("tick_ts").alias("publish_ts"),
-                      F.to_json(F.struct(*[f.name for f in fields])).alias("value"),
-                      F.floor(F.col("seq") * chunks / F.lit(max(n, 1))).cast("int").alias("_chunk"))
-    msgs = msgs.cache()
-    try:
-        for c in range(chunks):
-            (msgs.where(F.col("_chunk") == c).drop("_chunk").coalesce(1)
-             .write.mode("append").parquet(topic))
-    finally:
-        msgs.unpersist()
-
-
-def synthesize_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The first topic launch, run for the topic's volume of records, published as messages."""
     launch, catalog, places = _launch(spark, data_dir, "synthesize_to_topic")
-    topic = job_folder(spark, "synthesize_to_topic") + "/topic"
-    publish_records(spark, data_dir, launch, catalog, places, topic_volume(spark, data_dir), topic)
+    folder = run_folder(spark, "synthesize_to_topic", run_id)
+    topic = synthesize_topic_for(spark, launch, catalog, places, topic_volume(spark, data_dir), folder)
     return spark.read.parquet(topic).select("value")
 
 
 def synthesize_then_total(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish a synthesizer's records, then consume them into running totals in a separate streaming query."""
+    """A synthesizer's messages, published by one streaming query and summed per user by another."""
     launch, catalog, places = _launch(spark, data_dir, "synthesize_to_topic")
     folder = job_folder(spark, "synthesize_then_total")
-    topic = folder + "/topic"
-    publish_records(spark, data_dir, launch, catalog, places, topic_volume(spark, data_dir), topic)
+    topic = synthesize_topic_for(spark, launch, catalog, places, topic_volume(spark, data_dir), folder + "/producer")
     stream = spark.readStream.schema(MESSAGES_SCHEMA).parquet(topic)
     _, run_id = cs.start_running_totals(stream, folder + "/totals", folder + "/chk")
     return cs.current_totals(spark, folder + "/totals", run_id).select("user_id", "v1_total")
 
 
-def random_walk_stream(spark: SparkSession, data_dir: str, num_walks: int = 4, batches: int = 4,
-                       timeout_s: float = 600.0) -> DataFrame:
-    """Walks of the web_actors drifting walk field over an endless tick stream.
+def random_walk_stream(spark: SparkSession, data_dir: str, num_walks: int = 4, run_id: str | None = None,
+                       rows_per_batch: int = ROWS_PER_BATCH) -> DataFrame:
+    """Walks of the web_actors drifting walk field over an endless tick stream, one step per message of the topic.
 
-    The tick source emits a fixed number of rows per micro-batch; the query
-    runs until it has seen the topic's volume of ticks, then stops.  The
-    positions continue across micro-batches through the walk state.
+    The walks go on across micro-batches, and across restarts with the same ``run_id``.
     """
     specs, places = tables(spark, data_dir, "field_specs", "places")
     catalog = sy.spec_catalog(specs, places)
     fields = catalog.fields(catalog.current_id("web_actors"))
     f = next(x for x in fields if x.cls == "random-walk" and "mean" in x.params)
     n = topic_volume(spark, data_dir)
-    per_batch = max(1, -(-n // batches))
-    folder = job_folder(spark, "random_walk_stream")
-    ticks = (spark.readStream.format("rate-micro-batch").option("rowsPerBatch", per_batch)
-             .option("numPartitions", 4).load())
-    seq = F.col("value")
-    steps = ticks.select(seq.alias("seq"), F.pmod(seq, F.lit(num_walks)).alias("walk_id"),
-                         sy._walk_step(f, SEED, f.name, seq).alias("step"))
-    q = (walk_stream(steps).writeStream.format("parquet").option("path", folder + "/walks")
-         .option("checkpointLocation", folder + "/chk").trigger(processingTime="0 seconds").start())
-    deadline = time.time() + timeout_s
-    try:
-        while time.time() < deadline:
-            done = sum(p.get("numInputRows", 0) for p in q.recentProgress)
-            if done >= n or q.exception():
-                break
-            time.sleep(0.2)
-    finally:
-        q.stop()
-    if q.exception():
-        raise q.exception()
-    return spark.read.parquet(folder + "/walks").select("seq", "walk_id", "value")
+    folder = run_folder(spark, "random_walk_stream", run_id)
+    table, checkpoint = folder + "/walks", folder + "/chk"
+    run = run_id_for(spark, checkpoint)
+
+    def write(records: DataFrame, batch_id: int) -> None:
+        walks = records.select("seq", F.pmod("seq", F.lit(num_walks)).alias("walk_id"), F.col(f.name).alias("value"))
+        append_batch(walks, table, WALK_SCHEMA, run, batch_id)
+
+    ticks = ss.tick_stream(spark, 1000, DEFAULT_START, rows_per_batch).where(F.col("seq") < n)
+    ss.run_until(lambda trigger: ss.start_synthesis(ticks, [f], places, write, checkpoint, trigger, SEED, num_walks), n)
+    return read_append_table(spark, table, WALK_SCHEMA).select("seq", "walk_id", "value")
 
 
 def run_launch_config(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -257,11 +247,12 @@ def run_launch_config(spark: SparkSession, data_dir: str) -> DataFrame:
         if check["valid"]:
             out = f"{folder}/{lid}"
             if launch["job"] == "synthesize_to_files":
-                paths = synthesize_files_for(spark, data_dir, launch, catalog, places, n, out + "/files")
-                records, output = read_published(spark, out + "/files").count(), f"{len(paths)} files"
+                lines = synthesize_files_for(spark, launch, catalog, places, n, out)
+                records, files = lines.agg(F.count("*"), F.count_distinct("file_path")).first()
+                output = f"{files} files"
             elif launch["job"] == "synthesize_to_topic":
-                publish_records(spark, data_dir, launch, catalog, places, n, out + "/topic")
-                records, output = spark.read.parquet(out + "/topic").count(), launch["output_topic"]
+                topic = synthesize_topic_for(spark, launch, catalog, places, n, out)
+                records, output = spark.read.parquet(topic).count(), launch["output_topic"]
             else:
                 _, run_id = cs.start_running_totals(_messages_stream(spark, data_dir), out + "/totals", out + "/chk")
                 records, output = cs.current_totals(spark, out + "/totals", run_id).count(), launch["output_table"]

@@ -2,6 +2,7 @@
 
 import os
 import time
+import uuid
 from datetime import datetime, timezone
 
 import pytest
@@ -34,38 +35,51 @@ def test_stream_jobs_read_folder_tables(spark, scratch):
         assert one and one == many
 
 
-def test_replayed_batch_rewrites_the_whole_window(spark, scratch, monkeypatch):
+def test_replayed_batch_rewrites_the_whole_window(spark, scratch):
     fields = parse_fields('[{"name": "ts", "class": "current-time"}]')
-    taken = {}
-
-    class Writer:
-        """Catches the micro-batch function, so that the test can call it again."""
-        def option(self, *_): return self
-        def trigger(self, **_): return self
-        def start(self): return None
-        def foreachBatch(self, f):
-            taken["publish"] = f
-            return self
-
-    class Records:
-        writeStream = Writer()
-
-    ss.start_to_files(Records(), fields, scratch, f"{scratch}/chk", {}, window_seconds=1, directory="out/", num_shards=2)
+    publish = ss.to_files(fields, scratch, window_seconds=1, directory="out/", num_shards=2)
     every = ticks(spark, 250, "2024-03-01 00:00:00", 100).withColumn("ts", F.col("seq").cast("string"))
     part = lambda a, b: every.where(F.col("seq").between(a, b - 1))
     lines = lambda: sorted(int(r["value"].split('"')[3]) for r in read_published(spark, scratch).collect())
-    taken["publish"](part(0, 90), 0)
-    taken["publish"](part(90, 120), 1)
+    publish(part(0, 90), 0)
+    publish(part(90, 120), 1)
     assert lines() == list(range(100))
-    taken["publish"](part(90, 120), 1)
+    publish(part(90, 120), 1)
     assert lines() == list(range(100))
-    taken["publish"](part(120, 220), 2)
-    taken["publish"](part(120, 220), 2)
+    publish(part(120, 220), 2)
+    publish(part(120, 220), 2)
     assert lines() == list(range(200))
     ss.flush_windows(spark, scratch, 1, "out/", num_shards=2)
     assert lines() == list(range(220))
 
 
+def test_keyed_table_holds_the_latest_totals(spark, scratch):
+    totals = lambda *rows: spark.createDataFrame(rows, "user_id string, v1_total double")
+    now = lambda: {r["user_id"]: r["v1_total"] for r in sinks.read_keyed(spark, scratch).collect()}
+    sinks.merge_keyed(totals(("a", 1.0), ("b", 2.0)), scratch, "first", 0)
+    sinks.merge_keyed(totals(("a", 4.0)), scratch, "first", 1)
+    sinks.merge_keyed(totals(("a", 4.0)), scratch, "first", 1)  # replayed
+    assert now() == {"a": 4.0, "b": 2.0}
+    sinks.merge_keyed(totals(("b", 5.0)), scratch, "second", 0)
+    assert now() == {"a": 4.0, "b": 5.0}
+
+
+def test_synthesizer_jobs_make_every_record_once_and_can_start_again(spark):
+    data, run = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"), uuid.uuid4().hex
+    n = synthesis.topic_volume(spark, data)
+    first = sorted(r["value"] for r in streams.synthesize_to_topic(spark, data, run).collect())
+    assert len(first) == n
+    assert sorted(r["value"] for r in streams.synthesize_to_topic(spark, data, run).collect()) == first
+    assert streams.synthesize_to_files(spark, data, run).count() == n
+
+
+def test_walk_job_is_the_same_for_any_batch_size(spark):
+    data = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    one, many = (streams.random_walk_stream(spark, data, rows_per_batch=k).orderBy("seq").collect() for k in (1_000_000, 100))
+    assert [r["seq"] for r in many] == list(range(synthesis.topic_volume(spark, data)))
+    assert all(a["walk_id"] == b["walk_id"] and a["value"] == pytest.approx(b["value"], abs=1e-9) for a, b in zip(one, many, strict=True))
+
+
 def test_times_do_not_depend_on_the_drivers_zone(spark, tokyo):
     rows = sinks.stamp_batch(spark.createDataFrame([("1", 1.0)], "user_id string, v1_total double"))
     stamped = rows.select(F.unix_micros("ts")).first()[0] / 1e6
