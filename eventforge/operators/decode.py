@@ -162,12 +162,19 @@ def dead_letter_report(messages: DataFrame) -> DataFrame:
     return counts.withColumn("published", published).where("reason IS NOT NULL")
 
 
-def typed_events(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Messages typed for the raw event table, and the dead letters with their reasons."""
+def typed_values(messages: DataFrame) -> DataFrame:
+    """Messages typed for the raw event table, with ``value`` and ``reason`` of those it rejects.
+
+    The text of good messages is left out, so it crosses no later shuffle.  Redeliveries are still in.
+    """
     typed = _typed(messages, ("message_id", "value"))
-    typed = typed.withColumn("value", F.when(F.col("reason").isNotNull(), F.col("value")))  # good texts need no shuffle
-    others = [c for c in typed.columns if c != "message_id"]
-    typed = typed.groupBy("message_id").agg(*[F.first(c).alias(c) for c in others])
+    return typed.withColumn("value", F.when(F.col("reason").isNotNull(), F.col("value")))
+
+
+def typed_events(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Messages typed for the raw event table, and the dead letters with their reasons, each message once."""
+    typed = typed_values(messages)
+    typed = typed.groupBy("message_id").agg(*[F.first(c).alias(c) for c in typed.columns if c != "message_id"])
     accepted = typed.where(F.col("reason").isNull()).drop("value", "reason")
     rejected = typed.where(F.col("reason").isNotNull()).select("message_id", "value", "reason")
     return accepted, rejected

@@ -28,21 +28,32 @@ def published_lines(lines: DataFrame) -> DataFrame:
     return lines.where(~has_hidden_folder(F.col("file_path")))
 
 
+def decoded_values(lines: DataFrame) -> DataFrame:
+    """Non-blank cleaned lines of published files, decoded, with ``error``; repeated rows are still in."""
+    cleaned = (published_lines(lines).withColumn("line", clean_line(F.col("value")))
+               .where(F.col("line") != ""))
+    return decode_payload(cleaned, value_col="line", keep=("file_path", "line_no"))
+
+
 def decode_lines(lines: DataFrame) -> DataFrame:
-    """Non-blank cleaned lines of published files, decoded, with ``error``; one row per
-    (file_path, line_no).
+    """The decoded lines, one row per (file_path, line_no).
 
     Lines are decoded in the scan's tasks and deduplicated afterwards, so
     filters on decoded columns stay above the dedupe aggregate and each line
     is parsed once.
     """
-    cleaned = (published_lines(lines).withColumn("line", clean_line(F.col("value")))
-               .where(F.col("line") != ""))
-    d = decode_payload(cleaned, value_col="line", keep=("file_path", "line_no"))
+    d = decoded_values(lines)
     others = [c for c in d.columns if c not in ("file_path", "line_no")]
     return d.groupBy("file_path", "line_no").agg(*[F.first(c).alias(c) for c in others])
 
 
+def day_folder(path: Column, window_end: Column) -> Column:
+    """The folder of the window end's day if the file lies directly in it or in the folder of its hour, else NULL."""
+    folder = F.regexp_extract(path, r"^(.*)/[^/]*$", 1)
+    return (F.when(F.endswith(folder, F.date_format(window_end, "/yyyy/MM/dd")), folder)
+            .when(F.endswith(folder, F.date_format(window_end, "/yyyy/MM/dd/HH")), F.regexp_replace(folder, "/[0-9]{2}$", "")))
+
+
 def audit_files(lines: DataFrame) -> DataFrame:
     """One row per file: published, parsed window and shard, line counts and folder check."""
     published = ~has_hidden_folder(F.col("file_path"))
@@ -65,9 +76,7 @@ def audit_files(lines: DataFrame) -> DataFrame:
     parsed = parse_name(F.col("file_path"))
     pub = F.col("published")
     we = parsed["window_end"]
-    folder = F.regexp_extract("file_path", r"^(.*)/[^/]*$", 1)
-    folder_ok = (F.endswith(folder, F.concat(F.lit("/"), F.date_format(we, "yyyy/MM/dd")))
-                 | F.endswith(folder, F.concat(F.lit("/"), F.date_format(we, "yyyy/MM/dd/HH"))))
+    folder_ok = day_folder(F.col("file_path"), we).isNotNull()
     return agg.select(
         "file_path", "published",
         F.when(pub, parsed["window_start"]).alias("window_start"),
@@ -131,3 +140,25 @@ def lines_to_messages(lines: DataFrame, pattern: str) -> DataFrame:
     """One message per non-blank cleaned line of matching files."""
     m = match_files(lines, pattern).select("file_path", "line_no", clean_line(F.col("value")).alias("message"))
     return m.where(F.col("message") != "").dropDuplicates(["file_path", "line_no"])
+
+
+#: Bytes of text that one compacted file takes.
+COMPACT_BYTES = 128 * 2**20
+
+
+def lines_to_compact(lines: DataFrame) -> DataFrame:
+    """``folder, value, file_path, line_no``: the non-blank cleaned lines of files that lie in their window's dated folder.
+
+    ``folder`` is the new home of all files of one run and day, outside the tree that holds the old ones.
+    """
+    day = day_folder(F.col("file_path"), parse_name(F.col("file_path"))["window_end"])
+    cleaned = published_lines(lines).select(
+        F.concat(F.lit("compacted/"), day).alias("folder"), clean_line(F.col("value")).alias("value"), "file_path", "line_no")
+    return cleaned.where("folder IS NOT NULL AND value <> ''").dropDuplicates(["file_path", "line_no"])
+
+
+def compacted_parts(lines: DataFrame, file_bytes: int = COMPACT_BYTES) -> DataFrame:
+    """``folder, part, value``: the lines dealt evenly to one part per ``file_bytes`` begun of their folder."""
+    sizes = lines.groupBy("folder").agg(F.ceil(F.sum(F.octet_length("value") + 1) / file_bytes).alias("parts"))
+    part = F.pmod(F.xxhash64("file_path", "line_no"), F.col("parts"))
+    return lines.join(sizes, "folder").select("folder", part.alias("part"), "value")

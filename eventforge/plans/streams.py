@@ -83,7 +83,7 @@ def append_table(spark: SparkSession, data_dir: str) -> DataFrame:
     stream = read_stream_table(spark, data_dir, "totals_history", TOTALS_HISTORY_SCHEMA)
     w = (stream.writeStream.option("checkpointLocation", chk)
          .foreachBatch(lambda b, bid: append_batch(b, table, TOTALS_SCHEMA, run_id, bid)))
-    cs._run(w, None)
+    cs.run_query(w)
     return read_append_table(spark, table).select("user_id", "v1_total", "ts")
 
 
@@ -93,7 +93,7 @@ def write_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     stream = read_stream_table(spark, data_dir, "actor_events", ACTOR_EVENTS_SCHEMA)
     w = (et.encode_events(stream).writeStream.format("text")
          .option("checkpointLocation", folder + "/chk").option("path", folder + "/topic"))
-    cs._run(w, None)
+    cs.run_query(w)
     return spark.read.text(folder + "/topic").select("value")
 
 
@@ -119,8 +119,8 @@ def _with_utc_text(launches: DataFrame) -> DataFrame:
     return launches.withColumn("submitted_ts", F.col("submitted_ts").cast("string"))
 
 
-def _launch(spark: SparkSession, data_dir: str, job: str, launch_id: int | None = None):
-    """The launch to run: ``launch_id`` if given, else the first valid launch of ``job``.
+def _launch(spark: SparkSession, data_dir: str, job: str, launch_id: int | None = None, first_by: str = "launch_id"):
+    """The launch to run: ``launch_id`` if given, else the valid launch of ``job`` with the least ``first_by``.
 
     Raises ValueError with the error codes when the chosen launch (or every
     launch of the job) fails validation, before any record is made.
@@ -133,11 +133,11 @@ def _launch(spark: SparkSession, data_dir: str, job: str, launch_id: int | None
     checks = validate_launches(l, specs, places, catalog.current_validity(spark)).orderBy("launch_id").collect()
     if not checks:
         raise ValueError(f"no {job} launch")
-    chosen = next((c for c in checks if c["valid"]), None)
-    if chosen is None:
+    valid = [c["launch_id"] for c in checks if c["valid"]]
+    if not valid:
         first = checks[0]
         raise ValueError(f"launch {first['launch_id']} is invalid: {', '.join(first['errors'])}")
-    row = _with_utc_text(l.where(F.col("launch_id") == chosen["launch_id"])).first()
+    row = _with_utc_text(l.where(F.col("launch_id").isin(valid))).orderBy(first_by, "launch_id").first()
     return row, catalog, places
 
 
@@ -156,23 +156,28 @@ def _synthesize(spark: SparkSession, launch, catalog: sy.SpecCatalog, places: Da
 
 
 def synthesize_files_for(spark: SparkSession, launch, catalog: sy.SpecCatalog, places: DataFrame, n: int, folder: str,
-                         **how) -> DataFrame:
-    """Run one file launch for ``n`` records; returns ``file_path, value`` of the files under ``<folder>/files``."""
+                         flush: bool = True, **how) -> DataFrame:
+    """Run one file launch for ``n`` records; returns ``file_path, value`` of the files under ``<folder>/files``.
+
+    Without ``flush`` the last window stays staged, as its later records are still to come.
+    """
     root, secs, directory = folder + "/files", parse_window_length(launch["window_duration"]), launch["output_directory"]
     naming = {"num_shards": launch["num_shards"] or 1, "prefix": launch["filename_prefix"],
               "template": launch["shard_template"], "suffix": launch["filename_suffix"]}
     _synthesize(spark, launch, catalog, places, n, folder,
                 lambda fields: ss.to_files(fields, root, window_seconds=secs, directory=directory, **naming), **how)
-    ss.flush_windows(spark, root, secs, directory, **naming)
+    if flush:
+        ss.flush_windows(spark, root, secs, directory, **naming)
     return read_published(spark, root)
 
 
 def synthesize_topic_for(spark: SparkSession, launch, catalog: sy.SpecCatalog, places: DataFrame, n: int, folder: str,
-                         **how) -> str:
-    """Run one topic launch for ``n`` records; returns the topic, ``<folder>/topic``."""
-    topic = folder + "/topic"
+                         topic: str | None = None, producer: int = 0, producers: int = 1, **how) -> str:
+    """Run one topic launch for ``n`` records; returns the topic, by default ``<folder>/topic``."""
+    topic = topic or folder + "/topic"
     run_id = run_id_for(spark, folder + "/chk")
-    _synthesize(spark, launch, catalog, places, n, folder, lambda fields: ss.to_topic(fields, topic, run_id), **how)
+    _synthesize(spark, launch, catalog, places, n, folder,
+                lambda fields: ss.to_topic(fields, topic, run_id, producer, producers), **how)
     return topic
 
 
@@ -186,6 +191,18 @@ def synthesize_to_files(spark: SparkSession, data_dir: str, run_id: str | None =
     return synthesize_files_for(spark, launch, catalog, places, topic_volume(spark, data_dir), folder)
 
 
+def synthesize_stream_to_files(spark: SparkSession, data_dir: str, run_id: str | None = None, ticks: int = 100_000,
+                               rows_per_batch: int = 50_000) -> DataFrame:
+    """The slowest file launch as an endless stream, stopped after ``ticks`` ticks; returns the published lines.
+
+    The query is started anew for every micro-batch and goes on from its
+    checkpoint.  The window still open at the end is not published.
+    """
+    launch, catalog, places = _launch(spark, data_dir, "synthesize_to_files", first_by="qps")
+    folder = run_folder(spark, "synthesize_stream_to_files", run_id)
+    return synthesize_files_for(spark, launch, catalog, places, ticks, folder, flush=False, rows_per_batch=rows_per_batch)
+
+
 def synthesize_to_topic(spark: SparkSession, data_dir: str, run_id: str | None = None) -> DataFrame:
     """The first topic launch, run for the topic's volume of records, published as messages.
 
@@ -229,33 +246,3 @@ def random_walk_stream(spark: SparkSession, data_dir: str, num_walks: int = 4, r
     ticks = ss.tick_stream(spark, 1000, DEFAULT_START, rows_per_batch).where(F.col("seq") < n)
     ss.run_until(lambda trigger: ss.start_synthesis(ticks, [f], places, write, checkpoint, trigger, SEED, num_walks), n)
     return read_append_table(spark, table, WALK_SCHEMA).select("seq", "walk_id", "value")
-
-
-def run_launch_config(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Validate every launch and run each valid one for the topic's volume; one report row per launch."""
-    launches, specs, places = tables(spark, data_dir, "launch_options", "field_specs", "places")
-    catalog = sy.spec_catalog(specs, places)
-    checks = {r["launch_id"]: r for r in
-              validate_launches(launches, specs, places, catalog.current_validity(spark)).collect()}
-    n = topic_volume(spark, data_dir)
-    folder = job_folder(spark, "launches")
-    report = []
-    for launch in _with_utc_text(launches).orderBy("launch_id").collect():
-        lid = launch["launch_id"]
-        check = checks[lid]
-        records, output = None, None
-        if check["valid"]:
-            out = f"{folder}/{lid}"
-            if launch["job"] == "synthesize_to_files":
-                lines = synthesize_files_for(spark, launch, catalog, places, n, out)
-                records, files = lines.agg(F.count("*"), F.count_distinct("file_path")).first()
-                output = f"{files} files"
-            elif launch["job"] == "synthesize_to_topic":
-                topic = synthesize_topic_for(spark, launch, catalog, places, n, out)
-                records, output = spark.read.parquet(topic).count(), launch["output_topic"]
-            else:
-                _, run_id = cs.start_running_totals(_messages_stream(spark, data_dir), out + "/totals", out + "/chk")
-                records, output = cs.current_totals(spark, out + "/totals", run_id).count(), launch["output_table"]
-        report.append((lid, launch["job"], bool(check["valid"]), list(check["errors"]), records, output))
-    return spark.createDataFrame(report, "launch_id bigint, job string, valid boolean, errors array<string>, "
-                                         "records bigint, output string")

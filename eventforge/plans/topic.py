@@ -8,8 +8,15 @@ from pyspark.sql import functions as F
 from ..operators import decode as dec
 from ..operators import topic_stats as st
 from ..operators.totals import running_totals_by_batch, stamp_totals as stamp, sum_by_key
+from ..session import run_folder
+from ..sources.tables import ACTOR_EVENTS_SCHEMA, MESSAGES_SCHEMA, read_stream_table
+from ..streaming.loader import start_load
+from ..streaming.sinks import read_append_table
 from .common import job_folder, tables, write_table
 
+EVENT_TABLE_SCHEMA = "message_id BIGINT, " + ACTOR_EVENTS_SCHEMA
+DEAD_LETTER_SCHEMA = "message_id BIGINT, value STRING, reason STRING"
+
 
 def _decoded(spark: SparkSession, data_dir: str, measure_kinds: bool = False) -> DataFrame:
     (messages,) = tables(spark, data_dir, "messages")
@@ -101,10 +108,13 @@ def dead_letter_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return dec.dead_letter_report(messages)
 
 
-def topic_to_event_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load messages into the typed raw event table; rejects go to a dead-letter table."""
-    (messages,) = tables(spark, data_dir, "messages")
-    accepted, rejected = dec.typed_events(messages)
-    folder = job_folder(spark, "event_table")
-    write_table(rejected, folder + "/dead_letter")
-    return write_table(accepted, folder + "/events")
+def topic_to_event_table(spark: SparkSession, data_dir: str, run_id: str | None = None) -> DataFrame:
+    """Load the topic as a stream into the typed raw event table; rejects go to a dead-letter table.
+
+    Started again with the same ``run_id``, the load goes on with the messages it has not seen.
+    """
+    folder = run_folder(spark, "event_table", run_id)
+    messages = read_stream_table(spark, data_dir, "messages", MESSAGES_SCHEMA)
+    start_load(dec.typed_values(messages).dropDuplicates(["message_id"]), folder + "/events", EVENT_TABLE_SCHEMA,
+               folder + "/dead_letter", DEAD_LETTER_SCHEMA, folder + "/chk")
+    return read_append_table(spark, folder + "/events", EVENT_TABLE_SCHEMA).drop("run_id", "batch_id")
