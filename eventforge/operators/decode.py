@@ -178,3 +178,34 @@ def typed_events(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
     accepted = typed.where(F.col("reason").isNull()).drop("value", "reason")
     rejected = typed.where(F.col("reason").isNotNull()).select("message_id", "value", "reason")
     return accepted, rejected
+
+
+def repaired_payload(value: Column) -> Column:
+    """The event fields of a JSON object as a payload free of three known producer faults.
+
+    A missing or null ``user_id`` is taken from the one field whose name
+    differs in case only; a text ``user_id`` loses its outer spaces; a
+    measure 'n/a' becomes null.  NULL when ``value`` is not one JSON object.
+    """
+    v = parse_payload(value)
+    others = F.filter(F.json_object_keys(value), lambda k: k.rlike(r"(?i)^user_id\z") & (k != "user_id"))
+    own = field(v, "user_id")
+    lost = own.isNull() | (F.schema_of_variant(own) == "VOID")
+    other = F.try_variant_get(v, F.concat(F.lit("$."), F.get(others, F.lit(0))), "variant")
+    user = F.when(lost & (F.size(others) == 1), other).otherwise(own)
+    kind, quoted = F.schema_of_variant(user), lambda text: F.to_json(F.to_variant_object(F.array(text)))
+    # A number with a fraction or exponent is no user; its spelling would be lost here, so it is marked as wrong.
+    user_json = (F.when(kind == "STRING", F.regexp_extract(quoted(F.trim(user.cast("string"))), r"(?s)^\[(.*)\]$", 1))
+                 .when(kind.isin("BIGINT", "VOID"), F.to_json(user)).when(user.isNotNull(), "false"))
+    parts = [("user_id", user_json), *((n, F.to_json(field(v, n))) for n in ("ts", "actor", "location"))]
+    for m in MEASURES:
+        absent = (F.schema_of_variant(field(v, m)) == "STRING") & (text_field(v, m) == "n/a")
+        parts.append((m, F.when(absent, "null").otherwise(F.to_json(field(v, m)))))
+    written = F.array_compact(F.array(*[F.concat(F.lit(f'"{n}":'), json) for n, json in parts]))
+    return F.when(v.isNotNull(), F.concat(F.lit("{"), F.array_join(written, ","), F.lit("}")))
+
+
+def repaired_values(dead_letters: DataFrame) -> DataFrame:
+    """Dead letters typed anew after repair; those still rejected keep their ``value`` as published and a ``reason``."""
+    repaired = dead_letters.select("message_id", F.col("value").alias("published"), repaired_payload(F.col("value")).alias("value"))
+    return _typed(repaired, ("message_id", "published")).withColumnRenamed("published", "value")

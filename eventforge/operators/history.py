@@ -45,3 +45,29 @@ def history_duplicates(history: DataFrame) -> DataFrame:
     """Rows appended more than once, with their number of copies."""
     return (history.groupBy("user_id", "v1_total", "ts").agg(F.count(F.lit(1)).alias("copies"))
             .where(F.col("copies") > 1))
+
+
+#: Totals of the topic and of the history that differ by no more are the same.
+TOLERANCE = 0.000001
+
+
+def compare_totals(topic_totals: DataFrame, history: DataFrame) -> DataFrame:
+    """``user_id, topic_total, history_total, status, ts`` of every user on either side.
+
+    ``status`` is the first that applies of 'not_on_topic', 'missing' (no
+    history), 'ambiguous', 'equal' and 'different'; ``ts`` is the latest in the history.
+    """
+    topic = topic_totals.select("user_id", F.col("v1_total").alias("topic_total"), F.lit(True).alias("published"))
+    both = topic.join(current_totals(history).withColumnRenamed("v1_total", "history_total"), "user_id", "full")
+    status = (F.when(F.col("published").isNull(), "not_on_topic").when(F.col("rows").isNull(), "missing")
+              .when(F.col("ambiguous"), "ambiguous")
+              .when(F.abs(F.col("topic_total") - F.col("history_total")) <= TOLERANCE, "equal").otherwise("different"))
+    return both.select("user_id", "topic_total", "history_total", status.alias("status"), "ts")
+
+
+def corrections(compared: DataFrame) -> DataFrame:
+    """The totals rows that set wrong users right, each later than all rows of its user."""
+    wrong = compared.where(F.col("status").isin("missing", "ambiguous", "different"))
+    after = F.date_trunc("second", "ts") + F.expr("INTERVAL 1 SECOND")
+    return wrong.select("user_id", F.col("topic_total").alias("v1_total"),
+                        F.greatest(F.date_trunc("second", F.current_timestamp()), after).alias("ts"))

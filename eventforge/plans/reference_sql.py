@@ -418,3 +418,11 @@ SELECT message_id, j->>'$.ts' AS ts, uid AS user_id, j->>'$.actor' AS actor,
 FROM t
 WHERE is_obj AND ut IS NOT NULL AND ut <> 'NULL' AND uid IS NOT NULL
   AND NOT ({" OR ".join(f"{m}_kind = 'other'" for m in _MEASURES)})"""
+
+
+REPAIRED_TOTALS_SQL = f"""
+WITH t AS ({USER_TOTALS_SQL}), h AS ({CURRENT_TOTALS_SQL})
+SELECT coalesce(t.user_id, h.user_id) AS user_id, t.v1_total AS topic_total, h.v1_total AS history_total,
+       CASE WHEN t.user_id IS NULL THEN 'not_on_topic' WHEN h.user_id IS NULL THEN 'missing' WHEN h.ambiguous THEN 'ambiguous'
+            WHEN abs(t.v1_total - h.v1_total) <= 0.000001 THEN 'equal' ELSE 'different' END AS status
+FROM t FULL JOIN h ON t.user_id = h.user_id"""

@@ -13,7 +13,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.timeparse import parse_window_length
+from ..functions.timeparse import add_seconds, parse_window_length, window_start
 from ..operators import event_table as et
 from ..operators import synth as sy
 from ..operators.launches import validate_launches
@@ -22,13 +22,16 @@ from ..streaming import consumer as cs
 from ..streaming.files import read_published, write_windowed_text as write_files
 from ..streaming.sinks import TOTALS_SCHEMA, append_batch, ensure_table, read_append_table, read_keyed
 from ..streaming import synth_stream as ss
-from ..session import run_folder, run_id_for
+from ..streaming.loader import start_load
+from ..session import read_text, run_folder, run_id_for, write_text
 from .common import job_folder, tables, write_table
 from .synthesis import DEFAULT_START, SEED, topic_volume
 
 # Options of the windowed writer job over the event table.
 WINDOWED_TEXT = {"length": "10m", "num_shards": 5, "directory": "out/YYYY/MM/DD/", "prefix": "user-sim-",
                  "template": "W-P-SS-of-NN", "suffix": ".json"}
+#: Length of an archived topic's windows.
+ARCHIVE_SECONDS = 600
 #: Ticks per micro-batch of the synthesizers.
 ROWS_PER_BATCH = 1_000_000
 WALK_SCHEMA = "seq BIGINT, walk_id BIGINT, value DOUBLE"
@@ -114,6 +117,30 @@ def write_windowed_text(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_published(spark, root)
 
 
+def archive_topic_to_files(spark: SparkSession, data_dir: str, run_id: str | None = None) -> DataFrame:
+    """Keep every message as one line of ten-minute files by publish time, from which the topic can be replayed.
+
+    Messages are staged exactly once.  Then the windows that got new ones are
+    written whole from the staged table, so a window that grows later is
+    replaced, never split.  Messages that cannot be one line are set aside.
+    """
+    folder = run_folder(spark, "archive_topic", run_id)
+    staged, root, mark = folder + "/staged", folder + "/files", folder + "/published_batch"
+    messages = _messages_stream(spark, data_dir).dropDuplicates(["message_id"])
+    broken = F.when(F.col("value").isNull(), "null").when(F.col("value").rlike("[\r\n]"), "line break")
+    start_load(messages.withColumn("reason", broken), staged, MESSAGES_SCHEMA, folder + "/set_aside",
+               MESSAGES_SCHEMA + ", reason STRING", folder + "/chk")
+    start = window_start(F.col("publish_ts"), ARCHIVE_SECONDS)
+    lines = read_append_table(spark, staged, MESSAGES_SCHEMA).withColumn("window_start", start)
+    last = lines.agg(F.max("batch_id")).first()[0]
+    new = lines.where(F.col("batch_id") > int(read_text(spark, mark) or -1)).select("window_start").distinct()
+    write_files(lines.join(new, "window_start", "left_semi").withColumn("window_end", add_seconds(F.col("window_start"), ARCHIVE_SECONDS)),
+                root, "archive/YYYY/MM/DD/", num_shards=5, prefix="user-sim-", suffix=".json")
+    if last is not None:
+        write_text(spark, mark, str(last))
+    return read_published(spark, root)
+
+
 def _with_utc_text(launches: DataFrame) -> DataFrame:
     """Launches with their submission time as UTC text; a collected timestamp would be in the driver's zone."""
     return launches.withColumn("submitted_ts", F.col("submitted_ts").cast("string"))

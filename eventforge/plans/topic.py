@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import decode as dec
 from ..operators import topic_stats as st
 from ..operators.totals import running_totals_by_batch, stamp_totals as stamp, sum_by_key
-from ..session import run_folder
+from ..session import run_folder, run_id_for
 from ..sources.tables import ACTOR_EVENTS_SCHEMA, MESSAGES_SCHEMA, read_stream_table
 from ..streaming.loader import start_load
 from ..streaming.sinks import read_append_table
@@ -118,3 +120,19 @@ def topic_to_event_table(spark: SparkSession, data_dir: str, run_id: str | None
     start_load(dec.typed_values(messages).dropDuplicates(["message_id"]), folder + "/events", EVENT_TABLE_SCHEMA,
                folder + "/dead_letter", DEAD_LETTER_SCHEMA, folder + "/chk")
     return read_append_table(spark, folder + "/events", EVENT_TABLE_SCHEMA).drop("run_id", "batch_id")
+
+
+def replay_dead_letters(spark: SparkSession, data_dir: str, run_id: str | None = None) -> DataFrame:
+    """Repair dead letters of the typed load and append them to its event table; returns the repaired rows.
+
+    The dead-letter table is read as a stream, so a letter is replayed once.
+    Those beyond repair go to the table ``unrepaired``.
+    """
+    run_id = run_id or uuid.uuid4().hex
+    topic_to_event_table(spark, data_dir, run_id)
+    folder = run_folder(spark, "event_table", run_id)
+    letters = spark.readStream.schema(DEAD_LETTER_SCHEMA).parquet(folder + "/dead_letter")
+    start_load(dec.repaired_values(letters), folder + "/events", EVENT_TABLE_SCHEMA, folder + "/unrepaired",
+               DEAD_LETTER_SCHEMA, folder + "/chk_replay")
+    events = read_append_table(spark, folder + "/events", EVENT_TABLE_SCHEMA)
+    return events.where(F.col("run_id") == run_id_for(spark, folder + "/chk_replay")).drop("run_id", "batch_id")
