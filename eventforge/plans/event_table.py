@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ..functions.geo import haversine_miles
 from ..operators import event_table as et
+from ..operators.derive import derive_specs
 from ..operators.specs import current_versions, spec_fields_raw, zip_circles
 from ..operators.totals import sum_by_key as sum_per_key
 from ..operators.walks import walk_step_statistics as step_stats
@@ -113,3 +114,9 @@ def walk_step_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per producing spec and walk field: recovered step mean and spread against the spec's walk parameters."""
     events, specs, places = tables(spark, data_dir, "actor_events", "field_specs", "places")
     return step_stats(spark, events, specs, places, ACTOR_SPECS)
+
+
+def derive_field_spec(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per actor, a field spec with which the synthesizer makes events like the loaded ones."""
+    (events,) = tables(spark, data_dir, "actor_events")
+    return derive_specs(events)
