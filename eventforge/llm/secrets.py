@@ -32,8 +32,8 @@ KEY_WORDS = ("password", "passwd", "secret", "token", "apikey", "api_key")
 ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A)
 ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{24,}")
-#: Base64 in lines of 60 characters and more, as in key files, or in one run; also hex of either case.
-ENCODED = re.compile(r"(?<![A-Za-z0-9+/])(?:[A-Za-z0-9+/]{60,}\r?\n)*[A-Za-z0-9+/]{40,}={0,2}|(?<=\n)(?:[A-Za-z0-9+/]{60,}\r?\n)+[A-Za-z0-9+/]+={0,2}")
+#: Base64 in lines of 60 characters and more with a last line of any length, as in key files, or in one run; also hex of either case.
+ENCODED = re.compile(r"(?<![A-Za-z0-9+/])(?:(?:[A-Za-z0-9+/]{60,}\r?\n)+[A-Za-z0-9+/]+|[A-Za-z0-9+/]{40,})={0,2}")
 SIGNED = re.compile(r"(?<![A-Za-z0-9_-])eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+")
 OPENSSH = b"openssh-key-v1\0"
 
@@ -86,6 +86,15 @@ def decoded(run: str) -> list[bytes]:
     return found
 
 
+def key_in(run: str) -> tuple[int, str] | None:
+    """Length and kind of the key that ``run`` holds; its last line may be a word of the text that follows the key."""
+    for size in (len(run), len(run[:run.rfind("\n") + 1].rstrip())):
+        for b in decoded(run[:size]):
+            if kind := "der" if is_der_key(b) else "openssh" if is_openssh_key(b) else None:
+                return size, kind
+    return None
+
+
 def is_signed_token(token: str) -> bool:
     try:
         header = json.loads(base64.urlsafe_b64decode((part := token.split(".")[0]) + "=" * (-len(part) % 4)))
@@ -104,10 +113,8 @@ def find_secrets(text: str) -> list[tuple[int, int, str]]:
         spans += [(*m.span(), "access") for m in ACCESS.finditer(text)]
     spans += [(*m.span(), "hex") for m in HEX.finditer(text)]
     for m in ENCODED.finditer(text):
-        for b in decoded(m[0]):
-            if kind := "der" if is_der_key(b) else "openssh" if is_openssh_key(b) else None:
-                spans.append((*m.span(), kind))
-                break
+        if key := key_in(m[0]):
+            spans.append((m.start(), m.start() + key[0], key[1]))
     if "eyJ" in text:
         spans += [(*m.span(), "signed") for m in SIGNED.finditer(text) if is_signed_token(m[0])]
     return sorted(spans, key=lambda s: (s[0], KINDS.index(s[2]), s[1]))
