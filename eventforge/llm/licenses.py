@@ -1,8 +1,8 @@
 """License scanning by conditional compression.
 
-A notice that repeats a known license text adds almost nothing to it.  Each
-passage that speaks of a license is compressed on its own and again with each
-template as a raw zstandard dictionary.  Templates are tried by how much they
+A notice that repeats a known license text adds almost nothing to it.  The
+words around each mention of a license are compressed on their own and again
+with each template as a raw zstandard dictionary.  Templates are tried by how much they
 save, and the first one confirmed by the exact differences in wording wins: no
 word that tells licenses or versions apart may be missing or added, and few others.
 """
@@ -10,6 +10,7 @@ word that tells licenses or versions apart may be missing or added, and few othe
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
 from collections.abc import Iterator
 from difflib import SequenceMatcher
 
@@ -51,44 +52,72 @@ def words_of(text: str) -> list[tuple[str, int, int]]:
     return [(m[0].lower(), *m.span()) for m in WORD.finditer(text)]
 
 
+class Template:
+    """A notice as words, as a compressor that knows it, and the places of its cues."""
+
+    def __init__(self, name: str, text: str):
+        import zstandard as z
+
+        found = words_of(text)
+        self.name, self.words = name, [w for w, _, _ in found]
+        self.telling = {*self.words} - COMMON
+        self.compressor = z.ZstdCompressor(level=3, dict_data=z.ZstdCompressionDict(text.lower().encode(), dict_type=z.DICT_TYPE_RAWCONTENT))
+        self.cues = sorted({next(k for k, w in enumerate(found) if w[2] > m.start()) for m in CUE.finditer(text)})
+        self.slack = 1 + int(CHANGED * len(self.words))
+
+
 class Templates:
-    """The templates as words and as compressors with a raw dictionary each."""
+    """All templates, and the search for them."""
 
     def __init__(self):
         import zstandard as z
 
         self.alone = z.ZstdCompressor(level=3)
-        self.known = [(name, [w for w, _, _ in words_of(text)], z.ZstdCompressor(level=3, dict_data=z.ZstdCompressionDict(text.lower().encode(), dict_type=z.DICT_TYPE_RAWCONTENT)))
-                      for name, text in TEMPLATES]
-        self.telling = {w for _, words, _ in self.known for w in words} - COMMON
-
-    def ranked(self, block: str) -> list[tuple[float, str, list[str]]]:
-        """The templates with the share of the block's compressed size that each saves, largest first."""
-        raw = block.lower().encode("utf-8", "replace")
+        self.known = [Template(*t) for t in TEMPLATES]
+        self.telling = set().union(*(t.telling for t in self.known))
+        self.reach = max(len(t.words) + t.slack for t in self.known)
+
+    def ranked(self, block: list[str]) -> list[tuple[float, Template]]:
+        """The templates whose telling words are in the block, with the share of its compressed size that each saves, largest first."""
+        held = set(block)
+        if not (known := [t for t in self.known if t.telling <= held]):
+            return []
+        raw = " ".join(block).encode("utf-8", "replace")
         size = len(self.alone.compress(raw))
-        return sorted(((1 - len(c.compress(raw)) / size, name, words) for name, words, c in self.known), key=lambda t: (-t[0], t[1]))
+        return sorted(((1 - len(t.compressor.compress(raw)) / size, t) for t in known), key=lambda r: (-r[0], r[1].name))
+
+    def compared(self, template: Template, words: list[str], cue: int, first: int) -> tuple[int, int, list[str], list[str]] | None:
+        """First and last word of the notice around the word ``cue``, and the words missing and added, if the template is confirmed."""
+        n = len(template.words)
+        for k in template.cues:
+            low = max(first, cue - k - template.slack)
+            near = words[low:cue - k + n + template.slack]
+            same = [m for m in SequenceMatcher(None, template.words, near, autojunk=False).get_matching_blocks() if m.size]
+            if not same:
+                continue
+            held = {i for m in same for i in range(m.a, m.a + m.size)}
+            inside = {i for m in same for i in range(m.b, m.b + m.size)}
+            missing = [w for i, w in enumerate(template.words) if i not in held]
+            added = [near[i] for i in range(min(inside), max(inside)) if i not in inside]
+            telling = self.telling & {*missing, *added}  # another license, or another version
+            if not telling and len(missing) <= CHANGED * n and len(added) <= template.slack:
+                return low + min(inside), low + max(inside), missing, added
+        return None
 
     def find(self, text: str) -> list[dict]:
         """License notices in ``text``: name, code-point span, saving, and words missing and added."""
-        found, done = [], -1
-        for cue in CUE.finditer(text):
-            if cue.start() < done:
+        if not (cues := [m.start() for m in CUE.finditer(text)]):
+            return []
+        found, first, places = [], 0, words_of(text)
+        words, ends = [w for w, _, _ in places], [end for _, _, end in places]
+        for cue in (bisect_right(ends, c) for c in cues):
+            if cue < first:
                 continue
-            start = max(text.rfind(c, max(0, cue.start() - 200), cue.start()) for c in "\n.;") + 1 or max(0, cue.start() - 200)
-            block = words_of(text[start:start + 400])
-            for saved, name, words in self.ranked(" ".join(w for w, _, _ in block[:30])):
-                near = block[:2 * len(words) + 8]
-                same = [m for m in SequenceMatcher(None, words, [w for w, _, _ in near], autojunk=False).get_matching_blocks() if m.size]
-                if not same:
-                    continue
-                held = {i for m in same for i in range(m.a, m.a + m.size)}
-                inside = {i for m in same for i in range(m.b, m.b + m.size)}
-                missing = [w for i, w in enumerate(words) if i not in held]
-                added = [near[i][0] for i in range(min(inside), max(inside)) if i not in inside]
-                telling = self.telling & {*missing, *added}  # another license, or another version
-                if not telling and len(missing) <= CHANGED * len(words) and len(added) <= 1 + CHANGED * len(words):
-                    done = start + near[max(inside)][2]
-                    found.append({"license": name, "start": start + near[min(inside)][1], "end": done, "saved": saved, "missing": missing, "added": added})
+            for saved, template in self.ranked(words[max(first, cue - self.reach):cue + self.reach]):
+                if notice := self.compared(template, words, cue, first):
+                    start, last, missing, added = notice
+                    first = last + 1
+                    found.append({"license": template.name, "start": places[start][1], "end": ends[last], "saved": saved, "missing": missing, "added": added})
                     break
         return found
 

@@ -19,6 +19,19 @@ def test_differences_in_wording():
         assert templates.find(other) == []
 
 
+def test_notice_anywhere_in_its_sentence():
+    templates = licenses.Templates()
+    for before in ("Except where otherwise noted, all the photographs, drawings, tables and other content on this web site are ", "and so on " * 60, "The license of this work: it is "):
+        for name, text in licenses.TEMPLATES:
+            (found,) = templates.find(before + text + " and so on" * 60)
+            assert found["license"] == name and found["end"] == len(before + text)
+
+
+def test_neighbouring_notices():
+    text = "The code is licensed under the Apache License, Version 2.0, the texts are licensed under CC BY 4.0 and the fonts released under the MIT License"
+    assert [f["license"] for f in licenses.Templates().find(text)] == ["Apache-2.0", "CC-BY-4.0", "MIT"]
+
+
 def test_equals_search_for_the_notices(spark, data):
     notices = {t: n for n, t in licenses.TEMPLATES}
     docs = spark.read.parquet(data("odd/documents.parquet")).select("doc_id", "text", licenses.license_notices(F.col("text")).alias("found"))
