@@ -39,17 +39,57 @@ TEMPLATES = [
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0"),
     ("CC-BY-ND-4.0", "Licensed under CC BY-ND 4.0"),
     ("CC0-1.0", "Released under CC0 1.0 Universal"),
+    # Headings and names
+    ("Apache-2.0", "Apache License 2.0"),
+    ("Apache-2.0", "Apache License Version 2.0"),
+    ("MIT", "MIT License"),
+    ("ISC", "ISC License"),
+    ("BSD-3-Clause", "BSD 3-Clause License"),
+    ("BSD-3-Clause", "3-Clause BSD License"),
+    ("BSD-2-Clause", "BSD 2-Clause License"),
+    ("BSD-2-Clause", "2-Clause BSD License"),
+    ("MPL-2.0", "Mozilla Public License 2.0"),
+    ("MPL-2.0", "Mozilla Public License Version 2.0"),
+    ("CC-BY-4.0", "Creative Commons Attribution 4.0"),
+    ("CC-BY-SA-4.0", "Creative Commons Attribution-ShareAlike 4.0"),
+    ("CC-BY-NC-4.0", "Creative Commons Attribution-NonCommercial 4.0"),
+    ("CC-BY-ND-4.0", "Creative Commons Attribution-NoDerivatives 4.0"),
+    ("CC0-1.0", "CC0 1.0 Universal"),
+    # The text that all BSD licenses begin with; see CLAUSES
+    ("BSD-2-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"),
 ]
+#: Headings and standard headers of the GNU licenses.
+for name, title, version in (("GPL-2.0", "General", "2"), ("GPL-3.0", "General", "3"), ("LGPL-2.1", "Lesser General", "2.1"), ("LGPL-3.0", "Lesser General", "3"), ("AGPL-3.0", "Affero General", "3")):
+    TEMPLATES += [(name, f"GNU {title} Public License version {version}"),
+                  (name, f"GNU {title} Public License as published by the Free Software Foundation, either version {version} of the License")]
+TEMPLATES += [(name, f"SPDX-License-Identifier: {name}") for name in dict(TEMPLATES)]
+#: Clauses after the common beginning of the BSD licenses, and the license that has them.
+CLAUSES = [("BSD-4-Clause", re.compile(r"advertising\W+materials\W+mentioning", re.I)), ("BSD-3-Clause", re.compile(r"endorse\W+or\W+promote", re.I))]
+#: Characters in which the clauses follow, with room for comment signs.
+CLAUSES_WITHIN = 3000
 #: Words that say nothing about which license it is.
-COMMON = frozenset("a and any by for form free in is of or released license licensed code source subject terms the this to under v version work".split())
-CUE = re.compile(r"licen[cs]e|hereby granted|released under", re.I)
+COMMON = frozenset("a and any are as by either for form free in is of or released license licensed code source subject terms that the this to under version work".split())
+#: Words that make another license of a name.
+OTHERS = frozenset({"library", "documentation", "clear"})
+CUE = re.compile(r"licen[cs]e|hereby\W+granted|released\W+under|redistribution\W+and\W+use|creative\W+commons|\bcc0", re.I)
 WORD = re.compile(r"[A-Za-z]+|\d+(?:\.\d+)*")
 #: Share of a template's common words that may be missing or added.
 CHANGED = 0.15
+#: Names of fewer words count only as written, with a capital letter: "mit License" can be German.
+SHORT = 3
+SPELLINGS = {"licence": "license", "licenced": "licensed", "v": "version"}
 
 
 def words_of(text: str) -> list[tuple[str, int, int]]:
-    return [(m[0].lower(), *m.span()) for m in WORD.finditer(text)]
+    """Words and numbers in one spelling, where 3.0 is 3, with their places."""
+    found = ((m[0].lower(), *m.span()) for m in WORD.finditer(text))
+    return [(re.sub(r"(\.0+)+$", "", w) if w[0].isdigit() else SPELLINGS.get(w, w), a, b) for w, a, b in found]
+
+
+def bsd_license(rest: str) -> str:
+    """Which BSD license it is by the clauses in ``rest``, the text after the common beginning."""
+    again = re.search(r"redistribution\W+and\W+use", rest, re.I)
+    return next((name for name, clause in CLAUSES if clause.search(rest, 0, again.start() if again else len(rest))), "BSD-2-Clause")
 
 
 class Template:
@@ -74,7 +114,7 @@ class Templates:
 
         self.alone = z.ZstdCompressor(level=3)
         self.known = [Template(*t) for t in TEMPLATES]
-        self.telling = set().union(*(t.telling for t in self.known))
+        self.telling = OTHERS.union(*(t.telling for t in self.known))
         self.reach = max(len(t.words) + t.slack for t in self.known)
 
     def ranked(self, block: list[str]) -> list[tuple[float, Template]]:
@@ -116,8 +156,11 @@ class Templates:
             for saved, template in self.ranked(words[max(first, cue - self.reach):cue + self.reach]):
                 if notice := self.compared(template, words, cue, first):
                     start, last, missing, added = notice
+                    if len(template.words) < SHORT and (added or not text[places[start][1]].isupper()):
+                        continue
                     first = last + 1
-                    found.append({"license": template.name, "start": places[start][1], "end": ends[last], "saved": saved, "missing": missing, "added": added})
+                    name = bsd_license(text[ends[last]:ends[last] + CLAUSES_WITHIN]) if template.words[0] == "redistribution" else template.name
+                    found.append({"license": name, "start": places[start][1], "end": ends[last], "saved": saved, "missing": missing, "added": added})
                     break
         return found
 
