@@ -8,8 +8,9 @@ single spaces.
 Two strings of n characters within k edits share at least n - q + 1 - k*q of
 their q-grams, and the shared ones lie on neighbouring diagonals.  Documents
 are therefore searched for places dense in benchmark q-grams, the q-grams
-there are counted per passage in overlapping diagonal bands, and only bands
-that reach the bound are aligned.  This loses no match.
+there are counted per item in overlapping diagonal bands, and every passage of
+the item that reaches the bound in a band is aligned, wherever it starts.  This
+loses no match.
 
 Documents are never shuffled.  The benchmark is sent to the tasks in blocks
 of bounded size.
@@ -40,6 +41,8 @@ FOLD = bytes(b + 32 if 65 <= b <= 90 else 32 if b in b"\t\n\v\f\r" else b for b
 DROPPED = bytes(b for b in range(33, 128) if not chr(b).isalnum())
 MIX = np.uint64(0x9E3779B97F4A7C15)
 SIEVE_BITS = 21
+#: Passages aligned at once.
+ALIGNED = 20_000
 GAP = b"\0" * (PASSAGE + EDITS + Q)
 
 
@@ -85,33 +88,54 @@ def least_edits(patterns: np.ndarray, text: np.ndarray, low: np.ndarray, width:
 
 
 class PassageIndex:
-    """The q-grams of all passages of a block of benchmark items."""
+    """The q-grams of a block of benchmark items.
+
+    A passage may start anywhere in an item and has ``PASSAGE`` characters, or all of a shorter item.
+    """
 
     def __init__(self, items: list[tuple[str, str]]):
-        self.items, self.passages, owner = [i for i, _ in items], [], []
-        for k, (_, text) in enumerate(items):
-            b = plain(text or "")
-            if len(b) < LEAST_CHARS:
-                continue
-            starts = sorted({*range(0, max(1, len(b) - PASSAGE + 1), PASSAGE // 2), max(0, len(b) - PASSAGE)})
-            self.passages += [b[s:s + PASSAGE] for s in starts]
-            owner += [k] * len(starts)
-        self.owner = np.array(owner, np.int64)
-        self.length = np.array([len(p) for p in self.passages], np.int64)
+        plains = [(i, b) for i, text in items if len(b := plain(text or "")) >= LEAST_CHARS]
+        self.items, texts = [i for i, _ in plains], [b for _, b in plains]
+        self.text = np.frombuffer(b"".join(texts), np.uint8)
+        self.size = np.array([len(b) for b in texts], np.int64)
+        self.begin = np.cumsum(self.size) - self.size
+        self.length = np.minimum(self.size, PASSAGE)
         self.budget = self.length * EDITS // PASSAGE
         self.bound = np.maximum(1, self.length - Q + 1 - self.budget * Q)
-        grams = [grams_of(p) for p in self.passages]
+        grams = [grams_of(b) for b in texts]
         every = np.concatenate(grams) if grams else np.empty(0, np.uint64)
         order = np.argsort(every, kind="stable")
-        self.passage = np.repeat(np.arange(len(grams)), [len(g) for g in grams])[order] if grams else order
+        self.item = np.repeat(np.arange(len(grams)), [len(g) for g in grams])[order] if grams else order
         self.offset = np.concatenate([np.arange(len(g)) for g in grams])[order] if grams else order
         self.grams, self.first, self.count = np.unique(every[order], return_index=True, return_counts=True)
         self.sieve = np.zeros(2**SIEVE_BITS, bool)
         self.sieve[sieve_slot(self.grams)] = True
 
+    def candidates(self, item: np.ndarray, diagonal: np.ndarray, offset: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Item, lowest diagonal and start of every passage that shares enough q-grams within a band."""
+        half, least = np.maximum(self.budget, 1), int(diagonal.min())
+        longest, bands = int(self.size.max()), int(diagonal.max()) - least + 2
+        band = (diagonal - least) // half[item] + 1  # bands of twice the budget, each overlapping the next by half
+        key = item * bands + band
+        key, offset = np.divmod(np.unique(np.concatenate([key, key - 1]) * longest + np.concatenate([offset, offset])), longest)
+        item, band = np.divmod(key, bands)
+        # The passages that hold a q-gram and the next ones up to the bound start in one range; both its ends grow along a band.
+        last = np.arange(len(key)) + self.bound[item] - 1
+        full = last < len(key)
+        last = np.minimum(last, len(key) - 1)
+        low = np.maximum(offset[last] - (self.length[item] - Q), 0)
+        high = np.minimum(offset, (self.size - self.length)[item])
+        kept = np.flatnonzero(full & (key[last] == key) & (low <= high))
+        key, item, band, low, high = key[kept], item[kept], band[kept], low[kept], high[kept]
+        follows = np.append(False, key[1:] == key[:-1])[:len(key)]
+        low = np.where(follows, np.maximum(low, np.roll(high, 1) + 1), low)
+        n = np.maximum(high - low + 1, 0)
+        start = np.repeat(low - (np.cumsum(n) - n), n) + np.arange(n.sum())
+        return np.repeat(item, n), np.repeat((band - 1) * half[item] + least, n), start
+
     def matches(self, b: bytes) -> list[tuple[int, int, int, int]]:
         """(item, start, end, edits) of all passages in ``b``; starts may be off by the edit budget."""
-        if len(b) < Q or not self.passages:
+        if len(b) < Q or not self.items:
             return []
         grams = grams_of(b)
         hit = self.sieve[sieve_slot(grams)]
@@ -128,24 +152,21 @@ class PassageIndex:
         row = np.minimum(np.searchsorted(self.grams, grams[at]), len(self.grams) - 1)
         same = self.grams[row] == grams[at]
         at, row = at[same], row[same]
+        if not len(at):
+            return []
         n = self.count[row]
         post = np.repeat(self.first[row] - np.append(0, np.cumsum(n)[:-1]), n) + np.arange(n.sum())
-        passage, diagonal = self.passage[post], np.repeat(at, n) - self.offset[post] + PASSAGE
-        half = np.maximum(self.budget, 1)[passage]  # bands of twice the budget, each overlapping the next by half
-        band = diagonal // half
-        keys = np.concatenate([passage * (len(b) + 2 * PASSAGE) + band, (passage * (len(b) + 2 * PASSAGE) + band - 1)[band > 0]])
-        keys, shared = np.unique(keys, return_counts=True)
-        passage, band = np.divmod(keys, len(b) + 2 * PASSAGE)
-        kept = shared >= self.bound[passage]
-        passage, low = passage[kept], band[kept] * np.maximum(self.budget, 1)[passage[kept]] - PASSAGE
+        item, low, start = self.candidates(self.item[post], np.repeat(at, n) - self.offset[post], self.offset[post])
         found, text = [], np.frombuffer(b, np.uint8)
-        for size in np.unique(self.length[passage]):
-            mine = np.flatnonzero(self.length[passage] == size)
-            patterns = np.frombuffer(b"".join(self.passages[p] for p in passage[mine]), np.uint8).reshape(-1, size)
-            edits, best = least_edits(patterns, text, low[mine], 2 * max(1, int(size) * EDITS // PASSAGE) + 1)
-            for p, start, e in zip(passage[mine], low[mine] + best, edits, strict=True):
-                if e <= self.budget[p]:
-                    found.append((int(self.owner[p]), max(0, int(start)), min(len(b), int(start + size)), int(e)))
+        for size in np.unique(self.length[item]):
+            mine = np.flatnonzero(self.length[item] == size)
+            for part in np.split(mine, range(ALIGNED, len(mine), ALIGNED)):
+                patterns = self.text[(self.begin[item[part]] + start[part])[:, None] + np.arange(size)]
+                where = low[part] + start[part]
+                edits, best = least_edits(patterns, text, where, 2 * max(1, int(size) * EDITS // PASSAGE) + 1)
+                good = edits <= self.budget[item[part]]
+                begin = (where + best)[good]
+                found += zip(item[part][good].tolist(), np.maximum(begin, 0).tolist(), np.minimum(begin + size, len(b)).tolist(), edits[good].tolist(), strict=True)
         return found
 
     def search(self, texts: list[str]) -> list[list[dict]]:

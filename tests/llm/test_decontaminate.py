@@ -35,6 +35,19 @@ def test_finds_edited_passages_and_leaves_others(spark):
     assert {r["doc_id"] for r in D.without_leaks(table, bench).collect()} == {i for i, _ in docs} - {i for i, _ in want}
 
 
+def test_finds_excerpts_at_every_offset():
+    rng = random.Random(7)
+    item, short = words(rng, 80)[:360].strip(), words(rng, 12)[:60].strip()
+    index = D.PassageIndex([("other", words(rng, 60)), ("long", item), ("short", short)])
+    starts = range(len(item) - D.PASSAGE + 1)
+    for edits in (0, 5):
+        docs = [f"{words(rng, 30)} xx{edited(rng, item[s:s + D.PASSAGE], edits)}xx {words(rng, 30)}" for s in starts]
+        for s, text, found in zip(starts, docs, index.search(docs), strict=True):
+            assert [f["item"] for f in found] == ["long"], (s, edits)
+            assert abs(found[0]["start"] - text.index(" xx") - 3) <= 2 * D.EDITS and found[0]["edits"] <= edits
+    assert index.search([item[:70] + " " + words(rng, 30), short[:40], item[-D.PASSAGE:]])[:2] == [[], []]
+
+
 def test_counts_equal_verbatim_search(spark, data):
     docs, bench = (spark.read.parquet(data(f"odd/{t}.parquet")) for t in ("documents", "benchmark"))
     texts = bench.select("item_id", "text").collect()
