@@ -2,8 +2,8 @@
 
 A benchmark item leaks into a document when a passage of the item of about
 ``PASSAGE`` characters occurs there with few edits.  Texts are compared in a
-plain form: ASCII letters in lower case, punctuation removed, white space as
-single spaces.
+plain form: ASCII letters in lower case, punctuation of any script removed,
+white space as single spaces.
 
 Two strings of n characters within k edits share at least n - q + 1 - k*q of
 their q-grams, and the shared ones lie on neighbouring diagonals.  Documents
@@ -18,6 +18,8 @@ of bounded size.
 
 from __future__ import annotations
 
+import re
+import unicodedata
 from collections.abc import Iterator
 from functools import reduce
 
@@ -39,6 +41,9 @@ LEAST_CHARS = 25
 
 FOLD = bytes(b + 32 if 65 <= b <= 90 else 32 if b in b"\t\n\v\f\r" else b for b in range(256))
 DROPPED = bytes(b for b in range(33, 128) if not chr(b).isalnum())
+#: Punctuation outside ASCII, such as typographic quotes and dashes; there is none beyond U+1FFFF.
+MARKS = re.compile("[" + "".join(c for c in map(chr, range(128, 0x20000)) if unicodedata.category(c)[0] == "P") + "]")
+SPACES = re.compile(r"[^\S\x00-\x7f]")
 MIX = np.uint64(0x9E3779B97F4A7C15)
 SIEVE_BITS = 21
 #: Passages aligned at once.
@@ -46,14 +51,19 @@ ALIGNED = 20_000
 GAP = b"\0" * (PASSAGE + EDITS + Q)
 
 
+def ascii_marks(text: str) -> str:
+    """``text`` with an ASCII character in place of each other punctuation mark and space."""
+    return text if text.isascii() else SPACES.sub(" ", MARKS.sub("!", text))
+
+
 def plain(text: str) -> bytes:
     """The form in which texts are compared, in UTF-8."""
-    return b" ".join(text.encode("utf-8", "replace").translate(FOLD, DROPPED).split())
+    return b" ".join(ascii_marks(text).encode("utf-8", "replace").translate(FOLD, DROPPED).split())
 
 
 def plain_positions(text: str) -> np.ndarray:
     """For each byte of ``plain(text)`` the code point of ``text`` that it comes from."""
-    raw = np.frombuffer(text.encode("utf-8", "replace"), np.uint8)
+    raw = np.frombuffer(ascii_marks(text).encode("utf-8", "replace"), np.uint8)
     at = np.flatnonzero(~np.isin(raw, np.frombuffer(DROPPED, np.uint8)))
     space = np.frombuffer(FOLD, np.uint8)[raw[at]] == 32
     last = len(space) - int(space[::-1].argmin()) if len(space) and not space.all() else 0  # no space at the end

@@ -48,6 +48,14 @@ def test_finds_excerpts_at_every_offset():
     assert index.search([item[:70] + " " + words(rng, 30), short[:40], item[-D.PASSAGE:]])[:2] == [[], []]
 
 
+def test_typographic_marks_do_not_hide_a_copy():
+    item = "\"It's late,\" said the miller's son - \"we'll leave at dawn!\" \"Don't wait,\" she said, \"I'd rather stay; it's warm here, isn't it?\""
+    text = item.replace("'", "\u2019").replace(' "', " \u201c").replace('"', "\u201d").replace("!", "\u00a0!").replace(" - ", " \u2013 ")
+    ((found,),) = D.PassageIndex([("talk", item)]).search(["Früher – " + text + " …"])
+    assert found["item"] == "talk" and (found["start"], found["end"]) == (10, 9 + len(text) - 2)
+    assert len(D.plain_positions(text)) == len(D.plain(text))
+
+
 def test_counts_equal_verbatim_search(spark, data):
     docs, bench = (spark.read.parquet(data(f"odd/{t}.parquet")) for t in ("documents", "benchmark"))
     texts = bench.select("item_id", "text").collect()
