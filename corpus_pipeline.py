@@ -39,7 +39,7 @@ def without_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 
 def as_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token counts and digests of the encoded documents."""
+    """The token ids of each document as little-endian unsigned 32-bit integers, with their count and digests."""
     return encoded(docs)
 
 

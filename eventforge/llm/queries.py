@@ -84,14 +84,14 @@ def license_report(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's token count, and digests of its ids and of the text decoded from them."""
-    return encoded(read_table(spark, sf_dir, "documents"))
+    return encoded(read_table(spark, sf_dir, "documents")).drop("ids")
 
 
 def encoded(docs: DataFrame) -> DataFrame:
-    """``doc_id, n_tokens, ids_sha256, decoded_sha256`` of documents."""
+    """``doc_id, ids, n_tokens, ids_sha256, decoded_sha256`` of documents, with the ids as ``bpe.encode`` returns them."""
     ranks = tokenizer_file("byte_bpe_50k.tiktoken")
     both = docs.select("doc_id", bpe.round_trip(F.col("text"), ranks).alias("code"))
-    return both.select("doc_id", (F.octet_length("code.ids") / 4).cast("long").alias("n_tokens"),
+    return both.select("doc_id", "code.ids", (F.octet_length("code.ids") / 4).cast("long").alias("n_tokens"),
                        F.sha2("code.ids", 256).alias("ids_sha256"), F.sha2("code.decoded", 256).alias("decoded_sha256"))
 
 

@@ -1,7 +1,11 @@
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
+from eventforge.llm import bpe
 from eventforge.llm import decontaminate as D
+from eventforge.llm.queries import tokenizer_file
 
 
 def test_stages_keep_what_they_should(spark, data):
@@ -23,7 +27,11 @@ def test_stages_keep_what_they_should(spark, data):
 
 
 def test_whole_run(spark, data):
-    assert corpus_pipeline.run(spark, data("sf0.001")).columns == ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"]
+    tokens = corpus_pipeline.run(spark, data("sf0.001"))
+    assert tokens.columns == ["doc_id", "ids", "n_tokens", "ids_sha256", "decoded_sha256"]
+    texts = dict(spark.read.parquet(data("sf0.001/documents.parquet")).select("doc_id", "text").collect())
+    got = tokens.select("doc_id", "n_tokens", "ids", bpe.decode(F.col("ids"), tokenizer_file("byte_bpe_50k.tiktoken")).alias("back")).collect()
+    assert got and all(r["back"].decode() == texts[r["doc_id"]] and len(r["ids"]) == 4 * r["n_tokens"] for r in got)
 
 
 def test_odd_rows_and_no_documents(spark, odd_docs, no_docs, data):
