@@ -6,7 +6,8 @@ rejected ones.  Both are Markov models of variable order: the chance of a
 character after its last few is mixed with its chance after fewer (Witten-
 Bell), so a rare context leans on a shorter one.  The difference of the two
 log-likelihoods is divided by the length, and the threshold is the one that
-best separates labelled URLs that were kept out of the models.
+best separates labelled URLs that the models had not seen.  Every labelled URL
+is counted, so the models grow with the table.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ORDER = 5
+VERDICTS = ("allow", "block")
 PAD = b"\n" * ORDER
 PRIME = np.uint64(1099511628211)
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -73,14 +75,28 @@ def lookup(table: tuple[np.ndarray, ...], keys: np.ndarray) -> list[np.ndarray]:
     return [np.where(table[0][at] == keys, v[at], 0) for v in table[1:]]
 
 
+Counts = list[tuple[np.ndarray, np.ndarray, np.ndarray]]
+
+
+def counted(urls: list[str]) -> Counts:
+    """For each order the distinct pairs of context and next character: context, pair and count."""
+    char, codes, _ = contexts(urls)
+    found = []
+    for code in codes:
+        keys, first, n = np.unique(pair(code, char), return_index=True, return_counts=True)
+        found.append((code[first], keys, n))
+    return found
+
+
 class MarkovModel:
-    """Counts of characters after contexts of up to ``ORDER`` characters."""
+    """Counts of characters after contexts of up to ``ORDER`` characters, summed over ``parts``."""
 
-    def __init__(self, urls: list[str]):
-        char, codes, _ = contexts(urls)
+    def __init__(self, *parts: Counts):
         self.pairs, self.totals = [], []
-        for code in codes:
-            keys, first, n = np.unique(pair(code, char), return_index=True, return_counts=True)
+        for order in zip(*parts, strict=True):
+            code, key, n = (np.concatenate(c) for c in zip(*order, strict=True))
+            keys, first, back = np.unique(key, return_index=True, return_inverse=True)
+            n = np.bincount(back, n)
             self.pairs.append((keys, n))
             where, back = np.unique(code[first], return_inverse=True)
             self.totals.append((where, np.bincount(back, n), np.bincount(back)))
@@ -108,37 +124,62 @@ class UrlModel:
         return np.add.reduceat(gain, np.cumsum(lengths) - lengths) / lengths
 
 
+def best_threshold(model: UrlModel, accepted: list[str], rejected: list[str]) -> float:
+    """The score that best separates URLs that ``model`` has not seen."""
+    good, bad = (np.sort(model.scores(u)) for u in (accepted, rejected))
+    tried = np.unique(np.concatenate([good, bad]))
+    right = (len(good) - np.searchsorted(good, tried)) / len(good) + np.searchsorted(bad, tried) / len(bad)
+    best = tried[right >= right.max() - 1e-12]
+    below = tried[tried < best[0]]
+    return float((best[0] + below[-1]) / 2 if len(below) else best[0])
+
+
 def fit(accepted: list[str], rejected: list[str]) -> UrlModel | None:
     """Train on four fifths of the URLs and set the threshold on the rest."""
     if min(len(accepted), len(rejected)) < 5:
         return None
     part = lambda urls, rest: [u for k, u in enumerate(urls) if (k % 5 == 0) == rest]
-    model = UrlModel(MarkovModel(part(accepted, False)), MarkovModel(part(rejected, False)))
-    good, bad = (np.sort(model.scores(part(u, True))) for u in (accepted, rejected))
-    tried = np.unique(np.concatenate([good, bad]))
-    right = (len(good) - np.searchsorted(good, tried)) / len(good) + np.searchsorted(bad, tried) / len(bad)
-    best = tried[right >= right.max() - 1e-12]
-    below = tried[tried < best[0]]
-    model.threshold = float((best[0] + below[-1]) / 2 if len(below) else best[0])
+    model = UrlModel(*(MarkovModel(counted(part(u, False))) for u in (accepted, rejected)))
+    model.threshold = best_threshold(model, part(accepted, True), part(rejected, True))
     return model
 
 
-def train(labelled: DataFrame, sample: int = 20_000) -> UrlModel | None:
-    """Fit the models on about ``sample`` URLs of each verdict (columns ``url``, ``verdict``).
+def count_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """``counted`` of each batch and verdict as rows."""
+    for rows in batches:
+        for verdict, urls in rows.groupby("verdict")["url"]:
+            for order, (code, key, n) in enumerate(counted(list(urls))):
+                yield pd.DataFrame({"verdict": verdict, "order": order, "context": code.view(np.int64), "pair": key.view(np.int64), "n": n})
 
-    With fewer than five URLs of either verdict there is nothing to learn, and the result is None.
-    """
-    rows = labelled.select("url", "verdict").where(F.col("url").isNotNull() & F.col("verdict").isin("allow", "block"))
-    counts = dict(rows.groupBy("verdict").count().collect())
-    chosen = rows.sampleBy("verdict", {k: min(1.0, sample / n) for k, n in counts.items()}, 3).collect() if counts else []
-    return fit(*(sorted({r["url"] for r in chosen if r["verdict"] == v}, key=hash_order) for v in ("allow", "block")))
+
+def corpus_counts(urls: DataFrame) -> dict[str, Counts]:
+    """The counts of all ``urls`` by verdict, summed on the cluster."""
+    table = (urls.select("url", "verdict").mapInPandas(count_batches, "verdict string, order int, context long, pair long, n long")
+             .groupBy("verdict", "order", "context", "pair").agg(F.sum("n").alias("n")).toArrow())
+    verdict, order = table["verdict"].to_numpy(), table["order"].to_numpy()
+    code, key, n = (table[c].to_numpy() for c in ("context", "pair", "n"))
+    return {v: [(code[at].view(np.uint64), key[at].view(np.uint64), n[at]) for k in range(ORDER + 1) for at in [(verdict == v) & (order == k)]] for v in VERDICTS}
 
 
-def hash_order(url: str) -> int:
-    """A fixed shuffled order, so that the calibration part is like the rest."""
-    from xxhash import xxh64_intdigest
+def train(labelled: DataFrame, calibration: int = 4_000) -> UrlModel | None:
+    """Fit the models on all distinct URLs of each verdict (columns ``url``, ``verdict``).
 
-    return xxh64_intdigest(url.encode("utf-8", "replace"))
+    The threshold is set with a fifth of them, at most ``calibration`` of each
+    verdict, before these are counted too.  With fewer than five URLs of
+    either verdict there is nothing to learn, and the result is None.
+    """
+    rows = labelled.select("url", "verdict").where(F.col("url").isNotNull() & F.col("verdict").isin(*VERDICTS)).distinct().withColumn("place", F.xxhash64("url"))
+    sizes = dict(rows.groupBy("verdict").count().collect())
+    if min(sizes.get(v, 0) for v in VERDICTS) < 5:
+        return None
+    unseen, rest = {}, F.lit(False)
+    for v in VERDICTS:
+        first = rows.where(F.col("verdict") == v).orderBy("place", "url").limit(min(calibration, -(-sizes[v] // 5))).collect()
+        unseen[v] = [r["url"] for r in first]
+        rest |= (F.col("verdict") == v) & (F.col("place") > first[-1]["place"])
+    counts = corpus_counts(rows.where(rest))
+    threshold = best_threshold(UrlModel(*(MarkovModel(counts[v]) for v in VERDICTS)), *(unseen[v] for v in VERDICTS))
+    return UrlModel(*(MarkovModel(counts[v], counted(unseen[v])) for v in VERDICTS), threshold)
 
 
 def url_score(url: Column, model: UrlModel) -> Column:

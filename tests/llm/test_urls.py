@@ -38,5 +38,14 @@ def test_models_separate_held_out_urls():
     assert urls.fit(good, []) is None
 
 
+def test_models_count_all_urls(spark):
+    rows = spark.range(60_000).selectExpr("concat('http://h', id % 30000, if(id < 30000, '.example/a', '.example/b')) url", "if(id < 30000, 'allow', 'block') verdict")
+    model = urls.train(rows.union(rows.limit(50)))
+    chars = sum(len(f"http://h{k}.example/a\n") for k in range(30_000))
+    assert [m.totals[k][1].sum() for m in (model.accepted, model.rejected) for k in (0, urls.ORDER)] == [chars] * 4
+    good, bad = model.scores(["http://new.example/a", "http://new.example/b"])
+    assert good > model.threshold > bad
+
+
 def test_no_pages(spark):
     assert urls.judge(spark.createDataFrame([], "page_id long, url string"), URL_RULES).count() == 0
