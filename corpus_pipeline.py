@@ -18,8 +18,13 @@ from eventforge.sources.tables import read_table
 
 
 def in_known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents in which a language can be identified; empty ones and those without letters go."""
-    return docs.where(language.identify(F.col("text"), language.train(docs))["lang"] != language.UNKNOWN)
+    """Documents in which a language can be identified; empty ones and those without letters go.
+
+    If no document has a label to learn languages from, all texts with letters stay.
+    """
+    if not (model := language.train(docs)):
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    return docs.where(language.identify(F.col("text"), model)["lang"] != language.UNKNOWN)
 
 
 def without_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

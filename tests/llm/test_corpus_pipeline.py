@@ -39,3 +39,9 @@ def test_odd_rows_and_no_documents(spark, odd_docs, no_docs, data):
         for _, stage in corpus_pipeline.STAGES:
             docs = stage(spark, docs, data("sf0.001"))
         docs.collect()
+
+
+def test_documents_without_labels_stay(spark, odd_docs):
+    unlabelled = odd_docs.withColumn("lang", F.lit(None).cast("string"))
+    kept = corpus_pipeline.in_known_language(spark, unlabelled, "")
+    assert {r["doc_id"] for r in kept.collect()} == {4, 5, 6, 7, 9, 10, 11, None} and kept.columns == odd_docs.columns
