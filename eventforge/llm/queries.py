@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from ..session import run_folder
 from ..sources.tables import read_table
-from . import bpe, decontaminate, exact_dedup, language, licenses, quality, secrets, simhash, token_files, urls
+from . import (bpe, decontaminate, exact_dedup, importance, language, lexical_search, licenses, quality, secrets, simhash, token_counts,
+               token_files, urls)
 
 
 def tokenizer_file(name: str) -> str:
@@ -98,3 +99,25 @@ def encoded(docs: DataFrame) -> DataFrame:
 def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's quality, with its source as host and its language as path."""
     return quality.classify(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels"), "source", "lang")
+
+
+def best_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The ten documents that answer each benchmark item best."""
+    return lexical_search.top_documents(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "benchmark"))
+
+
+#: Tokens that fit into one training sequence.
+SEQUENCE = 1024
+
+
+def token_lengths(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's bytes and tokens, and whether it is longer than one training sequence."""
+    docs, text = read_table(spark, sf_dir, "documents"), F.col("text")
+    counted = docs.select("doc_id", F.coalesce(F.octet_length(text), F.lit(0)).cast("long").alias("n_bytes"),
+                          token_counts.token_count(text, tokenizer_file("byte_bpe_50k.json")).alias("n_tokens"))
+    return counted.withColumn("over_limit", F.col("n_tokens") > SEQUENCE)
+
+
+def resampled_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's weight for a corpus like the benchmark, and the rank of the tenth that is drawn for it."""
+    return importance.resampled(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "benchmark"), percent=10, runs=(1, 1), seed=2024)
