@@ -7,7 +7,8 @@ character after its last few is mixed with its chance after fewer (Witten-
 Bell), so a rare context leans on a shorter one.  The difference of the two
 log-likelihoods is divided by the length, and the threshold is the one that
 best separates labelled URLs that the models had not seen.  Every labelled URL
-is counted, so the models grow with the table.
+is counted on the cluster.  The counts are kept in a fixed number of slots, found
+by a hash of the context, so a model has the same size for any number of URLs.
 """
 
 from __future__ import annotations
@@ -21,6 +22,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ORDER = 5
+#: Slots for the counts of each order; contexts that share one are counted together.
+SLOTS = 2**17
 VERDICTS = ("allow", "block")
 PAD = b"\n" * ORDER
 PRIME = np.uint64(1099511628211)
@@ -69,10 +72,8 @@ def pair(code: np.ndarray, char: np.ndarray) -> np.ndarray:
     return (code ^ (char + np.uint64(257)) * np.uint64(0x9E3779B97F4A7C15)) * PRIME
 
 
-def lookup(table: tuple[np.ndarray, ...], keys: np.ndarray) -> list[np.ndarray]:
-    """The values of ``keys``, zero where absent."""
-    at = np.minimum(np.searchsorted(table[0], keys), len(table[0]) - 1)
-    return [np.where(table[0][at] == keys, v[at], 0) for v in table[1:]]
+def slot(keys: np.ndarray) -> np.ndarray:
+    return (keys % np.uint64(SLOTS)).astype(np.int64)
 
 
 Counts = list[tuple[np.ndarray, np.ndarray, np.ndarray]]
@@ -88,23 +89,24 @@ def counted(urls: list[str]) -> Counts:
     return found
 
 
+@dataclass
 class MarkovModel:
-    """Counts of characters after contexts of up to ``ORDER`` characters, summed over ``parts``."""
-
-    def __init__(self, *parts: Counts):
-        self.pairs, self.totals = [], []
-        for order in zip(*parts, strict=True):
-            code, key, n = (np.concatenate(c) for c in zip(*order, strict=True))
-            keys, first, back = np.unique(key, return_index=True, return_inverse=True)
-            n = np.bincount(back, n)
-            self.pairs.append((keys, n))
-            where, back = np.unique(code[first], return_inverse=True)
-            self.totals.append((where, np.bincount(back, n), np.bincount(back)))
+    """For every order and slot how often its pairs and its contexts occur, and how many kinds of pairs its contexts have."""
+
+    pairs: np.ndarray
+    totals: np.ndarray
+    kinds: np.ndarray
+
+    @classmethod
+    def of(cls, counts: Counts) -> MarkovModel:
+        tables = [(np.bincount(slot(key), n, SLOTS), np.bincount(slot(code), n, SLOTS), np.bincount(slot(code), minlength=SLOTS)) for code, key, n in counts]
+        return cls(*map(np.stack, zip(*tables, strict=True)))
 
     def log_likelihood(self, char: np.ndarray, codes: list[np.ndarray]) -> np.ndarray:
         p = np.full(len(char), 1 / 256)
-        for code, pairs, totals in zip(codes, self.pairs, self.totals, strict=True):
-            (n,), (total, kinds) = lookup(pairs, pair(code, char)), lookup(totals, code)
+        for order, code in enumerate(codes):
+            total, kinds = self.totals[order, slot(code)], self.kinds[order, slot(code)]
+            n = np.minimum(self.pairs[order, slot(pair(code, char))], total)
             p = np.where(total > 0, (n + kinds * p) / np.maximum(total + kinds, 1), p)
         return np.log(p)
 
@@ -139,47 +141,61 @@ def fit(accepted: list[str], rejected: list[str]) -> UrlModel | None:
     if min(len(accepted), len(rejected)) < 5:
         return None
     part = lambda urls, rest: [u for k, u in enumerate(urls) if (k % 5 == 0) == rest]
-    model = UrlModel(*(MarkovModel(counted(part(u, False))) for u in (accepted, rejected)))
+    model = UrlModel(*(MarkovModel.of(counted(part(u, False))) for u in (accepted, rejected)))
     model.threshold = best_threshold(model, part(accepted, True), part(rejected, True))
     return model
 
 
 def count_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """``counted`` of each batch and verdict as rows."""
+    """``counted`` of each batch as rows, apart for each verdict and for URLs held back."""
     for rows in batches:
-        for verdict, urls in rows.groupby("verdict")["url"]:
+        for (verdict, held), urls in rows.groupby(["verdict", "held"])["url"]:
             for order, (code, key, n) in enumerate(counted(list(urls))):
-                yield pd.DataFrame({"verdict": verdict, "order": order, "context": code.view(np.int64), "pair": key.view(np.int64), "n": n})
+                yield pd.DataFrame({"verdict": verdict, "held": held, "order": order, "context": code.view(np.int64), "pair": key.view(np.int64), "n": n})
 
 
-def corpus_counts(urls: DataFrame) -> dict[str, Counts]:
-    """The counts of all ``urls`` by verdict, summed on the cluster."""
-    table = (urls.select("url", "verdict").mapInPandas(count_batches, "verdict string, order int, context long, pair long, n long")
-             .groupBy("verdict", "order", "context", "pair").agg(F.sum("n").alias("n")).toArrow())
-    verdict, order = table["verdict"].to_numpy(), table["order"].to_numpy()
-    code, key, n = (table[c].to_numpy() for c in ("context", "pair", "n"))
-    return {v: [(code[at].view(np.uint64), key[at].view(np.uint64), n[at]) for k in range(ORDER + 1) for at in [(verdict == v) & (order == k)]] for v in VERDICTS}
+def corpus_models(urls: DataFrame) -> dict[tuple[str, bool], MarkovModel]:
+    """For each verdict a model of all ``urls`` and, under False, one of those that are not ``held`` back.
+
+    The counts are summed on the cluster; what is collected is at most one row per slot.
+    """
+    found = urls.select("url", "verdict", "held").mapInPandas(count_batches, "verdict string, held boolean, order int, context long, pair long, n long")
+    found = found.groupBy("verdict", "order", "context", "pair").agg(F.sum("n").alias("n"), F.sum(F.when(~F.col("held"), F.col("n")).otherwise(0)).alias("seen"))
+    place = lambda column, is_pair: F.struct(F.lit(is_pair).alias("is_pair"), F.pmod(F.col(column), F.lit(SLOTS)).cast("int").alias("slot"))
+    table = (found.withColumn("at", F.explode(F.array(place("pair", True), place("context", False)))).groupBy("verdict", "order", "at")
+             .agg(F.sum("n").alias("n"), F.sum("seen").alias("seen"), F.count("*").alias("kinds"), F.count_if(F.col("seen") > 0).alias("seen_kinds"))
+             .select("verdict", "order", "at.*", "n", "seen", "kinds", "seen_kinds").toArrow())
+    column = {name: table[name].to_numpy() for name in table.column_names}
+    models = {}
+    for verdict in VERDICTS:
+        for every, n, kinds in ((True, "n", "kinds"), (False, "seen", "seen_kinds")):
+            tables = np.zeros((3, ORDER + 1, SLOTS))
+            for k, is_pair, values in ((0, True, n), (1, False, n), (2, False, kinds)):
+                rows = (column["verdict"] == verdict) & (column["is_pair"] == is_pair)
+                tables[k, column["order"][rows], column["slot"][rows]] = column[values][rows]
+            models[verdict, every] = MarkovModel(*tables)
+    return models
 
 
 def train(labelled: DataFrame, calibration: int = 4_000) -> UrlModel | None:
     """Fit the models on all distinct URLs of each verdict (columns ``url``, ``verdict``).
 
     The threshold is set with a fifth of them, at most ``calibration`` of each
-    verdict, before these are counted too.  With fewer than five URLs of
+    verdict, by models that leave these out.  With fewer than five URLs of
     either verdict there is nothing to learn, and the result is None.
     """
     rows = labelled.select("url", "verdict").where(F.col("url").isNotNull() & F.col("verdict").isin(*VERDICTS)).distinct().withColumn("place", F.xxhash64("url"))
     sizes = dict(rows.groupBy("verdict").count().collect())
     if min(sizes.get(v, 0) for v in VERDICTS) < 5:
         return None
-    unseen, rest = {}, F.lit(False)
+    unseen, held = {}, F.lit(False)
     for v in VERDICTS:
         first = rows.where(F.col("verdict") == v).orderBy("place", "url").limit(min(calibration, -(-sizes[v] // 5))).collect()
         unseen[v] = [r["url"] for r in first]
-        rest |= (F.col("verdict") == v) & (F.col("place") > first[-1]["place"])
-    counts = corpus_counts(rows.where(rest))
-    threshold = best_threshold(UrlModel(*(MarkovModel(counts[v]) for v in VERDICTS)), *(unseen[v] for v in VERDICTS))
-    return UrlModel(*(MarkovModel(counts[v], counted(unseen[v])) for v in VERDICTS), threshold)
+        held |= (F.col("verdict") == v) & (F.col("place") <= first[-1]["place"])
+    models = corpus_models(rows.withColumn("held", held))
+    threshold = best_threshold(UrlModel(*(models[v, False] for v in VERDICTS)), *(unseen[v] for v in VERDICTS))
+    return UrlModel(*(models[v, True] for v in VERDICTS), threshold)
 
 
 def url_score(url: Column, model: UrlModel) -> Column:

@@ -1,5 +1,9 @@
+import math
+from collections import Counter, defaultdict
 from urllib.parse import urlsplit
 
+import pytest
+
 from eventforge.llm import urls
 from eventforge.llm.queries import URL_RULES
 
@@ -42,10 +46,41 @@ def test_models_count_all_urls(spark):
     rows = spark.range(60_000).selectExpr("concat('http://h', id % 30000, if(id < 30000, '.example/a', '.example/b')) url", "if(id < 30000, 'allow', 'block') verdict")
     model = urls.train(rows.union(rows.limit(50)))
     chars = sum(len(f"http://h{k}.example/a\n") for k in range(30_000))
-    assert [m.totals[k][1].sum() for m in (model.accepted, model.rejected) for k in (0, urls.ORDER)] == [chars] * 4
+    assert [t[k].sum() for m in (model.accepted, model.rejected) for t in (m.totals, m.pairs) for k in (0, urls.ORDER)] == [chars] * 8
     good, bad = model.scores(["http://new.example/a", "http://new.example/b"])
     assert good > model.threshold > bad
 
 
+def plain_score(url, accepted, rejected):
+    """The log-likelihood difference per character, from plain dictionaries of counts."""
+    def likelihood(known):
+        total = 0.0
+        for k, char in enumerate(url + "\n"):
+            p = 1 / 256
+            for order in range(urls.ORDER + 1):
+                before = ("\n" * urls.ORDER + url)[k + urls.ORDER - order:k + urls.ORDER]
+                if after := known.get(before):
+                    p = (after[char] + len(after) * p) / (after.total() + len(after))
+            total += math.log(p)
+        return total
+
+    def count(texts):
+        known = defaultdict(Counter)
+        for t in texts:
+            for k, char in enumerate(t + "\n"):
+                for order in range(urls.ORDER + 1):
+                    known[("\n" * urls.ORDER + t)[k + urls.ORDER - order:k + urls.ORDER]][char] += 1
+        return known
+
+    return (likelihood(count(accepted)) - likelihood(count(rejected))) / (len(url) + 1)
+
+
+def test_scores_of_plain_dictionaries(spark):
+    good, bad = ([f"http://{w}{k}.example/{w}" for k in range(30)] for w in ("good", "bad"))
+    model = urls.train(spark.createDataFrame([(u, v) for us, v in ((good, "allow"), (bad, "block")) for u in us], "url string, verdict string"))
+    seen = ["http://good7.example/bad", "ftp://new.example/", "", "x" * 50]
+    assert model.scores(seen).tolist() == pytest.approx([plain_score(u, good, bad) for u in seen], abs=1e-3)
+
+
 def test_no_pages(spark):
     assert urls.judge(spark.createDataFrame([], "page_id long, url string"), URL_RULES).count() == 0
