@@ -4,8 +4,8 @@ Three plain patterns find assignments of passwords and tokens, cloud access
 keys and long hexadecimal strings.  Beside them, every long base64 or hex run
 is decoded, and reported only if the bytes really are key material:
 
-* ``der``: an ASN.1 sequence whose nested lengths fill it exactly and that
-  starts with an integer, as private keys do;
+* ``der``: an ASN.1 sequence whose nested lengths fill it exactly and whose
+  version and fields are those of a private key (RSA, DSA, EC or PKCS #8);
 * ``openssh``: the private-key container of OpenSSH, with its length-prefixed
   fields inside the data;
 * ``signed``: a signed token, three dot-separated parts whose first one is a
@@ -32,10 +32,15 @@ KEY_WORDS = ("password", "passwd", "secret", "token", "apikey", "api_key")
 ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A)
 ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{24,}")
-#: Base64 in lines of 60 characters and more with a last line of any length, as in key files, or in one run; also hex of either case.
-ENCODED = re.compile(r"(?<![A-Za-z0-9+/])(?:(?:[A-Za-z0-9+/]{60,}\r?\n)+[A-Za-z0-9+/]+|[A-Za-z0-9+/]{40,})={0,2}")
+#: How the lines of a key end: as in files, indented as in YAML, or spelled out as in JSON strings.
+LINE_END = r"(?:\r?\n[\x20\t]*|(?:\\r)?\\n)"
+#: Base64 in lines of 60 characters and more with a last line of any length, or in one run; also hex of either case.
+ENCODED = re.compile(rf"(?:(?<=\\n)|(?<![A-Za-z0-9+/\\]))(?:(?:[A-Za-z0-9+/]{{60,}}{LINE_END})+[A-Za-z0-9+/]+|[A-Za-z0-9+/]{{40,}})={{0,2}}")
+LINE_ENDS = re.compile(r"\\[rn]|\s+")
 SIGNED = re.compile(r"(?<![A-Za-z0-9_-])eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+")
 OPENSSH = b"openssh-key-v1\0"
+#: The tags of a private key's fields after its version: five or eight integers (DSA, RSA), an octet string (EC), or an algorithm and one (PKCS #8).
+KEY_FIELDS = re.compile(rb"\x02{5}|\x02{8}\x30?|\x04\xa0?\xa1?|\x30\x04\xa0?[\xa1\x81]?")
 
 
 def der_length(b: bytes, at: int) -> tuple[int, int] | None:
@@ -52,15 +57,15 @@ def der_length(b: bytes, at: int) -> tuple[int, int] | None:
 
 
 def is_der_key(b: bytes) -> bool:
-    """A sequence that fills ``b``, holds an integer first and parses to its end."""
-    if b[:1] != b"\x30" or not (outer := der_length(b, 0)) or outer[1] != len(b) or b[outer[0]:outer[0] + 1] != b"\x02":
+    """A sequence that fills ``b`` and holds a version, 0 or 1, and then the fields of a private key."""
+    if b[:1] != b"\x30" or not (outer := der_length(b, 0)) or outer[1] != len(b) or b[outer[0]:outer[0] + 3] not in (b"\x02\x01\x00", b"\x02\x01\x01"):
         return False
-    at, parts = outer[0], 0
+    at, tags = outer[0] + 3, b""
     while at < len(b):
-        if not (inner := der_length(b, at)):
+        if len(tags) > 9 or not (inner := der_length(b, at)):
             return False
-        at, parts = inner[1], parts + 1
-    return parts >= 2
+        at, tags = inner[1], tags + b[at:at + 1]
+    return bool(KEY_FIELDS.fullmatch(tags))
 
 
 def is_openssh_key(b: bytes) -> bool:
@@ -77,7 +82,7 @@ def is_openssh_key(b: bytes) -> bool:
 
 def decoded(run: str) -> list[bytes]:
     """The bytes a run may stand for, read as hex and as base64."""
-    found, run = [], "".join(run.split())
+    found, run = [], LINE_ENDS.sub("", run)
     for decode in (binascii.unhexlify, lambda s: base64.b64decode(s + "=" * (-len(s) % 4), validate=True)):
         try:
             found.append(decode(run))
@@ -88,7 +93,8 @@ def decoded(run: str) -> list[bytes]:
 
 def key_in(run: str) -> tuple[int, str] | None:
     """Length and kind of the key that ``run`` holds; its last line may be a word of the text that follows the key."""
-    for size in (len(run), len(run[:run.rfind("\n") + 1].rstrip())):
+    ends = [m.start() for m in LINE_ENDS.finditer(run)]
+    for size in (len(run), *ends[-1:]):
         for b in decoded(run[:size]):
             if kind := "der" if is_der_key(b) else "openssh" if is_openssh_key(b) else None:
                 return size, kind
@@ -98,7 +104,7 @@ def key_in(run: str) -> tuple[int, str] | None:
 def is_signed_token(token: str) -> bool:
     try:
         header = json.loads(base64.urlsafe_b64decode((part := token.split(".")[0]) + "=" * (-len(part) % 4)))
-    except ValueError:
+    except (ValueError, RecursionError):  # no header nests that deeply
         return False
     return isinstance(header, dict) and isinstance(header.get("alg"), str)
 
