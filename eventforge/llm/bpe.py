@@ -12,6 +12,7 @@ import base64
 from array import array
 from collections.abc import Callable
 from functools import lru_cache
+from heapq import heapify, heappop, heappush
 
 import pandas as pd
 from pyspark.sql import Column
@@ -26,10 +27,48 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(piece): int(rank) for piece, rank in map(bytes.split, f)}
 
 
+#: From this length on, the next pair to merge comes from a heap instead of a search through all pairs.
+LONG = 200
+
+
+def merged_long(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
+    """The ids of one long piece, in time almost proportional to its length."""
+    end = len(piece)
+    after, before = list(range(1, end + 1)), list(range(-1, end))  # where the parts next to the one at each place start
+    waiting = [ranks.get(piece[i:i + 2]) for i in range(end)]
+    waiting[-1] = None
+    pairs = [(r, i) for i, r in enumerate(waiting) if r is not None]
+    heapify(pairs)
+
+    def offer(i: int) -> None:
+        middle = after[i]
+        waiting[i] = r = ranks.get(piece[i:after[middle]]) if middle < end else None
+        if r is not None:
+            heappush(pairs, (r, i))
+
+    while pairs:
+        r, i = heappop(pairs)
+        if waiting[i] != r:  # one of its parts has changed since
+            continue
+        gone = after[i]
+        after[i], waiting[gone] = after[gone], None
+        before[after[i]] = i
+        offer(i)
+        if i:
+            offer(before[i])
+    found, i = [], 0
+    while i < end:
+        found.append(ranks[piece[i:after[i]]])
+        i = after[i]
+    return found
+
+
 def merged(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
     """The ids of one piece."""
     if piece in ranks:
         return [ranks[piece]]
+    if len(piece) >= LONG:
+        return merged_long(piece, ranks)
     parts = [piece[i:i + 1] for i in range(len(piece))]
     none = len(ranks) + 1
     unions = [ranks.get(a + b, none) for a, b in zip(parts, parts[1:])]

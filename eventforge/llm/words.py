@@ -11,6 +11,8 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 #: A space between two other non-space characters always starts a new piece, so texts can be cut there.
 WORD_GAP = re.compile(r" (?<=\S )(?=\S)")
 REMEMBERED = 400_000
+#: Longer words are rare, and take too much memory to be remembered.
+LONGEST = 200
 
 
 def word_encoder(encode: Callable[[str], bytes], split: str = SPLIT) -> Callable[[str], bytes]:
@@ -21,12 +23,16 @@ def word_encoder(encode: Callable[[str], bytes], split: str = SPLIT) -> Callable
     import regex
 
     pieces = regex.compile(split).findall
-    piece = lru_cache(REMEMBERED)(encode)
-    word = lru_cache(REMEMBERED)(lambda w: b"".join(map(piece, pieces(" " + w))))
+    short = lru_cache(REMEMBERED)(encode)
+    piece = lambda p: short(p) if len(p) <= LONGEST else encode(p)
+    divided = lambda w: b"".join(map(piece, pieces(w)))
+    word = lru_cache(REMEMBERED)(lambda w: divided(" " + w))
 
     def code(text: str) -> bytes:
         first, *others = WORD_GAP.split(text)
-        return b"".join(map(piece, pieces(first))) + b"".join(map(word, others))
+        if max(map(len, others), default=0) > LONGEST:
+            return divided(first) + b"".join(word(w) if len(w) <= LONGEST else divided(" " + w) for w in others)
+        return divided(first) + b"".join(map(word, others))
 
     return code
 

@@ -1,4 +1,5 @@
 import os
+import random
 
 from pyspark.sql import functions as F
 
@@ -23,3 +24,14 @@ def test_equals_a_library_and_round_trips(spark, odd_docs, data):
 def test_null_ids_stay_null(spark):
     got = spark.createDataFrame([(None,), (bytearray(),)], "ids binary").select(bpe.decode(F.col("ids"), FILE)).collect()
     assert {r[0] if r[0] is None else bytes(r[0]) for r in got} == {None, b""}
+
+
+def test_long_text_without_a_space():
+    import tiktoken
+
+    ranks, rng = bpe.read_ranks(FILE), random.Random(2)
+    library = tiktoken.Encoding("test", pat_str=bpe.SPLIT, mergeable_ranks=ranks, special_tokens={})
+    for text in ("".join(rng.choices("acgt", k=20_000)), "a" * 5000, "".join(rng.choices("etaoin", k=bpe.LONG)), "ab" * 3000 + "é" * 300):
+        assert bpe.merged(text.encode(), ranks) == library.encode_ordinary(text)
+    letters = "".join(rng.choices("acgt", k=1_000_000)).encode()
+    assert b"".join(map({r: p for p, r in ranks.items()}.__getitem__, bpe.merged(letters, ranks))) == letters
