@@ -10,7 +10,8 @@ their q-grams, and the shared ones lie on neighbouring diagonals.  Documents
 are therefore searched for places dense in benchmark q-grams, the q-grams
 there are counted per item in overlapping diagonal bands, and every passage of
 the item that reaches the bound in a band is aligned, wherever it starts.  This
-loses no match.
+loses no match.  Long stretches that only repeat themselves are shortened first,
+as each of their passages needs to be compared once.
 
 Documents are never shuffled.  The benchmark is sent to the tasks in blocks
 of bounded size.
@@ -49,6 +50,10 @@ SIEVE_BITS = 21
 #: Passages aligned at once.
 ALIGNED = 20_000
 GAP = b"\0" * (PASSAGE + EDITS + Q)
+#: Text that repeats itself after up to so many bytes is searched once.
+LONGEST_PERIOD = 16
+#: Pairs of equal q-grams compared at once.
+PAIRS = 3_000_000
 
 
 def ascii_marks(text: str) -> str:
@@ -80,6 +85,24 @@ def grams_of(b: bytes) -> np.ndarray:
     return grams
 
 
+def without_repeats(b: bytes) -> np.ndarray:
+    """The positions of ``b`` that are left when the middle of each long periodic stretch is taken out.
+
+    Enough of both ends stays for every different passage that the stretch
+    takes part in, and for the first and the last place where it occurs.
+    """
+    at, keep = np.arange(len(b)), len(GAP) + 2 * LONGEST_PERIOD
+    for period in range(1, LONGEST_PERIOD + 1):
+        text = np.frombuffer(b, np.uint8)[at]
+        breaks = np.flatnonzero(np.concatenate([[True], text[period:] != text[:-period], [True]])) if len(text) > period else np.empty(0, np.int64)
+        kept = np.ones(len(at), bool)
+        for k in np.flatnonzero(np.diff(breaks) > 2 * keep + period):
+            start, size = breaks[k] + keep, breaks[k + 1] - breaks[k] - 2 * keep
+            kept[start:start + size // period * period] = False
+        at = at[kept]
+    return at
+
+
 def sieve_slot(grams: np.ndarray) -> np.ndarray:
     return (grams * MIX) >> np.uint64(64 - SIEVE_BITS)
 
@@ -104,7 +127,7 @@ class PassageIndex:
     """
 
     def __init__(self, items: list[tuple[str, str]]):
-        plains = [(i, b) for i, text in items if len(b := plain(text or "")) >= LEAST_CHARS]
+        plains = [(i, np.frombuffer(b, np.uint8)[without_repeats(b)].tobytes()) for i, text in items if len(b := plain(text or "")) >= LEAST_CHARS]
         self.items, texts = [i for i, _ in plains], [b for _, b in plains]
         self.text = np.frombuffer(b"".join(texts), np.uint8)
         self.size = np.array([len(b) for b in texts], np.int64)
@@ -143,10 +166,11 @@ class PassageIndex:
         start = np.repeat(low - (np.cumsum(n) - n), n) + np.arange(n.sum())
         return np.repeat(item, n), np.repeat((band - 1) * half[item] + least, n), start
 
-    def matches(self, b: bytes) -> list[tuple[int, int, int, int]]:
-        """(item, start, end, edits) of all passages in ``b``; starts may be off by the edit budget."""
+    def matches(self, b: bytes) -> np.ndarray:
+        """Rows of item, start, end and edits of all passages in ``b``; starts may be off by the edit budget."""
+        none = np.empty((0, 4), np.int64)
         if len(b) < Q or not self.items:
-            return []
+            return none
         grams = grams_of(b)
         hit = self.sieve[sieve_slot(grams)]
         near = np.append(0, np.cumsum(hit))
@@ -154,7 +178,7 @@ class PassageIndex:
         ends = np.minimum(np.arange(len(hit)) + span, len(hit))
         dense = np.flatnonzero(near[ends] - near[:-1] >= self.bound.min())
         if not len(dense):
-            return []
+            return none
         cover = np.zeros(len(hit) + 1, np.int32)
         np.add.at(cover, dense, 1)
         np.add.at(cover, ends[dense], -1)
@@ -163,11 +187,13 @@ class PassageIndex:
         same = self.grams[row] == grams[at]
         at, row = at[same], row[same]
         if not len(at):
-            return []
+            return none
         n = self.count[row]
+        if n.sum() > PAIRS and len(b) > 4 * len(GAP):
+            return self.matches_in_parts(b)
         post = np.repeat(self.first[row] - np.append(0, np.cumsum(n)[:-1]), n) + np.arange(n.sum())
         item, low, start = self.candidates(self.item[post], np.repeat(at, n) - self.offset[post], self.offset[post])
-        found, text = [], np.frombuffer(b, np.uint8)
+        found, text = [none], np.frombuffer(b, np.uint8)
         for size in np.unique(self.length[item]):
             mine = np.flatnonzero(self.length[item] == size)
             for part in np.split(mine, range(ALIGNED, len(mine), ALIGNED)):
@@ -176,25 +202,39 @@ class PassageIndex:
                 edits, best = least_edits(patterns, text, where, 2 * max(1, int(size) * EDITS // PASSAGE) + 1)
                 good = edits <= self.budget[item[part]]
                 begin = (where + best)[good]
-                found += zip(item[part][good].tolist(), np.maximum(begin, 0).tolist(), np.minimum(begin + size, len(b)).tolist(), edits[good].tolist(), strict=True)
-        return found
+                found.append(np.column_stack([item[part][good], np.maximum(begin, 0), np.minimum(begin + size, len(b)), edits[good]]))
+        return np.concatenate(found)
+
+    def matches_in_parts(self, b: bytes) -> np.ndarray:
+        """``matches`` of a text that shares very many q-grams with the items: without its repeats, or else in two halves."""
+        kept = without_repeats(b)
+        if len(kept) < len(b):
+            item, start, end, edits = self.matches(np.frombuffer(b, np.uint8)[kept].tobytes()).T
+            return np.column_stack([item, kept[start], kept[end - 1] + 1, edits])
+        half = len(b) // 2
+        return np.concatenate([self.matches(b[:half + len(GAP)]), self.matches(b[half:]) + [0, half, half, 0]])
 
     def search(self, texts: list[str]) -> list[list[dict]]:
         """The leaks of each text, one per item, with code-point offsets."""
         result: list[list[dict]] = [[] for _ in texts]
         for s in slices(texts):
             forms = [plain(t) for t in texts[s]]
-            starts = np.cumsum([0] + [len(f) + len(GAP) for f in forms])
-            spans: dict[tuple[int, int], list[int]] = {}
-            for item, start, end, edits in self.matches(GAP.join(forms)):
-                doc = int(np.searchsorted(starts, (start + end) // 2, "right")) - 1
-                at = [max(start - starts[doc], 0), min(end - starts[doc], len(forms[doc])), edits]
-                old = spans.setdefault((doc, item), at)
-                spans[doc, item] = [min(old[0], at[0]), max(old[1], at[1]), min(old[2], edits)]
-            for doc in {d for d, _ in spans}:
-                where = plain_positions(texts[s][doc])
-                result[s.start + doc] = [{"item": self.items[i], "start": int(where[a]), "end": int(where[b - 1]) + 1, "edits": e}
-                                         for (d, i), (a, b, e) in sorted(spans.items()) if d == doc]
+            sizes = np.array([len(f) for f in forms])
+            starts = np.cumsum(sizes + len(GAP)) - sizes - len(GAP)
+            item, start, end, edits = self.matches(GAP.join(forms)).T
+            doc = np.searchsorted(starts, (start + end) // 2, "right") - 1
+            order = np.lexsort((item, doc))
+            doc, item, edits = doc[order], item[order], edits[order]
+            start, end = np.maximum(start[order] - starts[doc], 0), np.minimum(end[order] - starts[doc], sizes[doc])
+            first = np.flatnonzero(np.diff(doc, prepend=-1) | np.diff(item, prepend=-1))
+            if not len(first):
+                continue
+            spans = (doc[first], item[first], np.minimum.reduceat(start, first), np.maximum.reduceat(end, first), np.minimum.reduceat(edits, first))
+            last, at = -1, np.empty(0, np.int64)
+            for d, i, a, b, e in zip(*map(np.ndarray.tolist, spans), strict=True):
+                if d != last:
+                    last, at = d, plain_positions(texts[s][d])
+                result[s.start + d].append({"item": self.items[i], "start": int(at[a]), "end": int(at[b - 1]) + 1, "edits": e})
         return result
 
 

@@ -1,5 +1,7 @@
 import random
 
+import numpy as np
+
 from eventforge.llm import decontaminate as D
 
 
@@ -48,6 +50,33 @@ def test_finds_excerpts_at_every_offset():
     assert index.search([item[:70] + " " + words(rng, 30), short[:40], item[-D.PASSAGE:]])[:2] == [[], []]
 
 
+def test_repetitive_texts():
+    rng = random.Random(9)
+    tail = words(rng, 60)
+    index = D.PassageIndex([("zeros", "0" * 300), ("pairs", "ab" * 5000), ("mixed", "0" * 60 + tail[:60]), ("words", words(rng, 40))])
+    head = words(rng, 20) + " "
+    ((zeros,), (mixed, more), none, (pairs,)) = index.search([head + "0" * 200_000 + " end", head + "0" * 100_000 + tail, "xyz" * 100_000, "ba" * 100_000])
+    assert zeros["item"] == "zeros" and zeros["edits"] == 0 and abs(zeros["start"] - len(head)) <= D.EDITS and abs(zeros["end"] - len(head) - 200_000) <= D.EDITS
+    assert {mixed["item"], more["item"]} == {"zeros", "mixed"} and none == []
+    assert (pairs["item"], pairs["start"], pairs["end"]) == ("pairs", 0, 200_000)
+
+
+def test_shortened_repeats_change_no_result(monkeypatch):
+    rng = random.Random(11)
+    part = lambda: (rng.choice(["0", "ab", "abc ", "x1y2z"]) * 700)[:rng.randrange(50, 500)] + words(rng, 12)
+    items, texts = [(str(k), part() + part()) for k in range(2)], [part() + part() for _ in range(4)]
+    short = D.PassageIndex(items)
+    monkeypatch.setattr(D, "PAIRS", 20_000)
+    found = short.search(texts)
+    monkeypatch.setattr(D, "PAIRS", 10**12)
+    monkeypatch.setattr(D, "without_repeats", lambda b: np.arange(len(b)))
+    whole = D.PassageIndex(items).search(texts)
+    near = lambda a, b: a["item"] == b["item"] and a["edits"] == b["edits"] and max(abs(a["start"] - b["start"]), abs(a["end"] - b["end"])) <= 2 * D.EDITS
+    assert sum(map(len, whole)) > 2
+    for a, b in zip(found, whole, strict=True):
+        assert len(a) == len(b) and all(map(near, a, b))
+
+
 def test_typographic_marks_do_not_hide_a_copy():
     item = "\"It's late,\" said the miller's son - \"we'll leave at dawn!\" \"Don't wait,\" she said, \"I'd rather stay; it's warm here, isn't it?\""
     text = item.replace("'", "\u2019").replace(' "', " \u201c").replace('"', "\u201d").replace("!", "\u00a0!").replace(" - ", " \u2013 ")
