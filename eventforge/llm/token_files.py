@@ -32,6 +32,8 @@ from .storage import small_batches
 from .words import word_encoder
 
 DOCS_PER_READ = 2_000
+#: Tokens returned at once.
+TOKENS_PER_BATCH = 8_000_000
 #: Stands for a missing doc_id in the files.
 NO_ID = -2**63
 
@@ -112,11 +114,14 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
                 ids = np.memmap(f"{name}.bin", f"<u{r['width']}", "r")
                 to = min(r["first"] + DOCS_PER_READ, r["docs"])
                 ends = np.memmap(f"{name}.idx", "<i8", "r")[r["first"]:to + 1]
-                doc = np.memmap(f"{name}.doc", "<i8", "r")[r["first"]:to]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(doc, mask=doc == NO_ID), pa.array(ends[:-1] + r["base"]), pa.array(np.diff(ends)),
-                     pa.array([ids[a:b].astype("<u4").tobytes() for a, b in zip(ends[:-1], ends[1:], strict=True)], pa.binary())],
-                    ["doc_id", "start", "n_tokens", "ids"])
+                docs = np.memmap(f"{name}.doc", "<i8", "r")[r["first"]:to]
+                full = np.flatnonzero(np.diff((ends[1:] - ends[0]) // TOKENS_PER_BATCH)) + 1
+                for doc, end in zip(np.split(docs, full), np.split(ends[1:], full), strict=True):
+                    begin = np.append(ends[np.searchsorted(ends, end[0]) - 1], end[:-1])
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(doc, mask=doc == NO_ID), pa.array(begin + r["base"]), pa.array(end - begin),
+                         pa.array([ids[a:b].astype("<u4").tobytes() for a, b in zip(begin, end, strict=True)], pa.binary())],
+                        ["doc_id", "start", "n_tokens", "ids"])
 
     parts = spark.read.schema("part long, docs long, tokens long, width long, base long").parquet(f"{folder}/manifest")
     reads = parts.withColumn("first", F.explode(F.sequence(F.lit(0).cast("long"), F.col("docs") - 1, F.lit(DOCS_PER_READ).cast("long"))))
