@@ -23,6 +23,7 @@ from .draws import _name, normal_sql, uniform_sql
 
 EMIT_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss.SSS"
 GAMMA_CANDIDATES = 12
+KEY_CANDIDATES = 40
 _TINY = 4.9e-324
 
 
@@ -106,3 +107,36 @@ def scaled_step(mean: float, scale: float, alpha: float, beta: float, seed: int,
     s = _name(seq)
     p = gamma_sql(alpha, beta, seed, f"{tag}.precision", s)
     return F.expr(f"{_lit(mean)} + {_lit(scale)} * {normal_sql(seed, tag, s)} / sqrt({p})")
+
+
+def skewed_key_sql(size: int, skew: float, seed: int, tag: str, seq: str) -> str:
+    """SQL for an integer key in [0, size) with P(k) proportional to (k + 1) ** -skew.
+
+    Rejection-inversion after Hoermann and Derflinger: a uniform draw is
+    mapped through the inverse of the integral of x ** -skew and rounded to a
+    key, which is accepted if the draw lies under the key's bar.  This needs no
+    table, so a domain of any size costs the same.  More than two thirds of
+    the candidates are accepted, so all ``KEY_CANDIDATES`` fail once in more
+    than 10**19 draws, which then take key 0.
+    """
+    if size <= 0 or skew < 0:
+        raise ValueError("skewed key needs size > 0 and skew >= 0")
+    if skew == 0:
+        return f"CAST(least(floor({uniform_sql(seed, tag, seq)} * {size}), {size - 1}) AS BIGINT)"
+    rest = 1.0 - skew
+    flat = abs(rest) < 1e-9
+    area = (lambda x: math.log(x)) if flat else (lambda x: math.expm1(rest * math.log(x)) / rest)
+    back = (lambda a: math.exp(a)) if flat else (lambda a: math.exp(math.log1p(rest * a) / rest))
+    area_sql = "ln({})" if flat else f"(expm1({_lit(rest)} * ln({{}})) / {_lit(rest)})"
+    back_sql = "exp({})" if flat else f"exp(log1p({_lit(rest)} * {{}}) / {_lit(rest)})"
+    top, span = area(size + 0.5), area(1.5) - 1.0 - area(size + 0.5)
+    sure = 2.0 - back(area(2.5) - 2.0 ** -skew)  # keys this close above their draw are always accepted
+    drawn = f"{_lit(top)} + {_lit(span)} * {uniform_sql(seed, tag, seq, 'i')}"
+    accepted = f"k - {back_sql.format('a')} <= {_lit(sure)} OR a >= {area_sql.format('(k + 0.5D)')} - pow(k, {_lit(-skew)})"
+    key = f"transform(array(least(greatest(floor({back_sql.format('a')} + 0.5D), 1), {size})), k -> CASE WHEN {accepted} THEN k END)[0]"
+    candidate = f"transform(array({drawn}), a -> {key})[0]"
+    return f"(coalesce(aggregate(sequence(0, {KEY_CANDIDATES - 1}), CAST(NULL AS BIGINT), (found, i) -> coalesce(found, {candidate})), 1) - 1)"
+
+
+def skewed_key(size: int, skew: float, seed: int, tag: str, seq: Column | str) -> Column:
+    return F.expr(skewed_key_sql(size, skew, seed, tag, _name(seq)))

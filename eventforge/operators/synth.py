@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from ..functions import samplers as smp
 from ..functions.events import encode_json
-from .draw_tables import add_nearby_location, add_skewed_key, place_candidates
+from .draw_tables import PlaceList, add_nearby_location, place_list
 from .specs import validate_specs
 from .walks import walk_positions
 
@@ -87,15 +87,6 @@ def spec_catalog(specs: DataFrame, places: DataFrame) -> SpecCatalog:
     return cat
 
 
-def load_spec(specs: DataFrame, places: DataFrame, spec_id: int) -> list[Field]:
-    """Validate spec ``spec_id`` with the full checks and return its fields.
-
-    Raises ValueError with the error codes when the spec is invalid, before
-    any record is made.
-    """
-    return spec_catalog(specs.where(F.col("spec_id") == spec_id), places).fields(spec_id)
-
-
 def elapsed_micros(seq: Column, qps: int) -> Column:
     """``seq / qps`` seconds in whole microseconds, in integers so that it is exact at any count."""
     whole, rest = F.call_function("div", seq, F.lit(qps)), F.pmod(seq, F.lit(qps))
@@ -147,16 +138,28 @@ def _gamma_params(p: dict) -> tuple[float, float]:
     return float(p["alpha"]), float(p["beta"])
 
 
-def synthesize_records(ticks_df: DataFrame, fields: list[Field], places: DataFrame, seed: int = DEFAULT_SEED,
+def place_lists(fields: list[Field], places: DataFrame) -> dict[str, PlaceList]:
+    """The places each location field draws from; made once, they serve all micro-batches of a run."""
+    found = {}
+    for f in fields:
+        if f.cls == "zip":
+            lat, lon = (float(x) for x in f.params["near"].split(","))
+            found[f.name] = place_list(places, lat, lon, float(f.params["milesFrom"]))
+    return found
+
+
+def synthesize_records(ticks_df: DataFrame, fields: list[Field], places: DataFrame | dict[str, PlaceList], seed: int = DEFAULT_SEED,
                        num_walks: int = 1, stream: str = "", walk_start: DataFrame | None = None) -> DataFrame:
     """``seq, tick_ts`` plus one typed column per spec field, in spec order.
 
+    ``places`` is the table of places, or what ``place_lists`` made of it.
     ``stream`` prefixes every draw tag so independent record streams can
     share a seed.  ``num_walks`` walks interleave by ``seq % num_walks`` and
     begin at ``walk_start`` (see ``walk_positions``).  They come first, as
     they read their input twice, and only then the lookups.
     """
     df = ticks_df
+    near = place_lists(fields, places) if isinstance(places, DataFrame) else places
     seq = F.col("seq")
     if walks := [f.name for f in walk_fields(fields)]:
         steps = walk_steps(df, fields, seed, num_walks, stream)
@@ -165,7 +168,7 @@ def synthesize_records(ticks_df: DataFrame, fields: list[Field], places: DataFra
         tag = f"{stream}{f.name}"
         p = f.params
         if f.cls == "foreign-key":
-            df = add_skewed_key(df, f.name, int(p["size"]), float(p.get("skew", 0.0)), seed, tag)
+            df = df.withColumn(f.name, smp.skewed_key(int(p["size"]), float(p.get("skew", 0.0)), seed, tag, seq))
         elif f.cls == "string":
             df = df.withColumn(f.name, smp.weighted_choice(list(p["dist"].items()), seed, tag, seq))
         elif f.cls == "current-time":
@@ -176,12 +179,7 @@ def synthesize_records(ticks_df: DataFrame, fields: list[Field], places: DataFra
             a, b = _gamma_params(p)
             df = df.withColumn(f.name, smp.gamma(a, b, seed, tag, seq))
         elif f.cls == "zip":
-            lat, lon = [float(x) for x in p["near"].split(",")]
-            miles = float(p["milesFrom"])
-            names = [s.strip() for s in p["fields"].split(",")]
-            cand = place_candidates(places, lat, lon, miles)
-            n = cand.count()
-            df = add_nearby_location(df, f.name, cand, n, names, seed, tag)
+            df = add_nearby_location(df, f.name, near[f.name], [s.strip() for s in p["fields"].split(",")], seed, tag)
         elif f.cls != "random-walk":
             raise ValueError(f"unknown field class {f.cls!r}")
     return df.select("seq", "tick_ts", *[f.name for f in fields])

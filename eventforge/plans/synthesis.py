@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import synth as sy
-from ..operators.draw_tables import add_nearby_location, add_skewed_key, place_candidates
+from ..operators.draw_tables import add_nearby_location
 from ..operators.specs import current_versions, validate_specs
 from ..operators.walks import walk_positions
 from ..functions import samplers as smp
@@ -30,13 +30,6 @@ def topic_volume(spark: SparkSession, data_dir: str) -> int:
     return messages.count()
 
 
-def current_spec_id(specs: DataFrame, places: DataFrame, name: str) -> int:
-    row = current_versions(specs, places).where(F.col("spec_name") == name).first()
-    if row is None:
-        raise ValueError(f"no field spec named {name!r}")
-    return int(row["spec_id"])
-
-
 def _spec(spark: SparkSession, data_dir: str, name: str = BACKFILL_SPEC):
     specs, places = tables(spark, data_dir, "field_specs", "places")
     catalog = sy.spec_catalog(specs, places)
@@ -80,9 +73,8 @@ def skewed_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keys drawn by the current web_actors spec's foreign-key field."""
     fields, _ = _spec(spark, data_dir)
     f = _field(fields, "foreign-key")
-    df = add_skewed_key(_seqs(spark, data_dir), "key", int(f.params["size"]), float(f.params.get("skew", 0.0)),
-                        SEED, f.name)
-    return df.select("seq", "key")
+    key = smp.skewed_key(int(f.params["size"]), float(f.params.get("skew", 0.0)), SEED, f.name, F.col("seq"))
+    return _seqs(spark, data_dir).select("seq", key.alias("key"))
 
 
 def weighted_choice(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -135,10 +127,8 @@ def nearby_location(spark: SparkSession, data_dir: str) -> DataFrame:
     """Places drawn by the current web_actors spec's zip field."""
     fields, places = _spec(spark, data_dir)
     f = _field(fields, "zip")
-    lat, lon = [float(x) for x in f.params["near"].split(",")]
-    cand = place_candidates(places, lat, lon, float(f.params["milesFrom"]))
     names = [s.strip() for s in f.params["fields"].split(",")]
-    return add_nearby_location(_seqs(spark, data_dir), "location", cand, cand.count(), names, SEED, f.name) \
+    return add_nearby_location(_seqs(spark, data_dir), "location", sy.place_lists([f], places)[f.name], names, SEED, f.name) \
         .select("seq", "location")
 
 

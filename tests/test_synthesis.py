@@ -7,7 +7,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from eventforge.functions import samplers as smp
-from eventforge.operators.draw_tables import add_skewed_key
 from eventforge.operators.synth import parse_fields, synthesize_records, ticks
 from eventforge.operators.walks import walk_positions
 
@@ -21,7 +20,7 @@ def _harmonic(size, a):
 
 @pytest.mark.parametrize("skew", [0.0, 1.0, 3.0])
 def test_skewed_key_shares(spark, skew):
-    df = add_skewed_key(spark.range(N).withColumnRenamed("id", "seq"), "k", 10_000, skew, 7, "user_id")
+    df = spark.range(N).select(smp.skewed_key(10_000, skew, 7, "user_id", "id").alias("k"))
     counts = dict(df.groupBy("k").count().where("k < 10").collect())
     total = df.count()
     assert total == N
@@ -35,9 +34,21 @@ def test_skewed_key_shares(spark, skew):
     assert df.agg(F.min("k"), F.max("k")).first() >= (0, 0)
 
 
+@pytest.mark.parametrize("size,skew", [(10_000, 0.5), (10_000, 1.2), (10**9, 1.0), (10**9, 0.7), (1, 2.0), (2, 1.0)])
+def test_skewed_key_ranges_of_any_domain(spark, size, skew):
+    keys = np.array([r[0] for r in spark.range(N).select(smp.skewed_key(size, skew, 3, "k", "id")).collect()])
+    assert keys.min() >= 0 and keys.max() < size
+    few = np.arange(1, min(size, 10**6) + 1, dtype=float) ** -skew
+    area = lambda x: math.log(x) if skew == 1 else x ** (1 - skew) / (1 - skew)
+    total = few.sum() + (area(size + 0.5) - area(10**6 + 0.5) if size > 10**6 else 0)
+    for upto in (1, 2, 10, 1000, 10**6):
+        p = min(1.0, few[:upto].sum() / total)
+        assert abs((keys < upto).mean() - p) <= 4 * math.sqrt(p * (1 - p) / N) + 1e-9, upto
+
+
 def test_skewed_key_same_rows_for_any_partitioning(spark):
-    a = add_skewed_key(spark.range(0, 5000, 1, 3).withColumnRenamed("id", "seq"), "k", 10_000, 1.0, 1, "u")
-    b = add_skewed_key(spark.range(0, 5000, 1, 11).withColumnRenamed("id", "seq"), "k", 10_000, 1.0, 1, "u")
+    a = spark.range(0, 5000, 1, 3).select("id", smp.skewed_key(10_000, 1.0, 1, "u", "id"))
+    b = spark.range(0, 5000, 1, 11).select("id", smp.skewed_key(10_000, 1.0, 1, "u", "id"))
     assert sorted(a.collect()) == sorted(b.collect())
 
 
