@@ -130,7 +130,7 @@ def _typed(messages: DataFrame, keep: tuple[str, ...]) -> DataFrame:
     utext = F.col("_user")
     user = (F.when(utype.isin("BIGINT", "INT", "SMALLINT", "TINYINT"),
                    F.try_variant_get(v, "$.user_id", "bigint"))
-            .when((utype == "STRING") & utext.rlike(r"^[0-9]+$"), utext.try_cast("bigint")))
+            .when((utype == "STRING") & utext.rlike(r"^[0-9]+\z"), utext.try_cast("bigint")))
     no_user = u.isNull() | (utype == "VOID")
     reason = (F.when(v.isNull(), F.lit(MALFORMED))
               .when(no_user, F.lit(NO_USER))

@@ -14,8 +14,8 @@ from ..functions.events import DECIMAL_TEXT, MEASURES, encode_json
 from ..functions.timeparse import add_seconds, event_time, window_start
 
 EVENT_COLUMNS = ("ts", "user_id", "actor", "location", *MEASURES)
-_ISO_SHAPE = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}\.\d{3}Z$"
-_PLAIN_SHAPE = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\.\d{3}$"
+_ISO_SHAPE = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}\.\d{3}Z\z"
+_PLAIN_SHAPE = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\.\d{3}\z"
 
 
 def encode_events(events: DataFrame) -> DataFrame:

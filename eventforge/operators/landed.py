@@ -21,7 +21,7 @@ from .decode import decode_payload
 
 def clean_line(value: Column) -> Column:
     """The line without a trailing carriage return and a leading byte-order mark."""
-    return F.regexp_replace(F.regexp_replace(value, "\r$", ""), "^\ufeff", "")
+    return F.regexp_replace(F.regexp_replace(value, r"\r\z", ""), "^\ufeff", "")
 
 
 def published_lines(lines: DataFrame) -> DataFrame:

@@ -12,125 +12,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.events import field_kind, variant_kind_sql
 from ..functions.geo import points_within
+from .spec_checks import facts_sql, near_part_sql, num, params_ok_sql, spec_codes_sql, text
 
-# Sampler classes and the parameters each accepts besides name and class.
-CLASS_PARAMETERS = {
-    "foreign-key": ("size", "skew"),
-    "string": ("dist",),
-    "current-time": (),
-    "sin": (),
-    "random-walk": ("s", "sd", "mean", "precision"),
-    "gamma": ("alpha", "beta", "dof"),
-    "zip": ("near", "milesFrom", "fields"),
-}
-LOCATION_FIELDS = ("zip", "latitude", "longitude")
 SPARK_TYPES = {"foreign-key": "bigint", "string": "string", "current-time": "string",
                "sin": "double", "random-walk": "double", "gamma": "double"}
 
-_NUMBER_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
-_NEAR = r"^\s*([+-]?[0-9]+(?:\.[0-9]*)?)\s*,\s*([+-]?[0-9]+(?:\.[0-9]*)?)\s*$"
-
-
-def _kind(path: str, col: str = "f") -> Column:
-    """Kind of field ``path`` of a field object: 'missing' when absent."""
-    return F.coalesce(field_kind(col, path), F.lit("missing"))
-
-
-def _get(obj: Column, key: str) -> Column:
-    return F.try_variant_get(obj, f"$.{key}", "variant")
-
-
-# Parameters whose kind and numeric value are projected once per field object.
-_FACT_PARAMS = ("size", "skew", "dist", "s", "sd", "mean", "precision", "alpha", "beta", "dof",
-                "near", "milesFrom", "fields")
-_PRECISION_PARAMS = ("alpha", "beta", "dof")
-
-
-def _facts(f: Column) -> list[Column]:
-    """Kind (``k_``) and double (``n_``) of each parameter, plus the nested precision's."""
-    cols = []
-    for p in _FACT_PARAMS:
-        cols.append(_kind(p).alias(f"k_{p}"))
-        cols.append(F.try_variant_get(f, f"$.{p}", "double").alias(f"n_{p}"))
-    for p in _PRECISION_PARAMS:
-        cols.append(_kind(f"precision.{p}").alias(f"k_p_{p}"))
-        cols.append(F.try_variant_get(f, f"$.precision.{p}", "double").alias(f"n_p_{p}"))
-    cols.append(F.try_variant_get(f, "$.precision.class", "string").alias("p_class"))
-    cols.append(F.map_keys(F.try_variant_get(f, "$.precision", "map<string,variant>")).alias("p_keys"))
-    dist = F.try_variant_get(f, "$.dist", "map<string,variant>")
-    cols.append(F.size(dist).alias("dist_size"))
-    x_kind = variant_kind_sql("try_variant_get(x, '$', 'variant')")
-    cols.append(F.expr(f"forall(map_values(try_variant_get(f, '$.dist', 'map<string,variant>')), "
-                       f"x -> {x_kind} = 'number' AND try_variant_get(x, '$', 'double') > 0)").alias("dist_ok"))
-    cols.append(F.when(_kind("near") == "string", F.try_variant_get(f, "$.near", "string")).alias("near"))
-    cols.append(F.when(_kind("fields") == "string", F.try_variant_get(f, "$.fields", "string"))
-                .alias("fields_text"))
-    return cols
-
-
-def _num(key: str) -> Column:
-    """Double of a numeric parameter, NULL when missing or not a number."""
-    return F.when(F.col(f"k_{key}") == "number", F.col(f"n_{key}"))
-
-
-def _absent(key: str) -> Column:
-    return F.col(f"k_{key}") == "missing"
-
-
-def _gamma_ok(prefix: str = "") -> Column:
-    """A gamma parameter set: alpha and beta both > 0, or dof > 0, not both forms."""
-    a, b, d = _num(prefix + "alpha"), _num(prefix + "beta"), _num(prefix + "dof")
-    pair = (a > 0) & (b > 0) & _absent(prefix + "dof")
-    dof = (d > 0) & _absent(prefix + "alpha") & _absent(prefix + "beta")
-    return F.coalesce(pair, F.lit(False)) | F.coalesce(dof, F.lit(False))
-
-
-def _opt_number(key: str, minimum: float | None = None) -> Column:
-    ok = _num(key).isNotNull()
-    if minimum is not None:
-        ok = ok & (_num(key) >= minimum)
-    return _absent(key) | F.coalesce(ok, F.lit(False))
-
-
-def near_parts(near: Column) -> tuple[Column, Column]:
-    lat = F.when(near.rlike(_NEAR), F.regexp_extract(near, _NEAR, 1).try_cast("double"))
-    lon = F.when(near.rlike(_NEAR), F.regexp_extract(near, _NEAR, 2).try_cast("double"))
-    return lat, lon
-
 
 def location_fields(fields: Column) -> Column:
     """Trimmed names of a comma-separated ``fields`` text, in the given order."""
     return F.transform(F.split(fields, ","), lambda s: F.trim(s))
 
 
-def _params_ok(cls: Column) -> Column:
-    """True when the parameters of a known class are present, typed and in range."""
-    size = _num("size")
-    fk = F.coalesce((size > 0) & (size == F.floor(size)), F.lit(False)) & _opt_number("skew", 0.0)
-    string = F.coalesce(F.col("dist_size") > 0, F.lit(False)) & F.coalesce(F.col("dist_ok"), F.lit(False))
-    prec_ok = _absent("precision") | F.coalesce(
-        (F.col("k_precision") == "object") & (F.col("p_class") == "gamma")
-        & F.forall("p_keys", lambda k: k.isin("class", *_PRECISION_PARAMS))
-        & _gamma_ok("p_"), F.lit(False))
-    walk = _opt_number("s", 0.0) & _opt_number("sd", 0.0) & _opt_number("mean") & prec_ok
-    lat, lon = near_parts(F.col("near"))
-    near_ok = F.coalesce(lat.between(-90, 90) & lon.between(-180, 180), F.lit(False))
-    names = location_fields(F.col("fields_text"))
-    fields_ok = F.coalesce(
-        F.forall(names, lambda s: s.isin(*LOCATION_FIELDS))
-        & (F.size(F.array_distinct(names)) == F.size(names)), F.lit(False))
-    zip_ok = near_ok & F.coalesce(_num("milesFrom") > 0, F.lit(False)) & fields_ok
-    return (F.when(cls == "foreign-key", fk)
-            .when(cls == "string", string)
-            .when(cls.isin("current-time", "sin"), F.lit(True))
-            .when(cls == "random-walk", walk)
-            .when(cls == "gamma", _gamma_ok())
-            .when(cls == "zip", zip_ok)
-            .otherwise(F.lit(True)))
-
-
 def parse_specs(specs: DataFrame) -> DataFrame:
     """Specs with ``v`` (the parsed VARIANT) and ``top_error`` (null_spec, not_json, not_array)."""
     v = F.try_parse_json("spec_json")
@@ -147,18 +40,14 @@ def parse_specs(specs: DataFrame) -> DataFrame:
 def spec_fields_raw(specs: DataFrame) -> DataFrame:
     """One row per field object of every spec that is an array of objects.
 
-    Columns: spec_id, position (1-based), f (the field VARIANT), name,
-    name_ok, class, keys, and the parameter facts used by validation.
+    Columns: spec_id, position (1-based), p (see ``facts_sql``), name, class, keys, and the parameters of a location field.
     """
-    p = parse_specs(specs).where(F.col("top_error").isNull())
-    ex = p.select("spec_id", F.posexplode(F.try_variant_get("v", "$", "array<variant>")).alias("pos", "f"))
+    found = parse_specs(specs).where(F.col("top_error").isNull())
+    ex = found.select("spec_id", F.posexplode(F.expr(facts_sql("try_variant_get(v, '$', 'array<variant>')"))).alias("pos", "p"))
     return ex.select(
-        "spec_id", (F.col("pos") + 1).cast("int").alias("position"), "f",
-        F.try_variant_get("f", "$.name", "string").alias("name"),
-        (_kind("name") == "string").alias("name_ok"),
-        F.try_variant_get("f", "$.class", "string").alias("class"),
-        F.map_keys(F.try_variant_get("f", "$", "map<string,variant>")).alias("keys"),
-        *_facts(F.col("f")))
+        "spec_id", (F.col("pos") + 1).cast("int").alias("position"), "p", F.col("p.value_name").alias("name"), "p.class", "p.keys",
+        F.expr(text("near")).alias("near"), F.expr(near_part_sql(1)).alias("near_lat"), F.expr(near_part_sql(2)).alias("near_lon"),
+        F.expr(num("milesFrom")).alias("miles"), F.col("p.value_fields").alias("fields"))
 
 
 def spec_fields(specs: DataFrame) -> DataFrame:
@@ -171,10 +60,7 @@ def spec_fields(specs: DataFrame) -> DataFrame:
 
 def zip_circles(fields: DataFrame) -> DataFrame:
     """Zip-class fields with a readable near point and numeric radius."""
-    lat, lon = near_parts(F.col("near"))
-    return (fields.where(F.col("class") == "zip")
-            .select("spec_id", "position", "near", lat.alias("near_lat"), lon.alias("near_lon"),
-                    _num("milesFrom").alias("miles"))
+    return (fields.where(F.col("class") == "zip").select("spec_id", "position", "near", "near_lat", "near_lon", "miles")
             .where(F.col("near_lat").isNotNull() & F.col("near_lon").isNotNull() & F.col("miles").isNotNull()))
 
 
@@ -192,16 +78,12 @@ def validate_specs(specs: DataFrame, places: DataFrame) -> DataFrame:
     Field codes are computed on each spec row with array functions; zip
     fields with valid parameters are then checked for places in range.
     """
-    from .spec_checks import near_lat_sql, near_lon_sql, near_sql, num, params_ok_sql, spec_codes_sql
-    elements = "try_variant_get(v, '$', 'array<variant>')"
-    parsed = parse_specs(specs)
-    coded = parsed.withColumn("_codes", F.when(F.col("top_error").isNull(), F.expr(spec_codes_sql(elements))))
-    ex = parsed.where(F.col("top_error").isNull()).select(
-        "spec_id", F.posexplode(F.expr(elements)).alias("position", "f"))
-    zips = ex.where(F.expr("try_variant_get(f, '$.class', 'string') = 'zip'") & F.expr(params_ok_sql()))
-    near = near_sql()
-    circles = zips.select("spec_id", "position", F.expr(near_lat_sql(near)).alias("near_lat"),
-                          F.expr(near_lon_sql(near)).alias("near_lon"), F.expr(num("milesFrom")).alias("miles"))
+    parsed = parse_specs(specs).withColumn("_facts", F.when(F.col("top_error").isNull(), F.expr(facts_sql("try_variant_get(v, '$', 'array<variant>')"))))
+    coded = parsed.withColumn("_codes", F.expr(spec_codes_sql("_facts")))
+    zips = (parsed.select("spec_id", F.posexplode("_facts").alias("position", "p")).where(F.expr("p.class = 'zip'"))
+            .where(F.expr(params_ok_sql())))
+    circles = zips.select("spec_id", "position", F.expr(near_part_sql(1)).alias("near_lat"),
+                          F.expr(near_part_sql(2)).alias("near_lon"), F.expr(num("milesFrom")).alias("miles"))
     hits = zip_candidates(circles, places).select("spec_id", "position").distinct()
     empty = (circles.join(hits, ["spec_id", "position"], "left_anti").select("spec_id").distinct()
              .withColumn("_empty", F.lit(True)))
@@ -216,7 +98,7 @@ def spec_output_schema(specs: DataFrame, places: DataFrame) -> DataFrame:
     """Spark type per field of every valid spec, in spec order."""
     valid = validate_specs(specs, places).where("valid").select("spec_id")
     fields = spec_fields_raw(specs).join(valid, "spec_id", "left_semi")
-    loc = location_fields(F.try_variant_get("f", "$.fields", "string"))
+    loc = location_fields(F.col("fields"))
     struct_type = F.concat(F.lit("struct<"), F.array_join(F.transform(loc, lambda s: F.concat(s, F.lit(":string"))), ","),
                            F.lit(">"))
     types = F.create_map(*[x for c, t in SPARK_TYPES.items() for x in (F.lit(c), F.lit(t))])

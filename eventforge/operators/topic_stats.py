@@ -48,7 +48,7 @@ def ambiguous_user_keys(decoded: DataFrame) -> DataFrame:
     """
     per_text = good_events(decoded).groupBy("user_id").agg(F.count(F.lit(1)).alias("messages"))
     trimmed = F.regexp_replace("user_id", r"^\s+|\s+$", "")
-    canon = F.when(trimmed.rlike(r"^[0-9]+$"), trimmed.try_cast("bigint"))
+    canon = F.when(trimmed.rlike(r"^[0-9]+\z"), trimmed.try_cast("bigint"))
     keyed = per_text.select(canon.alias("canonical"), "user_id", "messages").where(F.col("canonical").isNotNull())
     shared = keyed.groupBy("canonical").agg(F.count(F.lit(1)).alias("_texts")).where(F.col("_texts") > 1)
     return keyed.join(shared.select("canonical"), "canonical", "left_semi")
@@ -86,7 +86,7 @@ def heavy_hitters(decoded: DataFrame, fraction: float = 0.01) -> DataFrame:
 
 def skew_statistics(decoded: DataFrame, domain: int = 10_000) -> DataFrame:
     """Sufficient statistics for the key-skew fit: n and sum of log(k + 1)."""
-    k = F.when(F.col("user_id").rlike(r"^[0-9]+$"), F.col("user_id").try_cast("bigint"))
+    k = F.when(F.col("user_id").rlike(r"^[0-9]+\z"), F.col("user_id").try_cast("bigint"))
     keys = good_events(decoded).select(k.alias("k")).where((F.col("k") >= 0) & (F.col("k") < domain))
     return keys.agg(F.count(F.lit(1)).alias("keys_used"), F.sum(F.log1p(F.col("k").cast("double"))).alias("log_sum"))
 

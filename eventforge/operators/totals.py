@@ -43,9 +43,3 @@ def running_totals_by_batch(df: DataFrame, batch: str, key: str = "user_id", val
                    .agg(F.sum(F.coalesce(F.col(value), F.lit(0.0))).alias("_delta")))
     w = Window.partitionBy(key).orderBy(batch).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return per_batch.select(key, batch, F.sum("_delta").over(w).alias(total))
-
-
-def latest_totals(history: DataFrame, key: str = "user_id", order: str = "batch_id",
-                  total: str = "v1_total") -> DataFrame:
-    """Current total per key from an emission history ordered by ``order``."""
-    return history.groupBy(key).agg(F.max_by(total, order).alias(total))
