@@ -14,9 +14,9 @@ MEASURES = ("v1", "v2", "v3", "v4", "v5", "v6")
 LOCATION_PARTS = ("zip", "latitude", "longitude")
 
 # A JSON number as RFC 8259 writes it: optional minus, no leading zeros, optional fraction and exponent.
-JSON_NUMBER = r"^-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
+JSON_NUMBER = r"^-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
 # Text that reads as a plain decimal coordinate such as "39.51166" or "-98.4".
-DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 
 _NUMERIC_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
 

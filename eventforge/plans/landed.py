@@ -88,4 +88,4 @@ def compact_landed_files(spark: SparkSession, data_dir: str, run_id: str | None
     parts = ld.compacted_parts(kept)
     (parts.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "folder", "part").select("folder", "value")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("folder").text(root))
-    return spark.read.schema("value STRING, folder STRING").text(root).select("folder", "value")
+    return spark.read.schema("value STRING, folder STRING").option("lineSep", "\n").text(root).select("folder", "value")

@@ -8,9 +8,11 @@ available data is consumed; the job returns the table the query wrote.
 
 from __future__ import annotations
 
+import time
 from collections.abc import Callable
+from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.timeparse import add_seconds, parse_window_length, window_start
@@ -19,8 +21,9 @@ from ..operators import synth as sy
 from ..operators.launches import validate_launches
 from ..sources.tables import (ACTOR_EVENTS_SCHEMA, MESSAGES_SCHEMA, TOTALS_HISTORY_SCHEMA, read_stream_table)
 from ..streaming import consumer as cs
+from ..streaming.backlog import Backlog, live_session
 from ..streaming.files import read_published, write_windowed_text as write_files
-from ..streaming.sinks import TOTALS_SCHEMA, append_batch, ensure_table, read_append_table, read_keyed
+from ..streaming.sinks import PARTITIONS, TOTALS_SCHEMA, append_batch, ensure_table, read_append_table, read_keyed
 from ..streaming import synth_stream as ss
 from ..streaming.loader import start_load
 from ..session import read_text, run_folder, run_id_for, write_text
@@ -146,7 +149,7 @@ def _with_utc_text(launches: DataFrame) -> DataFrame:
     return launches.withColumn("submitted_ts", F.col("submitted_ts").cast("string"))
 
 
-def _launch(spark: SparkSession, data_dir: str, job: str, launch_id: int | None = None, first_by: str = "launch_id"):
+def _launch(spark: SparkSession, data_dir: str, job: str, launch_id: int | None = None, first_by: str | Column = "launch_id"):
     """The launch to run: ``launch_id`` if given, else the valid launch of ``job`` with the least ``first_by``.
 
     Raises ValueError with the error codes when the chosen launch (or every
@@ -251,6 +254,48 @@ def synthesize_then_total(spark: SparkSession, data_dir: str) -> DataFrame:
     return cs.current_totals(spark, folder + "/totals", run_id).select("user_id", "v1_total")
 
 
+def load_test_totals(spark: SparkSession, data_dir: str, run_id: str | None = None, seconds: int = 30, stop_after: float = 10.0) -> DataFrame:
+    """Publish the fastest topic launch in real time while the totals consumer reads along, and measure both delays.
+
+    One row per second of due time: ``second, records, publish_delay,
+    total_delay``, the delays of its first record until the micro-batch that
+    publishes it is committed, and until the one that adds it to the totals
+    is.  The producer never ends by itself; here it is stopped once after
+    ``stop_after`` seconds, wherever it is, and started again.  Messages and
+    totals stay in the run's folder.
+    """
+    live = live_session(spark)
+    launch, catalog, places = _launch(live, data_dir, "synthesize_to_topic", first_by=F.desc("qps"))
+    folder, qps = run_folder(live, "load_test_totals", run_id), int(launch["qps"])
+    fields, topic, checkpoint = catalog.fields(catalog.current_id(launch["spec_name"])), folder + "/topic", folder + "/producer"
+    write, now = ss.to_topic(fields, topic, run_id_for(live, checkpoint)), {"processingTime": "0 seconds"}
+    near = sy.place_lists(fields, places)
+    ensure_table(live, topic, MESSAGES_SCHEMA)
+    watch = Backlog()
+    live.streams.addListener(watch)
+    consumer, _ = cs.start_running_totals(live.readStream.schema(f"{MESSAGES_SCHEMA}, {PARTITIONS}").parquet(topic), folder + "/totals", folder + "/consumer", now)
+    sy.synthesize_records(sy.ticks(live, qps, DEFAULT_START, qps), fields, near, SEED).write.format("noop").mode("append").save()  # compiles the plan
+    start = ss.stream_start(live, checkpoint)
+    ticks = ss.tick_stream(live, qps, start).where(F.col("seq") < qps * seconds)
+    began = datetime.fromisoformat(start).replace(tzinfo=timezone.utc).timestamp()
+    producer = ss.start_synthesis(ticks, fields, near, write, checkpoint, now, SEED)
+    try:
+        time.sleep(max(0.0, began + stop_after - time.time()))
+        producer.stop()
+        producer = ss.start_synthesis(ticks, fields, near, write, checkpoint, now, SEED)
+        watch.wait(producer, seconds, timeout=20 * seconds)
+        watch.wait(consumer, qps * seconds, timeout=20 * seconds)
+    finally:
+        producer.stop()
+        consumer.stop()
+        live.streams.removeListener(watch)
+    delays = [(s, watch.reached(producer, s + 1) - began - s, watch.reached(consumer, qps * (s + 1)) - began - s) for s in range(seconds)]
+    second = F.call_function("div", "message_id", F.lit(qps)).cast("int").alias("second")
+    published = spark.read.schema(MESSAGES_SCHEMA).parquet(topic).groupBy(second).agg(F.count("*").alias("records"))
+    measured = spark.createDataFrame([(s, p, max(p, t)) for s, p, t in delays], "second int, publish_delay double, total_delay double")
+    return published.join(F.broadcast(measured), "second").select("second", "records", "publish_delay", "total_delay")
+
+
 def random_walk_stream(spark: SparkSession, data_dir: str, num_walks: int = 4, run_id: str | None = None,
                        rows_per_batch: int = ROWS_PER_BATCH) -> DataFrame:
     """Walks of the web_actors drifting walk field over an endless tick stream, one step per message of the topic.

@@ -126,16 +126,6 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         out.close()
 
 
-def list_files(spark: SparkSession, root: str) -> list[str]:
-    """Every file under ``root`` (recursive), as qualified path strings."""
-    fs, p = _fs(spark, root)
-    it = fs.listFiles(p, True)
-    out = []
-    while it.hasNext():
-        out.append(it.next().getPath().toString())
-    return out
-
-
 def list_dirs(spark: SparkSession, root: str) -> list[str]:
     fs, p = _fs(spark, root)
     if not fs.exists(p):

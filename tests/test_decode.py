@@ -5,6 +5,7 @@ from collections import Counter
 import pytest
 
 from eventforge.operators.decode import dead_letter_report, decode_events, quarantine, typed_events
+from eventforge.operators.topic_stats import skew_statistics
 
 # Made-up payloads for the test, one per decoding rule.
 CASES = [
@@ -36,6 +37,7 @@ CASES = [
     (26, '{"user_id":1e3,"v1":1}', "1e3", 1.0, None),
     (27, '{"user_id":1.50,"v1":1}', "1.50", 1.0, None),
     (28, '{"user_id":-7,"v1":1}\n', "-7", 1.0, None),
+    (29, '{"user_id":7,"v1":"1.5\\n"}', None, None, "bad_measure"),
 ]
 
 
@@ -98,3 +100,11 @@ def test_dead_letters_add_up(spark, messages):
     want = Counter(r["reason"] for r in rejected.collect())
     assert {r["reason"]: r["dead_letters"] for r in report} == want
     assert {r["published"] for r in report} == {accepted.count() + want.total()} == {len(CASES)}
+
+
+def test_digits_before_a_line_feed_are_no_user_of_the_raw_table(spark):
+    rows = spark.createDataFrame([(1, '{"user_id":"42\\n"}'), (2, '{"user_id":"42"}')], "message_id bigint, value string").selectExpr("*", "current_timestamp() publish_ts")
+    accepted, rejected = typed_events(rows)
+    assert [r["message_id"] for r in accepted.collect()] == [2]
+    assert [r["reason"] for r in rejected.collect()] == ["bad_user"]
+    assert skew_statistics(decode_events(rows)).first()["keys_used"] == 1

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from compare import data_dir
 from eventforge.operators.decode import repaired_values
-from eventforge.plans import history, streams, topic
+from eventforge.plans import history, landed, streams, topic
 
 
 def test_second_repair_finds_nothing_to_do(spark):
@@ -50,3 +50,11 @@ def test_archive_holds_every_message_once(spark, scratch):
         kept = spark.read.parquet(path).dropDuplicates(["message_id"]).where("value IS NOT NULL AND NOT value RLIKE '[\\\\r\\\\n]'")
         assert sorted(r["value"] for r in lines.collect()) == sorted(r["value"] for r in kept.collect())
     assert lines.where("file_path LIKE 'archive/2024/03/01/user-sim-20240301T100000Z-20240301T101000Z%'").count() >= 3
+
+
+def test_compacted_lines_keep_carriage_returns(spark, scratch):
+    # A made-up line with a carriage return inside, and one that ends with it.
+    path = "landing/sim/run-1/2024/03/29/user-sim-20240328T235000Z-20240329T000000Z-pane-0-01-of-05.json"
+    rows = [(path, 1, '{"a":"x\ry"}'), (path, 2, '{"b":1}\r')]
+    spark.createDataFrame(rows, "file_path string, line_no int, value string").selectExpr("*", "timestamp'2024-03-29' modified_ts").write.parquet(f"{scratch}/landed_lines.parquet")
+    assert sorted(r["value"] for r in landed.compact_landed_files(spark, scratch).collect()) == ['{"a":"x\ry"}', '{"b":1}']
