@@ -65,23 +65,6 @@ def template_names_shards(template: str | None) -> bool:
     return "S" in (template if template is not None else DEFAULT_TEMPLATE)
 
 
-def shard_name_py(prefix: str, template: str, suffix: str, start_stamp: str, end_stamp: str,
-                  shard: int, num_shards: int) -> str:
-    """Plain-Python twin of :func:`shard_name`, for driver-side renames."""
-    def render(m: re.Match) -> str:
-        t = m.group(0)
-        if t == "W":
-            return f"{start_stamp}-{end_stamp}"
-        if t == "P":
-            return PANE
-        if t[0] == "S":
-            return str(shard).zfill(len(t))
-        if t[0] == "N":
-            return str(num_shards).zfill(len(t))
-        return t
-    return prefix + re.sub(r"S+|N+|W|P", render, template) + suffix
-
-
 def has_hidden_folder(path: Column) -> Column:
     """True when some folder of the path starts with '.' (a staging folder)."""
     return path.rlike(r"(^|/)\.[^/]*/")

@@ -9,6 +9,7 @@ gets a private temporary folder.
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import uuid
 
@@ -80,7 +81,12 @@ def run_folder(spark: SparkSession, job: str, run_id: str | None = None) -> str:
 
 
 def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so Python file APIs can open a local path."""
+    """Strip a ``file:`` scheme so Python file APIs can open a local path.
+
+    Raises ValueError for another scheme: such a path would become a folder on each machine's own disk.
+    """
+    if re.match(r"(?!file:)[A-Za-z][A-Za-z0-9+.-]*:", path):
+        raise ValueError(f"{path} is not a mounted folder")
     if path.startswith("file:"):
         path = path[5:]
         while path.startswith("//"):
@@ -133,25 +139,6 @@ def list_dirs(spark: SparkSession, root: str) -> list[str]:
     return [s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory()]
 
 
-def make_dirs(spark: SparkSession, paths: list[str]) -> None:
-    for path in sorted(set(paths)):
-        fs, p = _fs(spark, path)
-        fs.mkdirs(p)
-
-
-def rename(spark: SparkSession, src: str, dst: str) -> None:
-    """Move one file into an existing folder, replacing ``dst`` left by a replayed commit."""
-    fs, s = _fs(spark, src)
-    _, d = _fs(spark, dst)
-    if fs.rename(s, d):
-        return
-    if fs.exists(d):
-        fs.delete(d, False)
-        if fs.rename(s, d):
-            return
-    raise IOError(f"could not publish {src} as {dst}")
-
-
 def remove_tree(spark: SparkSession, path: str) -> None:
     """Remove a folder this run created (its staging area)."""
     fs, p = _fs(spark, path)

@@ -5,9 +5,9 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
-from eventforge.functions.paths import glob_regex, parse_name, route_by_date, shard_name, shard_name_py
+from eventforge.functions.paths import glob_regex, parse_name, route_by_date, shard_name
 from eventforge.functions.timeparse import parse_window_length, window_seconds_col, window_start
-from eventforge.streaming.files import route_by_date_py
+from eventforge.session import local_path
 
 
 @pytest.mark.parametrize("text,secs", [("2s", 2), ("5m", 300), ("3h", 10800), (None, 300)])
@@ -45,7 +45,6 @@ def test_route_by_date(spark, template, end, expected):
     got = spark.createDataFrame([(template, end)], "d string, e string").select(
         route_by_date(F.col("d"), F.col("e").cast("timestamp"))).first()[0]
     assert got == expected
-    assert route_by_date_py(template, datetime.fromisoformat(end)) == expected
 
 
 @pytest.mark.parametrize("prefix,template,suffix,shard,n,expected", [
@@ -58,7 +57,6 @@ def test_shard_names(spark, prefix, template, suffix, shard, n, expected):
     got = df.select(shard_name(F.col("p"), F.col("t"), F.col("s"), F.lit("2024-01-01 00:00:00").cast("timestamp"),
                                F.lit("2024-01-01 00:05:00").cast("timestamp"), F.col("k"), F.col("n"))).first()[0]
     assert got == expected
-    assert shard_name_py(prefix, template, suffix, "20240101T000000Z", "20240101T000500Z", shard, n) == expected
 
 
 def test_parse_name_round_trip(spark):
@@ -75,3 +73,10 @@ def test_glob_stays_within_one_folder():
     assert rx.match("landing/sim/run-1/2024/03/01/user-sim-x.json")
     assert not rx.match("landing/sim/run-1/2024/03/01/extra/user-sim-x.json")
     assert not rx.match("landing/sim/run-1/2024/03/01/User-sim-x.json")
+
+
+def test_local_path_refuses_folders_that_are_not_mounted():
+    assert local_path("file:///shared/x") == local_path("/shared/x") == "/shared/x"
+    for path in ("hdfs://nn/x", "s3a://bucket/x", "viewfs:/x"):
+        with pytest.raises(ValueError):
+            local_path(path)
