@@ -99,20 +99,20 @@ def key_value(decoded: DataFrame) -> DataFrame:
     return good_events(decoded).select("message_id", "user_id", "v1")
 
 
-def rejected_values(messages: DataFrame) -> DataFrame:
-    """``message_id, publish_ts, value, reason`` of every message, both of the last null if it decodes.
+def only_rejected(messages: DataFrame) -> DataFrame:
+    """``message_id, publish_ts, value, reason`` of the messages that do not decode; redeliveries are still in.
 
-    So the text of good messages, by far the most, is not carried through the shuffle that follows.
+    A plain filter on ``reason`` would move below the decoding and parse each
+    payload many times over; filtering an array of one row parses it once.
     """
     d = decode_payload(messages, keep=("message_id", "publish_ts", "value"))
-    return d.select("message_id", "publish_ts", F.when(F.col("error").isNotNull(), F.col("value")).alias("value"),
-                    F.col("error").alias("reason"))
+    row = F.struct("message_id", "publish_ts", "value", F.col("error").alias("reason"))
+    return d.select(F.inline(F.filter(F.array(row), lambda r: r["reason"].isNotNull())))
 
 
 def quarantine(messages: DataFrame) -> DataFrame:
     """Messages that do not decode, with the stored value and the reason."""
-    once = rejected_values(messages).groupBy("message_id").agg(*[F.first(c).alias(c) for c in ("publish_ts", "value", "reason")])
-    return once.where(F.col("reason").isNotNull())
+    return only_rejected(messages).dropDuplicates(["message_id"])
 
 
 def _typed(messages: DataFrame, keep: tuple[str, ...]) -> DataFrame:

@@ -22,11 +22,12 @@ from ..operators.launches import validate_launches
 from ..sources.tables import (ACTOR_EVENTS_SCHEMA, MESSAGES_SCHEMA, TOTALS_HISTORY_SCHEMA, read_stream_table)
 from ..streaming import consumer as cs
 from ..streaming.backlog import Backlog, live_session
+from ..streaming.dedupe import first_deliveries
 from ..streaming.files import read_published, write_windowed_text as write_files
-from ..streaming.sinks import PARTITIONS, TOTALS_SCHEMA, append_batch, ensure_table, read_append_table, read_keyed
+from ..streaming.sinks import PARTITIONS, TOTALS_SCHEMA, append_batch, ensure_table, read_append_table
 from ..streaming import synth_stream as ss
 from ..streaming.loader import start_load
-from ..session import read_text, run_folder, run_id_for, write_text
+from ..session import read_text, run_folder, run_id_for, streaming_session, write_text
 from .common import job_folder, tables, write_table
 from .synthesis import DEFAULT_START, SEED, topic_volume
 
@@ -41,7 +42,7 @@ WALK_SCHEMA = "seq BIGINT, walk_id BIGINT, value DOUBLE"
 
 
 def _messages_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_stream_table(spark, data_dir, "messages", MESSAGES_SCHEMA)
+    return read_stream_table(streaming_session(spark), data_dir, "messages", MESSAGES_SCHEMA)
 
 
 def topic_to_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,8 +70,8 @@ def running_totals_late(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_user_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """A keyed table of each user's current total, merged after every micro-batch."""
     folder = job_folder(spark, "upsert_user_totals")
-    cs.start_upsert(_messages_stream(spark, data_dir), folder + "/user_totals", folder + "/chk")
-    return read_keyed(spark, folder + "/user_totals").select("user_id", "v1_total")
+    cs.start_upsert(_messages_stream(spark, data_dir), folder + "/user_totals")
+    return cs.keyed_totals(spark, folder + "/user_totals")
 
 
 def read_topic(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -129,7 +130,7 @@ def archive_topic_to_files(spark: SparkSession, data_dir: str, run_id: str | Non
     """
     folder = run_folder(spark, "archive_topic", run_id)
     staged, root, mark = folder + "/staged", folder + "/files", folder + "/published_batch"
-    messages = _messages_stream(spark, data_dir).dropDuplicates(["message_id"])
+    messages = first_deliveries(_messages_stream(spark, data_dir))
     broken = F.when(F.col("value").isNull(), "null").when(F.col("value").rlike("[\r\n]"), "line break")
     start_load(messages.withColumn("reason", broken), staged, MESSAGES_SCHEMA, folder + "/set_aside",
                MESSAGES_SCHEMA + ", reason STRING", folder + "/chk")
@@ -249,7 +250,7 @@ def synthesize_then_total(spark: SparkSession, data_dir: str) -> DataFrame:
     launch, catalog, places = _launch(spark, data_dir, "synthesize_to_topic")
     folder = job_folder(spark, "synthesize_then_total")
     topic = synthesize_topic_for(spark, launch, catalog, places, topic_volume(spark, data_dir), folder + "/producer")
-    stream = spark.readStream.schema(MESSAGES_SCHEMA).parquet(topic)
+    stream = streaming_session(spark).readStream.schema(MESSAGES_SCHEMA).parquet(topic)
     _, run_id = cs.start_running_totals(stream, folder + "/totals", folder + "/chk")
     return cs.current_totals(spark, folder + "/totals", run_id).select("user_id", "v1_total")
 

@@ -15,6 +15,9 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def build_session(app: str = "eventforge", master: str | None = None,
                   shuffle_partitions: int | None = None,
@@ -33,8 +36,7 @@ def build_session(app: str = "eventforge", master: str | None = None,
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
-        "spark.sql.streaming.stateStore.providerClass":
-            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        STATE_STORE: ROCKSDB,
         "spark.ui.enabled": "false",
     }
     if shuffle_partitions:
@@ -45,6 +47,17 @@ def build_session(app: str = "eventforge", master: str | None = None,
     return b.getOrCreate()
 
 
+def streaming_session(spark: SparkSession) -> SparkSession:
+    """``spark`` itself if its streams keep their state in RocksDB, else a session of the same application that does."""
+    if spark.conf.get(STATE_STORE, "") == ROCKSDB:
+        return spark
+    session = spark.newSession()
+    for name in ("spark.sql.shuffle.partitions", "spark.sql.adaptive.enabled"):
+        session.conf.set(name, spark.conf.get(name))
+    session.conf.set(STATE_STORE, ROCKSDB)
+    return session
+
+
 def use_utc(spark: SparkSession) -> None:
     """Pin the session time zone to UTC; every time in the event model is UTC."""
     if spark.conf.get("spark.sql.session.timeZone", None) != "UTC":

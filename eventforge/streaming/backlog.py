@@ -8,6 +8,8 @@ from datetime import datetime
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
 
+from ..session import ROCKSDB, STATE_STORE
+
 
 class Backlog(StreamingQueryListener):
     """Keeps, per query, what was read by when.
@@ -67,5 +69,6 @@ def live_session(spark: SparkSession) -> SparkSession:
     """
     session = spark.newSession()
     session.conf.set("spark.sql.session.timeZone", "UTC")
+    session.conf.set(STATE_STORE, ROCKSDB)
     session.conf.set("spark.sql.shuffle.partitions", min(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism))
     return session

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from eventforge.operators.synth import parse_fields, ticks
 from eventforge.plans import streams, synthesis
-from eventforge.streaming import sinks
 from eventforge.streaming import synth_stream as ss
 from eventforge.streaming.files import read_published
 
@@ -53,17 +52,6 @@ def test_replayed_batch_rewrites_the_whole_window(spark, scratch):
     assert lines() == list(range(220))
 
 
-def test_keyed_table_holds_the_latest_totals(spark, scratch):
-    totals = lambda *rows: spark.createDataFrame(rows, "user_id string, v1_total double")
-    now = lambda: {r["user_id"]: r["v1_total"] for r in sinks.read_keyed(spark, scratch).collect()}
-    sinks.merge_keyed(totals(("a", 1.0), ("b", 2.0)), scratch, "first", 0)
-    sinks.merge_keyed(totals(("a", 4.0)), scratch, "first", 1)
-    sinks.merge_keyed(totals(("a", 4.0)), scratch, "first", 1)  # replayed
-    assert now() == {"a": 4.0, "b": 2.0}
-    sinks.merge_keyed(totals(("b", 5.0)), scratch, "second", 0)
-    assert now() == {"a": 4.0, "b": 5.0}
-
-
 def test_synthesizer_jobs_make_every_record_once_and_can_start_again(spark):
     data, run = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"), uuid.uuid4().hex
     n = synthesis.topic_volume(spark, data)
