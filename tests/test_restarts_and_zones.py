@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from eventforge.operators.synth import parse_fields, ticks
 from eventforge.plans import streams, synthesis
-from eventforge.streaming import synth_stream as ss
+from eventforge.streaming import sinks, synth_stream as ss
 from eventforge.streaming.files import read_published
 
 
