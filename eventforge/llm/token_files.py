@@ -17,8 +17,9 @@ from __future__ import annotations
 
 import os
 from array import array
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +30,7 @@ from pyspark.sql import functions as F
 
 from ..session import local_path
 from .storage import small_batches
-from .words import word_encoder
+from .words import batch_encoder
 
 DOCS_PER_READ = 2_000
 #: Tokens returned at once.
@@ -46,8 +47,8 @@ def byte_letters() -> dict[int, str]:
 
 
 @lru_cache(1)
-def text_encoder(tokenizer_file: str) -> tuple[Callable[[str], bytes], str]:
-    """A function from a text to its ids, packed as integers of the returned type code.
+def text_encoder(tokenizer_file: str) -> tuple[Callable[[Iterable[str]], Iterator[bytes]], str]:
+    """A function from texts to the ids of each, packed as integers of the returned type code.
 
     Strings of special tokens are ordinary text.  The function and the words
     it remembers serve all tasks of a worker process.
@@ -57,7 +58,7 @@ def text_encoder(tokenizer_file: str) -> tuple[Callable[[str], bytes], str]:
     tokenizer, letters = Tokenizer.from_file(tokenizer_file), byte_letters()
     kind, model = "H" if tokenizer.get_vocab_size() <= 65536 else "I", tokenizer.model
     spelled = lambda piece: piece.encode("utf-8", "replace").decode("latin-1").translate(letters)
-    return word_encoder(lambda piece: array(kind, [t.id for t in model.tokenize(spelled(piece))]).tobytes()), kind
+    return batch_encoder(lambda piece: array(kind, [t.id for t in model.tokenize(spelled(piece))]).tobytes()), kind
 
 
 def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id: int = 0) -> None:
@@ -71,21 +72,25 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id:
     small_batches()
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        task, encoder = TaskContext.get(), None
+        first = next(batches, None)
+        if first is None:
+            return
+        task = TaskContext.get()
         part, own = task.partitionId(), f".{task.taskAttemptId()}"
         name, ends, ids, tokens = f"{path}/{part:05d}", [0], [], 0
-        for batch in batches:
-            if encoder is None:
-                os.makedirs(path, exist_ok=True)
-                encoder, kind = text_encoder(tokenizer_file)
-                end, out = array(kind, [end_id]).tobytes(), open(f"{name}.bin{own}", "wb")
-            ids += [NO_ID if i is None else i for i in batch.column("doc_id").to_pylist()]
-            for code in (encoder(t.as_py() or "") for t in batch.column("text")):
-                tokens += len(code) // len(end) + 1
-                ends.append(tokens)
-                out.write(code + end)
-        if encoder is None:
-            return
+
+        def texts() -> Iterator[str]:
+            for batch in chain([first], batches):
+                ids.extend(NO_ID if i is None else i for i in batch.column("doc_id").to_pylist())
+                yield from (t.as_py() or "" for t in batch.column("text"))
+
+        os.makedirs(path, exist_ok=True)
+        encoder, kind = text_encoder(tokenizer_file)
+        end, out = array(kind, [end_id]).tobytes(), open(f"{name}.bin{own}", "wb")
+        for code in encoder(texts()):
+            tokens += len(code) // len(end) + 1
+            ends.append(tokens)
+            out.write(code + end)
         out.close()
         np.array(ends, "<i8").tofile(f"{name}.idx{own}")
         np.array(ids, "<i8").tofile(f"{name}.doc{own}")
